@@ -49,7 +49,9 @@ CONNECTOR_TYPES: dict[str, DataType] = {
     "int16": LongType(),
     "int32": LongType(),
     "int64": LongType(),
+    "float": FloatType(),
     "float32": FloatType(),
+    "double": DoubleType(),
     "float64": DoubleType(),
     "boolean": BooleanType(),
     "bytes": BinaryType(),
@@ -106,7 +108,7 @@ def decode_json_plain(df: DataFrame, schema: StructType | str, col: str = "value
 def record_key(key: Column) -> Column:
     """The single string field of a JSON key's payload (``{"payload": {"id": "..."}}``)."""
     payload = F.from_json(as_text(key), "struct<payload: map<string,string>>").getField("payload")
-    return F.when(F.size(payload) == 1, F.element_at(F.map_values(payload), 1))
+    return F.when(F.size(payload) == 1, F.try_element_at(F.map_values(payload), F.lit(1)))
 
 
 def valid_utf8(c: Column) -> Column:
@@ -191,15 +193,20 @@ def route_counts(messages: DataFrame, routes: Mapping[str, str] = SHOP_ROUTES) -
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def after_signature(value: Column) -> Column:
-    """The embedded schema's ``after`` cells as ``name:type`` strings, in order."""
-    schema = F.from_json(as_text(value), StructType([StructField("schema", _EMBEDDED)])).getField("schema")
-    after = F.filter(schema.getField("fields"), lambda f: f.getField("field") == F.lit("after"))
-    cells = F.element_at(after, 1).getField("fields")
+def signature_of(schema: Column) -> Column:
+    """The ``after`` cells of a parsed embedded schema as ``name:type`` strings, in order."""
+    after = F.try_element_at(F.filter(schema.getField("fields"), lambda f: f.getField("field") == F.lit("after")),
+                             F.lit(1))
+    cells = after.getField("fields")
     return F.transform(cells, lambda c: F.concat(
         c.getField("field"), F.lit(":"),
-        F.coalesce(F.element_at(F.filter(c.getField("fields"), lambda x: x.getField("field") == F.lit("value")),
-                                1).getField("type"), c.getField("type"))))
+        F.coalesce(F.try_element_at(F.filter(c.getField("fields"), lambda x: x.getField("field") == F.lit("value")),
+                                    F.lit(1)).getField("type"), c.getField("type"))))
+
+
+def after_signature(value: Column) -> Column:
+    """Signature of a raw message's embedded schema (see :func:`signature_of`)."""
+    return signature_of(F.from_json(as_text(value), StructType([StructField("schema", _EMBEDDED)])).getField("schema"))
 
 
 def discover_schemas(messages: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def live_keys_daily(log: DataFrame, key: str, delete_op: str = "d") -> DataFrame
     total is a running sum over days; the per-key step reads at most one row
     per (key, day), which keeps hot keys small.
     """
-    day = F.to_date(F.timestamp_millis(F.col(TS)))
+    day = F.date_from_unix_date(F.floor(F.col(TS) / F.lit(86_400_000)).cast("int"))
     per_key_day = log.groupBy(cell_value(key).alias("__k"), day.alias("day")).agg(
         F.max(F.struct(F.col(TS), F.col(SEQ), (F.col(OP) != F.lit(delete_op)).alias("live"))).alias("__last"))
     wk = Window.partitionBy("__k").orderBy("day")

@@ -51,6 +51,34 @@ def _after(stamped: Column, delete_pos: Column) -> Column:
     return F.when(delete_pos.isNull() | (_pos_of(stamped) > delete_pos), stamped.getField("v"))
 
 
+def state_summary(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
+                  op_col: str = OP, ts: str = TS, seq: str = SEQ) -> DataFrame:
+    """Per key: newest event position, newest delete position and each
+    column's newest written cell stamped with its position.
+
+    Summaries are mergeable: the summary of two logs is the per-key ``max``
+    of their summaries, which is what incremental upkeep of state relies on.
+    """
+    pos = position(ts, seq)
+    aggs = [F.max(pos).alias("__last"),
+            F.max(F.when(F.col(op_col) == F.lit(delete_op), pos)).alias("__del")]
+    aggs += [F.max(_stamped(c, ts, seq)).alias(c) for c in columns]
+    return log.groupBy(cell_value(key).alias(key)).agg(*aggs)
+
+
+def merge_summaries(a: DataFrame, b: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per-key merge of two state summaries (order-free and idempotent)."""
+    u = a.unionByName(b)
+    return u.groupBy(key).agg(F.max("__last").alias("__last"), F.max("__del").alias("__del"),
+                              *[F.max(c).alias(c) for c in columns])
+
+
+def summary_to_table(summary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Live keys of a summary with each column's value after the last delete."""
+    live = summary.where(F.col("__del").isNull() | (F.col("__last") > F.col("__del")))
+    return live.select(key, *[_after(F.col(c), F.col("__del")).alias(c) for c in columns])
+
+
 def current_state(log: DataFrame, key: str, columns: Sequence[str] | None = None,
                   delete_op: str = "d", op_col: str = OP, ts: str = TS, seq: str = SEQ) -> DataFrame:
     """Rebuild a table from its change log, cell by cell.
@@ -63,13 +91,7 @@ def current_state(log: DataFrame, key: str, columns: Sequence[str] | None = None
     per map task, not all of its events in one task.
     """
     cols = list(columns) if columns is not None else cell_columns(log, key)
-    pos = position(ts, seq)
-    aggs = [F.max(pos).alias("__last"),
-            F.max(F.when(F.col(op_col) == F.lit(delete_op), pos)).alias("__del")]
-    aggs += [F.max(_stamped(c, ts, seq)).alias(c) for c in cols]
-    g = log.groupBy(cell_value(key).alias(key)).agg(*aggs)
-    live = g.where(F.col("__del").isNull() | (F.col("__last") > F.col("__del")))
-    return live.select(key, *[_after(F.col(c), F.col("__del")).alias(c) for c in cols])
+    return summary_to_table(state_summary(log, key, cols, delete_op, op_col, ts, seq), key, cols)
 
 
 def state_as_of(log: DataFrame, key: str, as_of_ms: int, columns: Sequence[str] | None = None,
