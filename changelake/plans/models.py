@@ -103,3 +103,33 @@ def flatten_landed_customers(spark: SparkSession, root: str) -> DataFrame:
     """Landed customers with every cell field as its own ``<cell>_<field>`` column."""
     src = read_source(spark, "the_shop", "customers", shop_sources(root))
     return flatten_structs(src, "_")
+
+
+# Reference SQL (DuckDB dialect, views named after the tables) stating what
+# the staging model and its checks return; the tests compare the jobs with it.
+CUSTOMERS_RAW_SQL = """
+SELECT customer_id['value'] AS customer_id,
+       customer_address['value'] AS customer_address,
+       customer_name['value'] AS customer_name,
+       __op AS source_operation,
+       __table AS source_table,
+       strftime(timezone('Europe/Stockholm', to_timestamp(__source_ts_ms // 1000)),
+                '%Y-%m-%d %H:%M:%S') AS source_timestamp
+FROM landed_customers
+"""
+
+UNIQUE_CUSTOMER_ID_SQL = f"""
+SELECT customer_id, count(*) AS n_records
+FROM ({CUSTOMERS_RAW_SQL}) AS customers_raw
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING count(*) > 1
+"""
+
+NOT_NULL_CUSTOMER_ID_SQL = f"""
+SELECT * FROM ({CUSTOMERS_RAW_SQL}) AS customers_raw WHERE customer_id IS NULL
+"""
+
+CUSTOMERS_WITH_KEY_SQL = f"""
+SELECT * FROM ({CUSTOMERS_RAW_SQL}) AS customers_raw WHERE customer_id IS NOT NULL
+"""

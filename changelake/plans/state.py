@@ -192,3 +192,38 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Each price a product carried and the time range it held."""
     v = history.state_versions(landed(spark, root, "products"), "product_id", ["product_price"])
     return v.select("product_id", "version", "product_price", "valid_from_ms", "valid_to_ms")
+
+
+# Reference SQL (DuckDB dialect) for the cell-level rebuild: positions are
+# ranks of (time, sequence) per key; the last delete hides earlier writes and
+# each column takes the newest written cell after it.
+CURRENT_CUSTOMERS_SQL = """
+WITH e AS (
+  SELECT DISTINCT customer_id['value'] AS customer_id, __source_ts_ms AS t, __seq AS s, __op AS op,
+         customer_name, customer_address, customer_email
+  FROM landed_customers),
+p AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY t, s) AS pos FROM e),
+d AS (SELECT customer_id, coalesce(max(pos) FILTER (WHERE op = 'd'), 0) AS dpos, max(pos) AS lpos
+      FROM p GROUP BY customer_id)
+SELECT p.customer_id,
+  arg_max_null(p.customer_name['value'], p.pos) FILTER (
+    WHERE p.customer_name IS NOT NULL AND coalesce(p.customer_name['set'], true) AND p.pos > d.dpos)
+    AS customer_name,
+  arg_max_null(p.customer_address['value'], p.pos) FILTER (
+    WHERE p.customer_address IS NOT NULL AND coalesce(p.customer_address['set'], true) AND p.pos > d.dpos)
+    AS customer_address,
+  arg_max_null(p.customer_email['value'], p.pos) FILTER (
+    WHERE p.customer_email IS NOT NULL AND coalesce(p.customer_email['set'], true) AND p.pos > d.dpos)
+    AS customer_email
+FROM p JOIN d ON p.customer_id = d.customer_id
+WHERE d.lpos > d.dpos
+GROUP BY p.customer_id
+"""
+
+UPSERT_LATEST_CUSTOMERS_SQL = """
+SELECT customer_id['value'] AS customer_id, customer_name['value'] AS customer_name,
+       customer_address['value'] AS customer_address, customer_email['value'] AS customer_email,
+       __op AS op, __source_ts_ms AS source_ts_ms
+FROM landed_customers
+QUALIFY row_number() OVER (PARTITION BY customer_id['value'] ORDER BY __source_ts_ms DESC, __seq DESC) = 1
+"""
