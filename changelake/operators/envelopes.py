@@ -211,15 +211,15 @@ def after_signature(value: Column) -> Column:
 
 def discover_schemas(messages: DataFrame) -> DataFrame:
     """Distinct embedded ``after`` schemas per topic with message counts and
-    the write-time range each was used; only this summary is small enough
-    to bring to the driver when planning a decode."""
-    has_schema = F.get_json_object(as_text(F.col("value")), "$.schema").startswith("{")
-    m = messages.where(F.col("value").isNotNull()).select(
-        *IDENTITY, F.col("value"))
-    m = m.where(F.coalesce(has_schema, F.lit(False)))
-    env = F.from_json(as_text(F.col("value")), envelope_schema()).getField("payload")
-    ids = m.select(*IDENTITY, after_signature(F.col("value")).alias("after_fields"),
-                   env.getField("source").getField("ts_ms").alias("ts")).distinct()
+    the write-time range each was used.  Each message is parsed once; only
+    this summary is small enough to bring to the driver when planning a decode."""
+    parsed = F.from_json(as_text(F.col("value")), StructType([
+        StructField("schema", _EMBEDDED),
+        StructField("payload", StructType([StructField("source", _SOURCE)]))]))
+    m = messages.where(F.col("value").isNotNull()).select(*IDENTITY, parsed.alias("__p"))
+    ids = m.where(F.col("__p.schema").isNotNull()).select(
+        *IDENTITY, signature_of(F.col("__p.schema")).alias("after_fields"),
+        F.col("__p.payload.source.ts_ms").alias("ts")).distinct()
     return ids.groupBy("topic", "after_fields").agg(
         F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts_ms"), F.max("ts").alias("last_ts_ms"))
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.operators import frames
-from changelake.sources.tables import read_table
+from changelake.sources.tables import read_table, spread
 
 AVRO_TOPIC = "test_prefix.testdb.messages"
 AVRO_SUBJECT = f"{AVRO_TOPIC}-value"
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "avro_messages")
+    return spread(read_table(spark, root, "avro_messages"))
 
 
 def _versions(spark: SparkSession, root: str) -> list[frames.Registered]:

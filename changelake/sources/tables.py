@@ -65,3 +65,16 @@ def stream_table(spark: SparkSession, root: str, name: str,
 def lookup_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys_df`` (primary-key lookup)."""
     return df.join(keys_df.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that is coarser than the cluster's parallelism.
+
+    Large inputs already split into many file partitions and pass through
+    untouched; a few huge row groups (one task each) are spread before
+    CPU-heavy per-row work such as JSON or Avro decoding.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
