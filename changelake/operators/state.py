@@ -66,11 +66,15 @@ def state_summary(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
     return log.groupBy(cell_value(key).alias(key)).agg(*aggs)
 
 
+def fold_summaries(summaries: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per-key merge of any number of state summary rows (order-free, idempotent)."""
+    return summaries.groupBy(key).agg(F.max("__last").alias("__last"), F.max("__del").alias("__del"),
+                                      *[F.max(c).alias(c) for c in columns])
+
+
 def merge_summaries(a: DataFrame, b: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per-key merge of two state summaries (order-free and idempotent)."""
-    u = a.unionByName(b)
-    return u.groupBy(key).agg(F.max("__last").alias("__last"), F.max("__del").alias("__del"),
-                              *[F.max(c).alias(c) for c in columns])
+    """Per-key merge of two state summaries."""
+    return fold_summaries(a.unionByName(b), key, columns)
 
 
 def summary_to_table(summary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

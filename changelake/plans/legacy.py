@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.operators import frames
+from changelake.session import new_run_dir
+from changelake.sinks.tables import materialize_table
 from changelake.sources.tables import read_table, spread
 
 AVRO_TOPIC = "test_prefix.testdb.messages"
@@ -45,7 +47,8 @@ def decode_avro_by_schema_id(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_frames(spark: SparkSession, root: str) -> DataFrame:
     """Messages that cannot be decoded safely, with their first failure and raw bytes."""
     d, _ = _decoded(spark, root)
-    return d.where(F.col("reason").isNotNull()).select(*frames.IDENTITY, "reason", F.col("value").alias("raw"))
+    bad = d.where(F.col("reason").isNotNull()).select(*frames.IDENTITY, "reason", F.col("value").alias("raw"))
+    return materialize_table(bad, new_run_dir(spark, "quarantine_frames"))
 
 
 def encode_framed_avro(spark: SparkSession, root: str) -> DataFrame:

@@ -95,8 +95,10 @@ def customer_change_history(spark: SparkSession, root: str, customer_id: str | N
     """
     view = materialize_view(customers_raw(spark, root), "customers_raw")
     if customer_id is not None:
-        return view.where(F.col("customer_id") == F.lit(customer_id))
-    return view.join(most_changed_customer(view), "customer_id", "left_semi")
+        history = view.where(F.col("customer_id") == F.lit(customer_id))
+    else:
+        history = view.join(most_changed_customer(view), "customer_id", "left_semi")
+    return materialize_view(history, "customer_change_history")
 
 
 def flatten_landed_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators import frames
 from changelake.operators.envelopes import decode_change_envelopes
-from changelake.operators.state import merge_summaries, state_summary, summary_to_table
+from changelake.operators.state import fold_summaries, state_summary, summary_to_table
 from changelake.sources.tables import stream_table
 from changelake.streaming.common import (
     DEFAULT_DEDUP_HORIZON,
-    committed_batches,
     dedup_messages,
     read_batches,
     with_trigger,
@@ -97,34 +96,35 @@ def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, tab
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a table's current state up to date from its change log read as a stream.
 
-    Stored state keeps, per key, the newest event and delete positions and
-    each cell's newest written value with its position, so a late event can
-    neither revive a key deleted later nor overwrite a newer cell.  Each
-    micro-batch is summarised, merged with the previous state version and
-    written as version ``batch=<id>``; a replay rewrites the same version.
+    The per-key state summary (newest event and delete positions, each
+    cell's newest written value with its position) is a streaming
+    aggregation, so Spark's state store keeps it incrementally and
+    checkpoints it; a late event can neither revive a key deleted later nor
+    overwrite a newer cell.  Each micro-batch emits only the keys it touched
+    (update mode) into ``updates/batch=<id>``; a replay rewrites that folder.
     """
     stream = stream_table(spark, source_root, table, max_files_per_trigger)
-    state_root = f"{out_root}/state"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        summary = state_summary(batch, key, columns)
-        earlier = [b for b in committed_batches(spark, state_root) if b < batch_id]
-        if earlier:
-            prev = spark.read.parquet(f"{state_root}/batch={earlier[-1]}")
-            summary = merge_summaries(prev, summary, key, columns)
-        write_batch(summary, state_root, batch_id)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_root}/_checkpoint")
+    summary = state_summary(stream, key, columns)
+    writer = (summary.writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/updates", bid))
+              .option("checkpointLocation", f"{out_root}/_checkpoint"))
     return with_trigger(writer, available_now, interval).start()
 
 
 def read_state_table(spark: SparkSession, out_root: str, key: str, columns: Sequence[str]) -> DataFrame:
-    """The maintained table: live keys of the newest committed state version."""
-    versions = committed_batches(spark, f"{out_root}/state")
-    if not versions:
-        raise FileNotFoundError(f"{out_root}/state")
-    summary = spark.read.parquet(f"{out_root}/state/batch={versions[-1]}")
-    return summary_to_table(summary, key, columns)
+    """The maintained table: emitted summaries merged per key (a ``max``, so
+    older emissions of a key are superseded), live keys only."""
+    updates = read_batches(spark, f"{out_root}/updates").drop("batch")
+    merged = fold_summaries(updates, key, columns)
+    return summary_to_table(merged, key, columns)
+
+
+def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequence[str], path: str) -> DataFrame:
+    """Write the merged state summaries once to ``path`` (to cut read-time merging)."""
+    updates = read_batches(spark, f"{out_root}/updates").drop("batch")
+    merged = fold_summaries(updates, key, columns)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
