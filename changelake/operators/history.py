@@ -39,7 +39,7 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
     for frame in ("upto", "before"):
         specs += [Running(f"__last_{frame}", last, "max", frame), Running(f"__del_{frame}", dpos, "max", frame)]
         specs += [Running(f"__w_{c}_{frame}", _stamped(c), "max", frame) for c in columns]
-    r = running(ev, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs)
+    r = running(ev, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs, keep_partitioning=True)
 
     def state(frame: str):
         live = F.col(f"__last_{frame}").isNotNull() & ~F.col(f"__last_{frame}.d")
@@ -49,7 +49,7 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
     live_now, vals_now = state("upto")
     live_before, vals_before = state("before")
     same = (live_now == live_before) & (~live_now | all_equal(list(zip(vals_now, vals_before))))
-    changes = r.select(k, TS, SEQ, live_now.alias("__live"),
+    changes = r.select(k, "__kk", "__bucket", TS, SEQ, live_now.alias("__live"),
                        *[v.alias(c) for v, c in zip(vals_now, columns)]).where(~same)
     specs2 = [Running("__version", F.when(F.col("__live"), F.lit(1)).otherwise(F.lit(0)), "sum", "upto"),
               Running("__next", F.struct(F.col(TS).alias("t"), F.col(SEQ).alias("s")), "min", "after")]
@@ -82,7 +82,7 @@ def change_sessions(log: DataFrame, key: str, gap_ms: int = 1_800_000,
     time, distinct event count and the sorted distinct operations."""
     ev = log.select(cell_value(key).alias(key), TS, SEQ, OP)
     b = time_bucket(F.col(TS), bucket_ms)
-    r = running(ev, [key], _order(), b, [Running("__prev", F.col(TS), "max", "before")])
+    r = running(ev, [key], _order(), b, [Running("__prev", F.col(TS), "max", "before")], keep_partitioning=True)
     starts = r.withColumn("__start", F.col("__prev").isNull() | (F.col(TS) - F.col("__prev") > F.lit(gap_ms)))
     r2 = running(starts, [key], _order(), b,
                  [Running("__session", F.when(F.col("__start"), F.col(TS)), "max", "upto")])

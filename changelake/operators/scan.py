@@ -56,29 +56,39 @@ def _rows(frame: str) -> tuple[int, int]:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-            specs: Sequence[Running]) -> DataFrame:
-    """Add one column per spec holding its running aggregate within each key."""
-    b = "__bucket"
-    d = df.withColumn(b, bucket)
+            specs: Sequence[Running], keep_partitioning: bool = False) -> DataFrame:
+    """Add one column per spec holding its running aggregate within each key.
+
+    Plan shape: one exchange of the rows by ``(key, bucket)``; the in-bucket
+    windows, the per-bucket totals and the join with the carries all reuse
+    that partitioning.  Keys are wrapped in one struct so null keys group
+    and join like any other value.  With ``keep_partitioning`` the key struct
+    and bucket columns stay on the output, so a following scan over the same
+    keys and buckets reuses the partitioning instead of shuffling again.
+    """
+    kk, b = "__kk", "__bucket"
+    d = df
+    if kk not in d.columns:
+        d = d.withColumn(kk, F.struct(*[F.col(k) for k in keys]))
+    if b not in d.columns:
+        d = d.withColumn(b, bucket)
     for s in specs:
         d = d.withColumn(f"__in_{s.name}", s.expr)
-    summary = d.groupBy(*keys, b).agg(*[_AGG[s.how](f"__in_{s.name}").alias(f"__s_{s.name}") for s in specs])
-    wk = Window.partitionBy(*keys).orderBy(b)
+    w = Window.partitionBy(kk, b).orderBy(*order)
+    for s in specs:
+        lo, hi = _rows(s.frame)
+        d = d.withColumn(f"__w_{s.name}", _AGG[s.how](f"__in_{s.name}").over(w.rowsBetween(lo, hi)))
+    totals = d.groupBy(kk, b).agg(*[_AGG[s.how](f"__in_{s.name}").alias(f"__t_{s.name}") for s in specs])
+    wk = Window.partitionBy(kk).orderBy(b)
     carry_cols = []
     for s in specs:
         lo, hi = (1, Window.unboundedFollowing) if s.frame == "after" else (Window.unboundedPreceding, -1)
-        carry_cols.append(_AGG[s.how](f"__s_{s.name}").over(wk.rowsBetween(lo, hi)).alias(f"__c_{s.name}"))
-    carry = summary.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(b).alias("__kb"), *carry_cols)
-    cond = reduce(lambda a, c: a & c,
-                  [d[k].eqNullSafe(carry[f"__k_{k}"]) for k in keys] + [d[b] == carry["__kb"]])
-    joined = d.join(carry, cond, "left").drop(*[f"__k_{k}" for k in keys], "__kb")
-    w = Window.partitionBy(*keys, b).orderBy(*order)
-    out = joined
+        carry_cols.append(_AGG[s.how](f"__t_{s.name}").over(wk.rowsBetween(lo, hi)).alias(f"__c_{s.name}"))
+    carry = totals.select(kk, b, *carry_cols)
+    out = d.join(carry, [kk, b], "left")
     for s in specs:
-        lo, hi = _rows(s.frame)
-        inner = _AGG[s.how](f"__in_{s.name}").over(w.rowsBetween(lo, hi))
-        out = out.withColumn(s.name, _combine(s.how, F.col(f"__c_{s.name}"), inner))
-    drop = [b] + [f"__in_{s.name}" for s in specs] + [f"__c_{s.name}" for s in specs]
+        out = out.withColumn(s.name, _combine(s.how, F.col(f"__c_{s.name}"), F.col(f"__w_{s.name}")))
+    drop = ([] if keep_partitioning else [kk, b]) + [f"__{p}_{s.name}" for s in specs for p in ("in", "w", "c")]
     return out.drop(*drop)
 
 
