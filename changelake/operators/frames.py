@@ -264,3 +264,22 @@ def schema_fields(schema_text: Column) -> Column:
 
 # Retypings that old readers still accept: integer widening in both vocabularies.
 WIDENINGS = [("int32", "int64"), ("int", "long")]
+
+
+def decode_avro(df: DataFrame, schema_json: str, col: str = "value", alias: str = "data",
+                strip_header: bool = True) -> DataFrame:
+    """Decode Avro records in ``col`` with one writer schema, permissively:
+    records that do not decode become null structs and are kept."""
+    version = Registered(1, 0, schema_json)
+    record = reader_struct([version])
+    payload = strip_frame(F.col(col)) if strip_header else F.col(col)
+    out = df.withColumn("__rec", decode_records(payload, F.lit(0), [version], record))
+    data = F.when(F.col("__rec").isNotNull(), F.struct(*record_columns(out, [version])))
+    return out.withColumn(alias, data).drop("__rec")
+
+
+def encode_avro(df: DataFrame, schema_json: str, schema_id: int, col: str = "data",
+                alias: str = "value") -> DataFrame:
+    """Encode the struct ``col`` as framed Avro (zero byte, big-endian schema id, record)."""
+    version = Registered(1, schema_id, schema_json)
+    return df.withColumn(alias, encode_records(F.col(col), F.lit(schema_id), [version]))

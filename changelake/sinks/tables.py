@@ -77,3 +77,17 @@ def publish_changes(df: DataFrame, path: str, fmt: str = "parquet",
         df.write.format("kafka").options(**(options or {})).save()
         return
     df.write.mode("append").partitionBy("topic").format(fmt).save(path)
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                  available_now: bool = False, interval: str = "1 second"):
+    """Append a stream to a table folder with a checkpoint (exactly-once file sink)."""
+    writer = (df.writeStream.format(fmt).outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def auto_create_table(df: DataFrame, name: str) -> None:
+    """Append to catalog table ``name``, creating it from the rows' schema when missing."""
+    df.write.mode("append").option("mergeSchema", "true").saveAsTable(name)

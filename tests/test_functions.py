@@ -70,3 +70,27 @@ def test_sampling_is_partitioning_independent(spark):
     idx = sorted(r["__idx"] for r in dense_index(keys, "k").collect())
     assert idx == list(range(500))
     assert sample_keys(spark, keys.limit(0), "k", 10, 1).count() == 0
+
+
+def test_decode_encode_avro_columns(spark):
+    from changelake.operators.frames import decode_avro, encode_avro
+
+    schema = '{"type":"record","name":"M","fields":[{"name":"id","type":"long"},{"name":"text","type":"string"}]}'
+    df = spark.createDataFrame([(bytes.fromhex("000000002A02046869"),), (bytes.fromhex("0000"),)], "value binary")
+    d = decode_avro(df, schema)
+    assert [r.data and (r.data.id, r.data.text) for r in d.collect()] == [(1, "hi"), None]
+    e = encode_avro(d.where("data is not null"), schema, 42, alias="out")
+    assert [bytes(r.out) for r in e.collect()] == [bytes.fromhex("000000002A02046869")]
+
+
+def test_generators_are_seeded(spark):
+    from changelake.operators.synthetic import generate_customers, generate_orders, generate_products
+
+    a = generate_customers(spark, 50, 3).collect()
+    assert a == generate_customers(spark, 50, 3).collect()
+    assert len({r.customer_id for r in a}) == 50
+    p = generate_products(spark, 20, 3)
+    orders = generate_orders(spark, generate_customers(spark, 50, 3), p, 200, 9).collect()
+    assert len(orders) == 200 and len({o.order_id for o in orders}) == 200
+    assert {o.customer_id for o in orders} <= {r.customer_id for r in a}
+    assert all(1 <= o.order_quantity <= 5 for o in orders)
