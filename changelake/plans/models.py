@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from changelake.operators.quality import check_not_null, check_unique, run_checks
 from changelake.operators.transforms import filter_not_null, flatten_structs, stage_changes
 from changelake.plans.common import MODEL_TZ
-from changelake.session import new_run_dir
-from changelake.sinks.tables import materialize_table, materialize_view
+from changelake.session import shared_root
+from changelake.sinks.tables import materialize_model, materialize_view
 from changelake.sources.tables import read_source, table_path
 
 CUSTOMERS_RAW_COLUMNS = ["customer_id", "customer_address", "customer_name"]
@@ -26,6 +26,11 @@ ORDERS_RAW_COLUMNS = ["order_id", "product_id", "customer_id", "order_quantity"]
 MODEL_CHECKS = {"customers_raw": {"customer_id": ["unique", "not_null"]}}
 
 
+def models_root(spark: SparkSession) -> str:
+    """Where model versions live: below the session's shared folder."""
+    return f"{shared_root(spark)}/changelake/models"
+
+
 def shop_sources(root: str) -> dict[tuple[str, str], str]:
     """The declared source ``the_shop`` resolved to the landed tables under ``root``."""
     return {("the_shop", t): table_path(root, f"landed_{t}") for t in ("customers", "products", "orders")}
@@ -38,22 +43,23 @@ def customers_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_customer_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Materialize ``customers_raw`` as a table (replacing earlier contents)."""
-    return materialize_table(customers_raw(spark, root), new_run_dir(spark, "customers_raw"))
+    """Materialize ``customers_raw`` as a table; the model's view then reads
+    the new version, replacing what it showed before."""
+    return materialize_model(customers_raw(spark, root), "customers_raw", models_root(spark))
 
 
 def stage_product_changes(spark: SparkSession, root: str) -> DataFrame:
     """Materialize ``products_raw``: every landed product change, flat, price as float."""
     src = read_source(spark, "the_shop", "products", shop_sources(root))
-    return materialize_table(stage_changes(src, PRODUCTS_RAW_COLUMNS, MODEL_TZ),
-                             new_run_dir(spark, "products_raw"))
+    return materialize_model(stage_changes(src, PRODUCTS_RAW_COLUMNS, MODEL_TZ), "products_raw",
+                             models_root(spark))
 
 
 def stage_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """Materialize ``orders_raw``: every landed order change, flat."""
     src = read_source(spark, "the_shop", "orders", shop_sources(root))
-    return materialize_table(stage_changes(src, ORDERS_RAW_COLUMNS, MODEL_TZ),
-                             new_run_dir(spark, "orders_raw"))
+    return materialize_model(stage_changes(src, ORDERS_RAW_COLUMNS, MODEL_TZ), "orders_raw",
+                             models_root(spark))
 
 
 def staged_customers_with_key(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,24 @@ from pyspark.sql.types import StructType
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a model as a table at ``path`` (replacing earlier contents) and
-    return a reader over it, so later steps start from the written table
-    instead of recomputing the model."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a table at the new location ``path`` and return a
+    reader over it, so later steps start from the written table instead of
+    recomputing (and the lineage is cut).  Existing data is never replaced:
+    writing to a location that exists is an error."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_model(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Rebuild model ``name``: write a new version below ``root/name`` and
+    point the view ``name`` at it, replacing what readers saw before while
+    earlier versions stay on storage untouched."""
+    import uuid
+
+    table = materialize_table(df, f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}")
+    return materialize_view(table, name)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model as a view; Catalyst inlines it into every query."""
     df.createOrReplaceTempView(name)
@@ -61,9 +72,12 @@ def sync_table(spark: SparkSession, name: str, schema: StructType) -> None:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
 
 
-def truncate_table(spark: SparkSession, name: str) -> None:
-    """Empty a catalog table and keep its schema."""
-    spark.sql(f"TRUNCATE TABLE {name}")
+def truncate_table(spark: SparkSession, name: str) -> DataFrame:
+    """Start table ``name`` afresh: the view ``name`` becomes an empty table
+    with the same schema.  Stored rows are left in place (no data is
+    deleted); later appends go to a new version."""
+    empty = spark.createDataFrame([], spark.table(name).schema)
+    return materialize_view(empty, name)
 
 
 def publish_changes(df: DataFrame, path: str, fmt: str = "parquet",

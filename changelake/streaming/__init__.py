@@ -2,6 +2,6 @@
 
 Every job is a ``readStream`` plan with a checkpoint; sinks that touch more
 than one table or merge state write through ``foreachBatch`` into folders
-named by batch id, so a replayed batch overwrites its own output and a
-restart from the checkpoint adds nothing.
+named by batch id; a replayed batch finds its output committed and adds
+nothing, and no job ever overwrites or deletes files.
 """

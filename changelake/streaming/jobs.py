@@ -49,7 +49,7 @@ def merge_window_partials(spark: SparkSession, root: str, groups: Sequence[str],
 
     A row arriving hours late simply adds to its (possibly finished) window.
     """
-    parts = read_batches(spark, root, empty_schema).drop("batch")
+    parts = read_batches(spark, root, empty_schema)
     return parts.groupBy("window_start", "window_end", *groups).agg(
         F.sum("messages").cast("long").alias("messages"),
         *[F.sum(s).cast("long").alias(s) for s in sums])
@@ -101,7 +101,7 @@ def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, tab
     aggregation, so Spark's state store keeps it incrementally and
     checkpoints it; a late event can neither revive a key deleted later nor
     overwrite a newer cell.  Each micro-batch emits only the keys it touched
-    (update mode) into ``updates/batch=<id>``; a replay rewrites that folder.
+    (update mode) into ``updates/batch-<id>``; a replayed batch adds nothing.
     """
     stream = stream_table(spark, source_root, table, max_files_per_trigger)
     summary = state_summary(stream, key, columns)
@@ -114,16 +114,17 @@ def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, tab
 def read_state_table(spark: SparkSession, out_root: str, key: str, columns: Sequence[str]) -> DataFrame:
     """The maintained table: emitted summaries merged per key (a ``max``, so
     older emissions of a key are superseded), live keys only."""
-    updates = read_batches(spark, f"{out_root}/updates").drop("batch")
+    updates = read_batches(spark, f"{out_root}/updates")
     merged = fold_summaries(updates, key, columns)
     return summary_to_table(merged, key, columns)
 
 
 def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequence[str], path: str) -> DataFrame:
-    """Write the merged state summaries once to ``path`` (to cut read-time merging)."""
-    updates = read_batches(spark, f"{out_root}/updates").drop("batch")
+    """Write the merged state summaries once to the new location ``path``
+    (to cut read-time merging)."""
+    updates = read_batches(spark, f"{out_root}/updates")
     merged = fold_summaries(updates, key, columns)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
