@@ -227,3 +227,11 @@ SELECT customer_id['value'] AS customer_id, customer_name['value'] AS customer_n
 FROM landed_customers
 QUALIFY row_number() OVER (PARTITION BY customer_id['value'] ORDER BY __source_ts_ms DESC, __seq DESC) = 1
 """
+
+
+def order_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of orders: every distinct live state of each order
+    (product, customer, quantity corrections) with its validity range."""
+    key, cols = SHOP_TABLES["orders"]
+    v = history.state_versions(landed(spark, root, "orders"), key, cols)
+    return v.select(key, "version", *cols, "valid_from_ms", "valid_to_ms", "is_current")

@@ -158,3 +158,23 @@ def test_hot_keys(spark, root):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:10]
     want = Counter((i + 1, t, k, n) for i, ((t, k), n) in enumerate(top))
     assert rows_of(messages.hot_keys_top10(spark, root)) == want
+
+
+def test_quarantine_summary(spark, root):
+    from test_messages import decode, distinct_messages
+
+    groups = defaultdict(list)
+    for (topic, _, _), r in distinct_messages(root).items():
+        if r["value"] is not None:
+            _, bad = decode(r["value"])
+            if bad:
+                groups[(topic, bad)].append(len(r["value"]))
+    want = Counter((t, reason, len(v), min(v), max(v)) for (t, reason), v in groups.items())
+    assert rows_of(messages.quarantine_summary(spark, root)) == want
+
+
+def test_order_history(spark, root):
+    from bruteforce import versions
+
+    want = Counter(tuple(norm(x) for x in r) for r in versions(read_rows(root, "landed_orders"), "order_id", ORD))
+    assert rows_of(state.order_history_scd2(spark, root)) == want
