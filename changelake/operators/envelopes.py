@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    IntegerType,
     LongType,
     MapType,
     StringType,
@@ -145,6 +146,43 @@ def decode_change_envelopes(messages: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def valid_envelopes(messages: DataFrame) -> DataFrame:
+    """Decodable envelopes only (``decode_change_envelopes`` rows with
+    ``corrupt`` false), plus the arrival ``timestamp``.
+
+    The rows come out of a generator evaluated in the same projection as the
+    parse: Catalyst cannot push later filters below it, which would otherwise
+    substitute the parse into the filter and decode every message twice.
+    """
+    m = decode_json_envelope(messages.where(F.col("value").isNotNull()))
+    env = F.col("__env")
+    ok = F.coalesce(is_envelope(env, F.col("value")), F.lit(False))
+    row = F.struct(
+        F.col("topic").alias("topic"), F.col("partition").alias("partition"), F.col("offset").alias("offset"),
+        env.getField("op").alias("op"),
+        env.getField("source").getField("ts_ms").alias("source_ts_ms"),
+        env.getField("source").getField("table").alias("source_table"),
+        F.coalesce(env.getField("source").getField("snapshot") == F.lit("true"), F.lit(False)).alias("snapshot"),
+        record_key(F.col("key")).alias("record_key"),
+        env.getField("ts_ms").alias("connector_ts_ms"),
+        F.octet_length("value").alias("raw_length"),
+        F.col("timestamp").alias("timestamp"))
+    one_or_none = F.when(ok, F.array(row)).otherwise(F.array().cast(ArrayType(row_type(messages))))
+    return m.select(F.inline(one_or_none)).distinct()
+
+
+def row_type(messages: DataFrame) -> StructType:
+    """Row type produced by :func:`valid_envelopes`."""
+    f = {x.name: x.dataType for x in messages.schema.fields}
+    return StructType([
+        StructField("topic", f["topic"]), StructField("partition", f["partition"]),
+        StructField("offset", f["offset"]), StructField("op", StringType()),
+        StructField("source_ts_ms", LongType()), StructField("source_table", StringType()),
+        StructField("snapshot", BooleanType()), StructField("record_key", StringType()),
+        StructField("connector_ts_ms", LongType()), StructField("raw_length", IntegerType()),
+        StructField("timestamp", f["timestamp"])])
+
+
 def bad_message_reason(value: Column, env: Column) -> Column:
     """``not_json`` / ``missing_field`` for a value that is not an envelope, else null.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators import frames
-from changelake.operators.envelopes import decode_change_envelopes
+from changelake.operators.envelopes import valid_envelopes
 from changelake.operators.state import fold_summaries, state_summary, summary_to_table
 from changelake.sources.tables import stream_table
 from changelake.streaming.common import (
@@ -62,7 +62,7 @@ def start_change_counts(spark: SparkSession, source_root: str, out_root: str, ta
     stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_change_envelopes(batch).where(~F.col("corrupt"))
+        decoded = valid_envelopes(batch)
         partial = window_partials(decoded, F.timestamp_millis("source_ts_ms"), duration,
                                   ["source_table", "op"], {})
         write_batch(partial, f"{out_root}/partials", batch_id)
