@@ -80,7 +80,9 @@ def change_sessions(log: DataFrame, key: str, gap_ms: int = 1_800_000,
     """Bursts of changes per key: a new session starts after more than
     ``gap_ms`` of quiet.  One row per session with its first and last event
     time, distinct event count and the sorted distinct operations."""
-    ev = log.select(cell_value(key).alias(key), TS, SEQ, OP)
+    # Repeats share their __seq; dropping them first keeps every later count a
+    # plain partial-aggregated count (a hot key never funnels into one task).
+    ev = log.select(cell_value(key).alias(key), TS, SEQ, OP).distinct()
     b = time_bucket(F.col(TS), bucket_ms)
     r = running(ev, [key], _order(), b, [Running("__prev", F.col(TS), "max", "before")], keep_partitioning=True)
     starts = r.withColumn("__start", F.col("__prev").isNull() | (F.col(TS) - F.col("__prev") > F.lit(gap_ms)))
@@ -88,16 +90,17 @@ def change_sessions(log: DataFrame, key: str, gap_ms: int = 1_800_000,
                  [Running("__session", F.when(F.col("__start"), F.col(TS)), "max", "upto")])
     return r2.groupBy(key, F.col("__session").alias("session_start_ms")).agg(
         F.max(TS).alias("session_end_ms"),
-        F.count_distinct(SEQ).alias("events"),
+        F.count(F.lit(1)).alias("events"),
         F.sort_array(F.collect_set(OP)).alias("ops"))
 
 
 def churned_keys(log: DataFrame, key: str, delete_op: str = "d") -> DataFrame:
     """Keys whose newest event is a delete, with first and delete times."""
-    g = log.groupBy(cell_value(key).alias(key)).agg(
+    ev = log.select(cell_value(key).alias(key), TS, SEQ, OP).distinct()
+    g = ev.groupBy(key).agg(
         F.max(F.struct(F.col(TS).alias("t"), F.col(SEQ).alias("s"), F.col(OP).alias("op"))).alias("__last"),
         F.min(TS).alias("first_ts_ms"),
-        F.count_distinct(SEQ).alias("events"))
+        F.count(F.lit(1)).alias("events"))
     return g.where(F.col("__last.op") == F.lit(delete_op)).select(
         key, "first_ts_ms", F.col("__last.t").alias("deleted_ts_ms"),
         (F.col("__last.t") - F.col("first_ts_ms")).alias("lifetime_ms"), "events")
@@ -119,7 +122,7 @@ def live_keys_daily(log: DataFrame, key: str, delete_op: str = "d") -> DataFrame
         "day", (F.col("__last.live").cast("int")
                 - F.coalesce(F.lag(F.col("__last.live").cast("int")).over(wk), F.lit(0))).alias("__delta"))
     delta = flips.groupBy("day").agg(F.sum("__delta").alias("__delta"))
-    changes = log.groupBy(day.alias("day")).agg(F.count_distinct(SEQ).alias("changes"))
+    changes = log.select(day.alias("day"), SEQ).distinct().groupBy("day").agg(F.count(F.lit(1)).alias("changes"))
     bounds = changes.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     filled = days.join(changes, "day", "left").join(delta, "day", "left")

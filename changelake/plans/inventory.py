@@ -101,7 +101,8 @@ def inventory_stock_report(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_inventory_names(spark: SparkSession, root: str) -> DataFrame:
     """``unique`` on inventory product names: names held by two or more ids."""
     p = read_table(spark, root, "inv_products").where(F.col("name").isNotNull())
-    g = p.groupBy("name").agg(F.count_distinct("id").alias("n_ids"), F.array_sort(F.collect_set("id")).alias("ids"))
+    # Ids are unique in inv_products, so a plain count is the distinct count.
+    g = p.groupBy("name").agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids"))
     return g.where(F.col("n_ids") > 1).select("name", F.col("n_ids").cast("long").alias("n_ids"), "ids")
 
 
@@ -110,13 +111,20 @@ def customer_extract_quality(spark: SparkSession, root: str) -> DataFrame:
     x = _extracts(spark, root)
     totals = x.groupBy("extract_day").agg(F.count(F.lit(1)).alias("rows"))
     distinct_rows = x.distinct()
-    per_id = distinct_rows.groupBy("extract_day").agg(
-        F.count(F.lit(1)).alias("__distinct_rows"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_distinct(F.when(F.col("email").isNull(), F.col("id"))).alias("null_emails"),
-        F.count_distinct(F.when(F.col("email") != F.lower(F.trim(F.col("email"))), F.col("id")))
-        .alias("unnormalized_emails"))
-    j = totals.join(per_id, "extract_day")
+    email = F.col("email")
+    # Flags per (day, id) first (a balanced shuffle), then plain partial-aggregated
+    # sums per day: a day holds every customer, so no distinct count funnels
+    # one day's ids through one task.
+    per_id = distinct_rows.groupBy("extract_day", "id").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.max(email.isNull().cast("int")).alias("__null"),
+        F.max((email != F.lower(F.trim(email))).cast("int")).alias("__unnorm"))
+    per_day = per_id.groupBy("extract_day").agg(
+        F.sum("__rows").alias("__distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.sum("__null").alias("null_emails"),
+        F.coalesce(F.sum("__unnorm"), F.lit(0)).alias("unnormalized_emails"))
+    j = totals.join(per_day, "extract_day")
     return j.select("extract_day", F.col("rows").cast("long"), F.col("distinct_ids").cast("long"),
                     (F.col("rows") - F.col("__distinct_rows")).cast("long").alias("repeated_rows"),
                     F.col("null_emails").cast("long"), F.col("unnormalized_emails").cast("long"))

@@ -86,7 +86,8 @@ def check_unique_current_customers(spark: SparkSession, root: str) -> DataFrame:
 def customers_with_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current customers named (as a written customer cell) by at least one landed order."""
     orders = landed(spark, root, "orders")
-    named = orders.where(cell_written("customer_id")).select(cell_value("customer_id").alias("customer_id"))
+    named = orders.where(cell_written("customer_id")).select(
+        cell_value("customer_id").alias("customer_id")).distinct()
     return _state(spark, root, "customers").join(named, "customer_id", "left_semi")
 
 
@@ -153,12 +154,14 @@ def churned_customers(spark: SparkSession, root: str) -> DataFrame:
 def price_change_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per product: price writes, lowest and highest written price, current price."""
     log = landed(spark, root, "products")
-    written = cell_written("product_price")
-    price = cell_value("product_price")
-    stats = log.groupBy(cell_value("product_id").alias("product_id")).agg(
-        F.count_distinct(F.when(written, F.col(SEQ))).alias("price_writes"),
-        F.min(F.when(written, price)).alias("min_price"),
-        F.max(F.when(written, price)).alias("max_price"))
+    # One row per written price event (repeats share __seq), then plain counts.
+    writes = log.where(cell_written("product_price")).select(
+        cell_value("product_id").alias("product_id"), SEQ, cell_value("product_price").alias("__p")).distinct()
+    keys = log.select(cell_value("product_id").alias("product_id")).distinct()
+    per = writes.groupBy("product_id").agg(F.count(F.lit(1)).alias("price_writes"),
+                                           F.min("__p").alias("min_price"), F.max("__p").alias("max_price"))
+    stats = keys.join(per, "product_id", "left").select(
+        "product_id", F.coalesce("price_writes", F.lit(0)).alias("price_writes"), "min_price", "max_price")
     cur = _state(spark, root, "products").select("product_id", F.col("product_price").alias("current_price"))
     return stats.join(cur, "product_id", "left").select(
         "product_id", F.col("price_writes").cast("long").alias("price_writes"), "min_price", "max_price",
