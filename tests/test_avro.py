@@ -91,3 +91,48 @@ def test_top_senders(spark, root):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     want = Counter((i + 1, k.decode("utf-8"), n) for i, (k, n) in enumerate(top))
     assert rows_of(legacy.top_senders(spark, root)) == want
+
+
+def test_ingest_with_newest_schema(spark, root):
+    from datetime import timezone
+
+    from changelake.plans import streams
+
+    newest = max((r for r in read_rows(root, "schema_versions") if r["subject"] == legacy.AVRO_SUBJECT),
+                 key=lambda r: r["version"])
+    schema = avro_codec.parse_schema(newest["schema"])
+    _, _, msgs = expected(root)
+    want = Counter()
+    for r in msgs.values():
+        if r["value"] is None:
+            continue
+        rec = avro_codec.try_decode(r["value"][5:], schema)
+        want[(rec["id"], rec["text"], rec["lang"], rec["sent_ms"]) if rec else (None, None, None, None)] += 1
+    def millis(ts):
+        return None if ts is None else round(ts.replace(tzinfo=timezone.utc).timestamp() * 1000)
+
+    got = Counter((r.id, r.text, r.lang, millis(r.sent_ms)) for r in streams.ingest_avro_messages(spark, root).collect())
+    assert got == want
+
+
+def test_daily_counts(spark, root):
+    from datetime import datetime, timezone
+
+    from changelake.plans import streams
+
+    ok, bad, msgs = expected(root)
+    want = Counter()
+    days = {}
+    for ident, r in msgs.items():
+        d = r["timestamp"].astimezone(timezone.utc).date()
+        n, nulls, dec = days.get(d, (0, 0, 0))
+        days[d] = (n + 1, nulls + (r["value"] is None), dec + (ident in ok))
+    for d, (n, nulls, dec) in days.items():
+        want[(d, n, nulls, dec)] += 1
+    got = Counter()
+    for r in streams.avro_daily_counts(spark, root).collect():
+        start = r.window_start.replace(tzinfo=timezone.utc) if r.window_start.tzinfo is None else r.window_start
+        assert (r.window_end - r.window_start).days == 1
+        got[(start.astimezone(timezone.utc).date(), r.messages, r.null_values, r.decodable)] += 1
+        assert start.astimezone(timezone.utc).time() == datetime.min.time()
+    assert got == want
