@@ -57,9 +57,10 @@ def merge_window_partials(spark: SparkSession, root: str, groups: Sequence[str],
 
 def start_change_counts(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                         duration: str = "1 hour", available_now: bool = True, interval: str = "1 second",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """Hourly counts of decoded change messages per source table and operation."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger))
+    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = valid_envelopes(batch)
@@ -74,9 +75,10 @@ def start_change_counts(spark: SparkSession, source_root: str, out_root: str, ta
 def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str,
                             versions: Sequence[frames.Registered], table: str = "avro_messages",
                             available_now: bool = True, interval: str = "1 second",
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """Daily counts of legacy messages: all, null values, and decodable by their own schema."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger))
+    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         nulls = batch.where(F.col("value").isNull()).select(
@@ -130,10 +132,11 @@ def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequenc
 
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
                       table: str = "avro_messages", available_now: bool = True, interval: str = "1 second",
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """The legacy job: decode every record with the newest schema (fetched
     once at start), expand its fields and append them to a Parquet table."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger))
+    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
     record = frames.reader_struct([newest])
     rec = frames.decode_records(frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
     decoded = stream.where(F.col("value").isNotNull()).select(rec.alias("__rec"))
