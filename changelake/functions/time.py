@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 
-
 def _epoch_ntz() -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
 
@@ -29,16 +28,6 @@ def format_epoch(ms: Column, tz: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Colum
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall), fmt)
 
 
-def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP (instant)."""
-    return F.timestamp_millis(ms)
-
-
-def timestamp_to_millis(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP (instant)."""
-    return F.unix_millis(ts)
-
-
 def epoch_day_start_ms(day: Column) -> Column:
     """Epoch milliseconds of 00:00 UTC on a DATE."""
     return F.unix_date(day).cast("long") * F.lit(86_400_000)

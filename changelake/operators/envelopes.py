@@ -22,7 +22,6 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -320,7 +319,3 @@ def plain_json_schema(messages: DataFrame, path: str = "$.payload") -> DataFrame
     m = messages.where(F.col("value").isNotNull()).select("topic", v.alias("__v")).where(F.col("__v").isNotNull())
     return m.groupBy("topic").agg(F.schema_of_variant_agg("__v").alias("payload_schema"),
                                   F.count(F.lit(1)).alias("messages"))
-
-
-def key_payload_type() -> MapType:
-    return MapType(StringType(), StringType())

@@ -200,16 +200,6 @@ def record_columns(decoded: DataFrame, versions: Sequence[Registered], rec: str
     return cols
 
 
-def decode_with_newest(messages: DataFrame, newest: Registered) -> DataFrame:
-    """Decode every non-null value's bytes from position 6 with one schema,
-    ignoring the header; records that do not decode give all-null fields."""
-    record = reader_struct([newest])
-    rec = decode_records(strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
-    d = messages.where(F.col("value").isNotNull()).select(*IDENTITY, "value").distinct()
-    d = d.select(F.coalesce(rec, F.lit(None).cast(_raw_struct(record))).alias("__rec"))
-    return d.select(*record_columns(d, [newest]))
-
-
 def record_json(record: Column, schema_id: Column, versions: Sequence[Registered]) -> Column:
     """A decoded record as JSON text holding only its writer version's fields."""
     out = F.lit(None).cast("string")

@@ -197,15 +197,6 @@ def states_at_points(log: DataFrame, key: str, columns: Sequence[str], points: D
     return out
 
 
-def key_of(c: str) -> Column:
-    return cell_value(c)
-
-
-def distinct_events(log: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Project ``cols`` and keep one copy of repeated events."""
-    return log.select(*cols).distinct()
-
-
 def all_equal(pairs: Sequence[tuple[Column, Column]]) -> Column:
     """Null-safe equality of every pair."""
     return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in pairs], F.lit(True))

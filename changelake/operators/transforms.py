@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from changelake.functions.cells import cell_value
 from changelake.functions.time import format_epoch
 
-STAGE_RENAMES = {"__op": "source_operation", "__table": "source_table"}
-
-
 def stage_changes(log: DataFrame, columns: Sequence[str], tz: str = "Europe/Stockholm",
                   ts: str = "__source_ts_ms") -> DataFrame:
     """Staging model of a change log: one row per landed row, no filter or dedup.

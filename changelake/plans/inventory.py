@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from changelake.functions.naming import topic_name
 from changelake.functions.time import epoch_day_start_ms
 from changelake.operators import capture
-from changelake.operators.quality import check_unique
 from changelake.session import new_run_dir
 from changelake.sinks.tables import materialize_table, publish_changes
 from changelake.sources.tables import read_table
@@ -130,12 +129,6 @@ def customer_extract_quality(spark: SparkSession, root: str) -> DataFrame:
                     F.col("null_emails").cast("long"), F.col("unnormalized_emails").cast("long"))
 
 
-def duplicate_names_check(spark: SparkSession, root: str) -> DataFrame:
-    """Plain ``unique`` check rows (name, count) on inventory product names."""
-    return check_unique(read_table(spark, root, "inv_products"), "name")
-
-
-# Reference SQL (DuckDB dialect) for the inventory checks.
 INVENTORY_STOCK_REPORT_SQL = """
 SELECT coalesce(p.id, s.product_id) AS id, p.name, p.weight, s.quantity,
        CAST(s.quantity AS DOUBLE) * CAST(p.weight AS DOUBLE) AS stock_weight,
