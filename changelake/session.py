@@ -32,22 +32,29 @@ def build_local_session(app_name: str = "changelake", cores: str = "*",
     return builder.getOrCreate()
 
 
+# Temporary roots of local sessions without ``spark.checkpoint.dir``, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, materialized models and lineage cuts live below it,
-    so every executor (and a restarted driver) sees them.  Only a local
-    session without the setting gets a fresh temporary folder of its own.
+    so every executor (and a restarted driver) sees them.  Without the
+    setting, a checkpoint folder set on the SparkContext is used; only a local
+    session with neither gets a temporary folder of its own (kept for the
+    application's lifetime).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="changelake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="changelake-"))
     return root.rstrip("/")
 
 

@@ -94,3 +94,36 @@ def test_generators_are_seeded(spark):
     assert len(orders) == 200 and len({o.order_id for o in orders}) == 200
     assert {o.customer_id for o in orders} <= {r.customer_id for r in a}
     assert all(1 <= o.order_quantity <= 5 for o in orders)
+
+
+def test_shared_root_fallbacks():
+    from changelake import session
+
+    class Conf:
+        def __init__(self, value):
+            self.value = value
+
+        def get(self, key, default=None):
+            return self.value if key == "spark.checkpoint.dir" else default
+
+    class Context:
+        def __init__(self, master, checkpoint=None):
+            self.master, self.applicationId, self._cp = master, f"app-{master}", checkpoint
+
+        def getConf(self):
+            return Conf(None)
+
+        def getCheckpointDir(self):
+            return self._cp
+
+    class Session:
+        def __init__(self, value, master="local[2]", checkpoint=None):
+            self.conf = Conf(value)
+            self.sparkContext = Context(master, checkpoint)
+
+    assert session.shared_root(Session("/shared/cp/")) == "/shared/cp"
+    assert session.shared_root(Session(None, checkpoint="hdfs:///cp/x")) == "hdfs:///cp/x"
+    local = session.shared_root(Session(None))
+    assert local == session.shared_root(Session(None))
+    with pytest.raises(RuntimeError):
+        session.shared_root(Session(None, master="yarn"))
