@@ -20,7 +20,6 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -88,15 +87,27 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def project_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """``df.select(*columns)``, emitted through a one-row generator.
+
+    Catalyst pushes a filter through a projection by substituting the
+    projected expressions, so a later filter on a parsed field would parse
+    every message a second time.  Filters cannot be pushed below a generator
+    onto its output, so expensive parses projected here run exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def decode_json_envelope(df: DataFrame, schema: StructType | None = None, col: str = "value",
                          alias: str = "__env") -> DataFrame:
-    """Add ``__env``: the message's payload decoded with ``schema``.
+    """Add ``__env``: the message's payload decoded with ``schema`` (parsed once).
 
     Malformed JSON gives a null or all-null payload (permissive decoding); the
     raw bytes stay in ``col`` for quarantine.
     """
     schema = schema or envelope_schema()
-    return df.withColumn(alias, F.from_json(as_text(F.col(col)), schema).getField("payload"))
+    parsed = F.from_json(as_text(F.col(col)), schema).getField("payload")
+    return project_once(df, [*[F.col(c) for c in df.columns], parsed.alias(alias)])
 
 
 def decode_json_plain(df: DataFrame, schema: StructType | str, col: str = "value",
@@ -147,17 +158,12 @@ def decode_change_envelopes(messages: DataFrame) -> DataFrame:
 
 def valid_envelopes(messages: DataFrame) -> DataFrame:
     """Decodable envelopes only (``decode_change_envelopes`` rows with
-    ``corrupt`` false), plus the arrival ``timestamp``.
-
-    The rows come out of a generator evaluated in the same projection as the
-    parse: Catalyst cannot push later filters below it, which would otherwise
-    substitute the parse into the filter and decode every message twice.
-    """
+    ``corrupt`` false), plus the arrival ``timestamp``."""
     m = decode_json_envelope(messages.where(F.col("value").isNotNull()))
     env = F.col("__env")
     ok = F.coalesce(is_envelope(env, F.col("value")), F.lit(False))
-    row = F.struct(
-        F.col("topic").alias("topic"), F.col("partition").alias("partition"), F.col("offset").alias("offset"),
+    return m.where(ok).select(
+        *IDENTITY,
         env.getField("op").alias("op"),
         env.getField("source").getField("ts_ms").alias("source_ts_ms"),
         env.getField("source").getField("table").alias("source_table"),
@@ -165,21 +171,7 @@ def valid_envelopes(messages: DataFrame) -> DataFrame:
         record_key(F.col("key")).alias("record_key"),
         env.getField("ts_ms").alias("connector_ts_ms"),
         F.octet_length("value").alias("raw_length"),
-        F.col("timestamp").alias("timestamp"))
-    one_or_none = F.when(ok, F.array(row)).otherwise(F.array().cast(ArrayType(row_type(messages))))
-    return m.select(F.inline(one_or_none)).distinct()
-
-
-def row_type(messages: DataFrame) -> StructType:
-    """Row type produced by :func:`valid_envelopes`."""
-    f = {x.name: x.dataType for x in messages.schema.fields}
-    return StructType([
-        StructField("topic", f["topic"]), StructField("partition", f["partition"]),
-        StructField("offset", f["offset"]), StructField("op", StringType()),
-        StructField("source_ts_ms", LongType()), StructField("source_table", StringType()),
-        StructField("snapshot", BooleanType()), StructField("record_key", StringType()),
-        StructField("connector_ts_ms", LongType()), StructField("raw_length", IntegerType()),
-        StructField("timestamp", f["timestamp"])])
+        "timestamp").distinct()
 
 
 def bad_message_reason(value: Column, env: Column) -> Column:
@@ -253,7 +245,7 @@ def discover_schemas(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(as_text(F.col("value")), StructType([
         StructField("schema", _EMBEDDED),
         StructField("payload", StructType([StructField("source", _SOURCE)]))]))
-    m = messages.where(F.col("value").isNotNull()).select(*IDENTITY, parsed.alias("__p"))
+    m = project_once(messages.where(F.col("value").isNotNull()), [*map(F.col, IDENTITY), parsed.alias("__p")])
     ids = m.where(F.col("__p.schema").isNotNull()).select(
         *IDENTITY, signature_of(F.col("__p.schema")).alias("after_fields"),
         F.col("__p.payload.source.ts_ms").alias("ts")).distinct()
