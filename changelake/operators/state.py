@@ -160,41 +160,64 @@ def delete_keys(table: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> Da
     return table.join(keys_df.select(*keys), list(keys), "left_anti")
 
 
-def states_at_points(log: DataFrame, key: str, columns: Sequence[str], points: DataFrame,
-                     point_key: str, point_ts: str, point_id: str, bucket_ms: int = HOUR_MS,
-                     op_col: str = OP, delete_op: str = "d", ts: str = TS, seq: str = SEQ) -> DataFrame:
-    """As-of lookup: the cell-level state of ``points[point_key]`` at ``points[point_ts]``.
-
-    Points and events are unioned into one per-key timeline (a point sorts
-    after every event of the same millisecond) and a bucketed running scan
-    carries the newest delete and written cells forward, so a hot key is split
-    across buckets.  Returns ``point_id``, ``__live`` and one column per cell.
+def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
+                 lookups: Sequence[tuple[str, DataFrame, str, Sequence[str], str]],
+                 bucket_ms: int = HOUR_MS, op_col: str = OP, delete_op: str = "d",
+                 ts: str = TS, seq: str = SEQ) -> DataFrame:
+    """As-of lookups of several change logs at once.
+
+    ``lookups`` holds ``(tag, log, log_key, columns, point_key)``: for every
+    point, the cell-level state of ``log`` for key ``points[point_key]`` as it
+    stood at ``points[point_ts]`` (events written later are ignored).  All
+    logs and all points share one timeline keyed by ``(tag, key)``: each
+    point contributes one row per lookup (an ``explode``, so ``points`` is
+    read once) that sorts after every event of the same millisecond, and one
+    bucketed running scan carries the newest delete and written cells
+    forward.  Returns ``points`` with one column per looked-up cell, null
+    when the key is not live at that moment.
     """
-    cell_types = {f.name: f.dataType["value"].dataType for f in log.schema.fields if f.name in columns}
-    ev = log.select(
-        cell_value(key).alias("__key"), F.col(ts).alias("__t"), F.col(seq).alias("__s"),
-        F.col(op_col).alias("__op"), *[F.col(c) for c in columns],
-        F.lit(None).cast(points.schema[point_id].dataType).alias("__pid"))
-    pt = points.select(
-        F.col(point_key).alias("__key"), F.col(point_ts).alias("__t"), F.lit(LONG_MAX).alias("__s"),
-        F.lit(None).cast("string").alias("__op"),
-        *[F.lit(None).cast(log.schema[c].dataType).alias(c) for c in columns],
-        F.col(point_id).alias("__pid"))
-    u = ev.unionByName(pt)
+    cell_types: dict = {}
+    for _, log, _, cols, _ in lookups:
+        for f in log.schema.fields:
+            if f.name in cols:
+                cell_types[f.name] = f.dataType
+    kinds = {c: t["value"].dataType for c, t in cell_types.items()}
+    all_cols = list(cell_types)
+    row_type = points.schema
+    frames = []
+    for tag, log, key, cols, _ in lookups:
+        frames.append(log.where(cell_value(key).isNotNull()).select(
+            F.lit(tag).alias("__tbl"), cell_value(key).cast("string").alias("__key"),
+            F.col(ts).alias("__t"), F.col(seq).alias("__s"), F.col(op_col).alias("__op"),
+            *[(F.col(c) if c in cols else F.lit(None).cast(cell_types[c])).alias(c) for c in all_cols],
+            F.lit(None).cast(row_type).alias("__point")))
+    targets = F.array(*[F.struct(F.lit(tag).alias("tbl"), F.col(pk).cast("string").alias("key"))
+                        for tag, _, _, _, pk in lookups])
+    pts = points.select(F.explode(targets).alias("__x"), F.col(point_ts).alias("__t"),
+                        F.struct(*[F.col(c) for c in points.columns]).alias("__point"))
+    frames.append(pts.select(
+        F.col("__x.tbl").alias("__tbl"), F.col("__x.key").alias("__key"), "__t", F.lit(LONG_MAX).alias("__s"),
+        F.lit(None).cast("string").alias("__op"), *[F.lit(None).cast(cell_types[c]).alias(c) for c in all_cols],
+        "__point"))
+    u = frames[0]
+    for f in frames[1:]:
+        u = u.unionByName(f)
     is_event = F.col("__op").isNotNull()
     specs = [Running("__last", F.when(is_event, F.struct(F.col("__t").alias("t"), F.col("__s").alias("s"),
                                                         (F.col("__op") == F.lit(delete_op)).alias("d")))),
              Running("__del", F.when(F.col("__op") == F.lit(delete_op),
                                      F.struct(F.col("__t").alias("t"), F.col("__s").alias("s"))))]
-    specs += [Running(f"__w_{c}", _stamped(c, "__t", "__s")) for c in columns]
-    r = running(u.where(F.col("__key").isNotNull()), ["__key"], [F.col("__t"), F.col("__s")],
-                time_bucket(F.col("__t"), bucket_ms), specs)
+    specs += [Running(f"__w_{c}", _stamped(c, "__t", "__s")) for c in all_cols]
+    r = running(u, ["__tbl", "__key"], [F.col("__t"), F.col("__s")], time_bucket(F.col("__t"), bucket_ms), specs)
     live = F.col("__last").isNotNull() & ~F.col("__last.d")
-    out = r.where(~is_event).select(
-        F.col("__pid").alias(point_id), live.alias("__live"),
-        *[F.when(live, _after(F.col(f"__w_{c}"), F.col("__del"))).cast(cell_types[c]).alias(c)
-          for c in columns])
-    return out
+    owner = {c: tag for tag, _, _, cols, _ in lookups for c in cols}
+    found = r.where(~is_event).select(
+        F.col("__point"),
+        *[F.when(live & (F.col("__tbl") == F.lit(owner[c])), _after(F.col(f"__w_{c}"), F.col("__del")))
+          .cast(kinds[c]).alias(c) for c in all_cols])
+    per_point = found.groupBy(F.col(f"__point.{point_id}").alias("__pid")).agg(
+        F.max("__point").alias("__point"), *[F.max(c).alias(c) for c in all_cols])
+    return per_point.select(*[F.col(f"__point.{c}").alias(c) for c in points.columns], *all_cols)
 
 
 def all_equal(pairs: Sequence[tuple[Column, Column]]) -> Column:

@@ -14,7 +14,7 @@ from changelake.operators.state import (
     apply_changes,
     current_state,
     state_as_of,
-    states_at_points,
+    lookup_as_of,
     upsert_latest,
 )
 from changelake.plans.common import SHOP_TABLES, landed
@@ -111,17 +111,17 @@ def _order_times(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each current order with its customer's name and product's price as they
-    stood when the order was first written (an as-of join on each log)."""
+    stood when the order was first written: one as-of scan over both logs,
+    reading the current orders once."""
     orders = _state(spark, root, "orders").join(_order_times(spark, root), "order_id")
-    names = states_at_points(landed(spark, root, "customers"), "customer_id", ["customer_name"],
-                             orders, "customer_id", "order_ts_ms", "order_id")
-    prices = states_at_points(landed(spark, root, "products"), "product_id", ["product_price"],
-                              orders, "product_id", "order_ts_ms", "order_id")
-    j = (orders.join(names.select("order_id", "customer_name"), "order_id", "left")
-         .join(prices.select("order_id", F.col("product_price").alias("unit_price")), "order_id", "left"))
-    return j.select("order_id", "order_ts_ms", "customer_id", "customer_name", "product_id", "unit_price",
-                    "order_quantity",
-                    (F.col("order_quantity").cast("double") * F.col("unit_price").cast("double")).alias("amount"))
+    found = lookup_as_of(orders, "order_id", "order_ts_ms", [
+        ("customers", landed(spark, root, "customers"), "customer_id", ["customer_name"], "customer_id"),
+        ("products", landed(spark, root, "products"), "product_id", ["product_price"], "product_id"),
+    ])
+    return found.select("order_id", "order_ts_ms", "customer_id", "customer_name", "product_id",
+                        F.col("product_price").alias("unit_price"), "order_quantity",
+                        (F.col("order_quantity").cast("double") * F.col("product_price").cast("double"))
+                        .alias("amount"))
 
 
 def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
