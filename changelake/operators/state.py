@@ -8,7 +8,7 @@ every aggregate here is idempotent, so repeats need no separate pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,8 @@ def _after(stamped: Column, delete_pos: Column) -> Column:
 
 
 def state_summary(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
-                  op_col: str = OP, ts: str = TS, seq: str = SEQ) -> DataFrame:
+                  op_col: str = OP, ts: str = TS, seq: str = SEQ,
+                  extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Per key: newest event position, newest delete position and each
     column's newest written cell stamped with its position.
 
@@ -63,6 +64,7 @@ def state_summary(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
     aggs = [F.max(pos).alias("__last"),
             F.max(F.when(F.col(op_col) == F.lit(delete_op), pos)).alias("__del")]
     aggs += [F.max(_stamped(c, ts, seq)).alias(c) for c in columns]
+    aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     return log.groupBy(cell_value(key).alias(key)).agg(*aggs)
 
 
@@ -77,14 +79,16 @@ def merge_summaries(a: DataFrame, b: DataFrame, key: str, columns: Sequence[str]
     return fold_summaries(a.unionByName(b), key, columns)
 
 
-def summary_to_table(summary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def summary_to_table(summary: DataFrame, key: str, columns: Sequence[str],
+                     extra: Sequence[str] = ()) -> DataFrame:
     """Live keys of a summary with each column's value after the last delete."""
     live = summary.where(F.col("__del").isNull() | (F.col("__last") > F.col("__del")))
-    return live.select(key, *[_after(F.col(c), F.col("__del")).alias(c) for c in columns])
+    return live.select(key, *[_after(F.col(c), F.col("__del")).alias(c) for c in columns], *extra)
 
 
 def current_state(log: DataFrame, key: str, columns: Sequence[str] | None = None,
-                  delete_op: str = "d", op_col: str = OP, ts: str = TS, seq: str = SEQ) -> DataFrame:
+                  delete_op: str = "d", op_col: str = OP, ts: str = TS, seq: str = SEQ,
+                  extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Rebuild a table from its change log, cell by cell.
 
     Per key: D is the last delete; the key is live when an event follows D;
@@ -92,10 +96,12 @@ def current_state(log: DataFrame, key: str, columns: Sequence[str] | None = None
     it, an unwritten cell never does).  One grouped aggregate: the newest
     written cell overall is the newest after D exactly when it follows D.
     Partial aggregation runs before the shuffle, so a hot key costs one row
-    per map task, not all of its events in one task.
+    per map task, not all of its events in one task.  ``extra`` adds more
+    per-key aggregates (over all of the key's events) in the same pass.
     """
     cols = list(columns) if columns is not None else cell_columns(log, key)
-    return summary_to_table(state_summary(log, key, cols, delete_op, op_col, ts, seq), key, cols)
+    summary = state_summary(log, key, cols, delete_op, op_col, ts, seq, extra)
+    return summary_to_table(summary, key, cols, list(extra or {}))
 
 
 def state_as_of(log: DataFrame, key: str, as_of_ms: int, columns: Sequence[str] | None = None,

@@ -104,16 +104,18 @@ def dangling_orders(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("missing_customer") | F.col("missing_product"))
 
 
-def _order_times(spark: SparkSession, root: str) -> DataFrame:
-    orders = landed(spark, root, "orders")
-    return orders.groupBy(cell_value("order_id").alias("order_id")).agg(F.min(TS).alias("order_ts_ms"))
+def _orders_with_times(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders plus ``order_ts_ms``, the first write time of each
+    order, from the same grouped pass over the log."""
+    key, cols = SHOP_TABLES["orders"]
+    return current_state(landed(spark, root, "orders"), key, cols, extra={"order_ts_ms": F.min(TS)})
 
 
 def enrich_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each current order with its customer's name and product's price as they
     stood when the order was first written: one as-of scan over both logs,
     reading the current orders once."""
-    orders = _state(spark, root, "orders").join(_order_times(spark, root), "order_id")
+    orders = _orders_with_times(spark, root)
     found = lookup_as_of(orders, "order_id", "order_ts_ms", [
         ("customers", landed(spark, root, "customers"), "customer_id", ["customer_name"], "customer_id"),
         ("products", landed(spark, root, "products"), "product_id", ["product_price"], "product_id"),
@@ -135,7 +137,7 @@ def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per current customer: current orders, total quantity, first and last order time."""
-    orders = _state(spark, root, "orders").join(_order_times(spark, root), "order_id")
+    orders = _orders_with_times(spark, root)
     per = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("order_quantity").alias("total_quantity"),
         F.min("order_ts_ms").alias("first_order_ts_ms"), F.max("order_ts_ms").alias("last_order_ts_ms"))
