@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.cells import cell_value
 from changelake.operators.scan import HOUR_MS, Running, running, time_bucket
-from changelake.operators.state import OP, SEQ, TS, _after, _stamped, all_equal
+from changelake.operators.state import OP, SEQ, TS, after_delete, all_equal, stamped_cell
 
 
 def _order():
@@ -38,12 +38,12 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
     specs = []
     for frame in ("upto", "before"):
         specs += [Running(f"__last_{frame}", last, "max", frame), Running(f"__del_{frame}", dpos, "max", frame)]
-        specs += [Running(f"__w_{c}_{frame}", _stamped(c), "max", frame) for c in columns]
+        specs += [Running(f"__w_{c}_{frame}", stamped_cell(c), "max", frame) for c in columns]
     r = running(ev, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs, keep_partitioning=True)
 
     def state(frame: str):
         live = F.col(f"__last_{frame}").isNotNull() & ~F.col(f"__last_{frame}.d")
-        vals = [F.when(live, _after(F.col(f"__w_{c}_{frame}"), F.col(f"__del_{frame}"))) for c in columns]
+        vals = [F.when(live, after_delete(F.col(f"__w_{c}_{frame}"), F.col(f"__del_{frame}"))) for c in columns]
         return live, vals
 
     live_now, vals_now = state("upto")

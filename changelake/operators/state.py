@@ -36,7 +36,7 @@ def position(ts: str | Column = TS, seq: str | Column = SEQ) -> Column:
     return F.struct(t.alias("t"), s.alias("s"))
 
 
-def _stamped(c: str, ts: str = TS, seq: str = SEQ) -> Column:
+def stamped_cell(c: str, ts: str = TS, seq: str = SEQ) -> Column:
     """The cell's value stamped with its event position; null when not written."""
     return F.when(cell_written(c), F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"),
                                             cell_value(c).alias("v")))
@@ -46,7 +46,7 @@ def _pos_of(stamped: Column) -> Column:
     return F.struct(stamped.getField("t").alias("t"), stamped.getField("s").alias("s"))
 
 
-def _after(stamped: Column, delete_pos: Column) -> Column:
+def after_delete(stamped: Column, delete_pos: Column) -> Column:
     """Value of a stamped cell unless an equal-or-later delete hides it."""
     return F.when(delete_pos.isNull() | (_pos_of(stamped) > delete_pos), stamped.getField("v"))
 
@@ -63,7 +63,7 @@ def state_summary(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
     pos = position(ts, seq)
     aggs = [F.max(pos).alias("__last"),
             F.max(F.when(F.col(op_col) == F.lit(delete_op), pos)).alias("__del")]
-    aggs += [F.max(_stamped(c, ts, seq)).alias(c) for c in columns]
+    aggs += [F.max(stamped_cell(c, ts, seq)).alias(c) for c in columns]
     aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     return log.groupBy(cell_value(key).alias(key)).agg(*aggs)
 
@@ -83,7 +83,7 @@ def summary_to_table(summary: DataFrame, key: str, columns: Sequence[str],
                      extra: Sequence[str] = ()) -> DataFrame:
     """Live keys of a summary with each column's value after the last delete."""
     live = summary.where(F.col("__del").isNull() | (F.col("__last") > F.col("__del")))
-    return live.select(key, *[_after(F.col(c), F.col("__del")).alias(c) for c in columns], *extra)
+    return live.select(key, *[after_delete(F.col(c), F.col("__del")).alias(c) for c in columns], *extra)
 
 
 def current_state(log: DataFrame, key: str, columns: Sequence[str] | None = None,
@@ -213,13 +213,13 @@ def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
                                                         (F.col("__op") == F.lit(delete_op)).alias("d")))),
              Running("__del", F.when(F.col("__op") == F.lit(delete_op),
                                      F.struct(F.col("__t").alias("t"), F.col("__s").alias("s"))))]
-    specs += [Running(f"__w_{c}", _stamped(c, "__t", "__s")) for c in all_cols]
+    specs += [Running(f"__w_{c}", stamped_cell(c, "__t", "__s")) for c in all_cols]
     r = running(u, ["__tbl", "__key"], [F.col("__t"), F.col("__s")], time_bucket(F.col("__t"), bucket_ms), specs)
     live = F.col("__last").isNotNull() & ~F.col("__last.d")
     owner = {c: tag for tag, _, _, cols, _ in lookups for c in cols}
     found = r.where(~is_event).select(
         F.col("__point"),
-        *[F.when(live & (F.col("__tbl") == F.lit(owner[c])), _after(F.col(f"__w_{c}"), F.col("__del")))
+        *[F.when(live & (F.col("__tbl") == F.lit(owner[c])), after_delete(F.col(f"__w_{c}"), F.col("__del")))
           .cast(kinds[c]).alias(c) for c in all_cols])
     per_point = found.groupBy(F.col(f"__point.{point_id}").alias("__pid")).agg(
         F.max("__point").alias("__point"), *[F.max(c).alias(c) for c in all_cols])

@@ -11,10 +11,12 @@ from changelake.operators.quality import check_unique
 from changelake.operators.state import (
     SEQ,
     TS,
+    after_delete,
     apply_changes,
     current_state,
     state_as_of,
     lookup_as_of,
+    state_summary,
     upsert_latest,
 )
 from changelake.plans.common import SHOP_TABLES, landed
@@ -63,18 +65,25 @@ def apply_changes_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def whole_row_mismatch_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers where whole-row apply disagrees with the cell-level state."""
+    """Customers where whole-row apply disagrees with the cell-level state.
+
+    Both states come from one grouped pass: the cell-level summary plus each
+    key's newest event taken whole.
+    """
     key, cols = SHOP_TABLES["customers"]
-    log = landed(spark, root, "customers")
-    a = current_state(log, key, cols).select(key, F.struct(*cols).alias("__a"))
-    b = apply_changes(log, key, cols).select(key, F.struct(*cols).alias("__b"))
-    j = a.join(b, key, "full")
+    newest = F.max(F.struct(F.col(TS).alias("t"), F.col(SEQ).alias("s"), F.col("__op").alias("op"),
+                            *[cell_value(c).alias(c) for c in cols]))
+    summary = state_summary(landed(spark, root, "customers"), key, cols, extra={"__n": newest})
+    cell_live = F.col("__del").isNull() | (F.col("__last") > F.col("__del"))
+    a = F.when(cell_live, F.struct(*[after_delete(F.col(c), F.col("__del")).alias(c) for c in cols]))
+    b = F.when(F.col("__n.op") != F.lit("d"), F.struct(*[F.col(f"__n.{c}").alias(c) for c in cols]))
+    j = summary.select(key, a.alias("__a"), b.alias("__b"))
     diff = F.array_compact(F.array(*[
         F.when(~F.col(f"__a.{c}").eqNullSafe(F.col(f"__b.{c}")), F.lit(c)) for c in sorted(cols)]))
     both = F.col("__a").isNotNull() & F.col("__b").isNotNull()
-    out = j.select(key, F.col("__a").isNotNull().alias("in_cell_state"),
-                   F.col("__b").isNotNull().alias("in_row_state"),
-                   F.when(both, diff).otherwise(F.array().cast("array<string>")).alias("differing_columns"))
+    out = j.where(F.col("__a").isNotNull() | F.col("__b").isNotNull()).select(
+        key, F.col("__a").isNotNull().alias("in_cell_state"), F.col("__b").isNotNull().alias("in_row_state"),
+        F.when(both, diff).otherwise(F.array().cast("array<string>")).alias("differing_columns"))
     return out.where(~F.col("in_cell_state") | ~F.col("in_row_state") | (F.size("differing_columns") > 0))
 
 
@@ -154,20 +163,22 @@ def churned_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_change_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per product: price writes, lowest and highest written price, current price."""
-    log = landed(spark, root, "products")
-    # One row per written price event (repeats share __seq), then plain counts.
-    writes = log.where(cell_written("product_price")).select(
-        cell_value("product_id").alias("product_id"), SEQ, cell_value("product_price").alias("__p")).distinct()
-    keys = log.select(cell_value("product_id").alias("product_id")).distinct()
-    per = writes.groupBy("product_id").agg(F.count(F.lit(1)).alias("price_writes"),
-                                           F.min("__p").alias("min_price"), F.max("__p").alias("max_price"))
-    stats = keys.join(per, "product_id", "left").select(
-        "product_id", F.coalesce("price_writes", F.lit(0)).alias("price_writes"), "min_price", "max_price")
-    cur = _state(spark, root, "products").select("product_id", F.col("product_price").alias("current_price"))
-    return stats.join(cur, "product_id", "left").select(
-        "product_id", F.col("price_writes").cast("long").alias("price_writes"), "min_price", "max_price",
-        "current_price")
+    """Per product: price writes, lowest and highest written price, current price.
+
+    Repeated events are dropped once (a balanced shuffle on whole rows); then
+    one grouped pass yields the state summary and the price statistics, so
+    the counts stay partial aggregates even for a hot product.
+    """
+    key = "product_id"
+    log = landed(spark, root, "products").select(key, "product_price", "__op", TS, SEQ).distinct()
+    written = cell_written("product_price")
+    price = F.when(written, cell_value("product_price"))
+    summary = state_summary(log, key, ["product_price"], extra={
+        "price_writes": F.count_if(written), "min_price": F.min(price), "max_price": F.max(price)})
+    live = F.col("__del").isNull() | (F.col("__last") > F.col("__del"))
+    return summary.select(
+        key, F.col("price_writes").cast("long").alias("price_writes"), "min_price", "max_price",
+        F.when(live, after_delete(F.col("product_price"), F.col("__del"))).alias("current_price"))
 
 
 def live_customers_daily(spark: SparkSession, root: str) -> DataFrame:
