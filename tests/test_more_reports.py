@@ -121,3 +121,17 @@ def test_sampling_on_current_tables(spark, root):
     assert len(orders) == 300 and len({o.order_id for o in orders}) == 300
     assert all(o.customer_id in ids and o.product_id in products and 1 <= o.order_quantity <= 5 for o in orders)
     assert all(o.order_id == o.order_id.lower() and len(o.order_id) == 36 for o in orders)
+
+
+def test_snapshot_emissions(spark, root):
+    from datetime import date, timedelta
+
+    events, keys = Counter(), defaultdict(set)
+    for _, p, _, k in valid(root):
+        if p["source"].get("snapshot") == "true":
+            d = (p["source"]["table"], date(1970, 1, 1) + timedelta(days=p["source"]["ts_ms"] // 86_400_000))
+            events[d] += 1
+            if k is not None:
+                keys[d].add(k)
+    want = Counter((t, d, n, len(keys[(t, d)])) for (t, d), n in events.items())
+    assert rows_of(messages.snapshot_emissions(spark, root)) == want
