@@ -54,21 +54,19 @@ def current(rows, key, columns, as_of=None):
 
 
 def versions(rows, key, columns):
+    """Type-2 versions: (key, version, *values, valid_from_ms, valid_to_ms, is_current)."""
     out = []
     for k, evs in events_by_key(rows, key).items():
-        states = replay(evs, columns)
-        prev = (False, None)
-        open_rows = []
-        n = 0
-        for e, st in zip(evs, states):
-            if st == prev or (not st[0] and not prev[0]):
-                prev = st if st[0] else prev if not prev[0] else st
+        prev = None  # state after the previous event: None when not live, else its values
+        found = []
+        for e, (live, values) in zip(evs, replay(evs, columns)):
+            cur = tuple(values[c] for c in columns) if live else None
+            if cur == prev:
                 continue
-            if open_rows and open_rows[-1][-1] is None:
-                open_rows[-1][-1] = e["__source_ts_ms"]
-            if st[0]:
-                n += 1
-                open_rows.append([k, n, *[st[1][c] for c in columns], e["__source_ts_ms"], None])
-            prev = st
-        out += [tuple(r) + (r[-1] is None,) for r in open_rows]
+            if found and found[-1][-1] is None:
+                found[-1][-1] = e["__source_ts_ms"]
+            if cur is not None:
+                found.append([k, len(found) + 1, *cur, e["__source_ts_ms"], None])
+            prev = cur
+        out += [tuple(v) + (v[-1] is None,) for v in found]
     return out
