@@ -49,7 +49,7 @@ def convert_time_fields(df: DataFrame, tz: str, cols: Sequence[str] | None = Non
         if isinstance(f.dataType, TimestampType):
             ms = F.unix_millis(F.col(f.name))
         else:
-            ms = F.timestampdiff("MILLISECOND", _epoch_ntz(), F.col(f.name))
+            ms = F.timestamp_diff("MILLISECOND", _epoch_ntz(), F.col(f.name))
         wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
         local = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
         text = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS")

@@ -19,7 +19,7 @@ RECOMMENDED_CONF = {
 
 
 def build_local_session(app_name: str = "changelake", cores: str = "*",
-                        shuffle_partitions: int = 8) -> SparkSession:
+                        shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """A local session for tests and small runs (UI off, UTC, AQE on)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -27,7 +27,7 @@ def build_local_session(app_name: str = "changelake", cores: str = "*",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

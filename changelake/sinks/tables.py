@@ -73,9 +73,12 @@ def sync_table(spark: SparkSession, name: str, schema: StructType) -> None:
 
 
 def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Start table ``name`` afresh: the view ``name`` becomes an empty table
-    with the same schema.  Stored rows are left in place (no data is
-    deleted); later appends go to a new version."""
+    """Start model ``name`` afresh: its view becomes an empty table with the
+    same schema.  Stored rows are left in place (no data is deleted); the
+    next :func:`materialize_model` writes a new version.  Catalog tables
+    (qualified names) are not emptied, since that would delete their data."""
+    if "." in name:
+        raise ValueError(f"{name!r}: only model views can be started afresh without deleting data")
     empty = spark.createDataFrame([], spark.table(name).schema)
     return materialize_view(empty, name)
 

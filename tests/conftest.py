@@ -8,9 +8,13 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 def _session():
+    import tempfile
+
     from changelake.session import build_local_session
 
-    return build_local_session("changelake-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    return build_local_session("changelake-tests", shuffle_partitions=8,
+                               conf={"spark.sql.warehouse.dir": warehouse})
 
 
 def data_root() -> Path:
