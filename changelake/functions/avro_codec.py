@@ -184,12 +184,32 @@ def _zigzag(v: int) -> bytes:
     return bytes(out)
 
 
+def _matches(s: Any, v: Any) -> bool:
+    """Whether value ``v`` can be written with (non-union) schema ``s``."""
+    t = _type_of(s)
+    if t == "null":
+        return v is None
+    if t == "boolean":
+        return isinstance(v, bool)
+    if t in ("int", "long"):
+        return isinstance(v, int) and not isinstance(v, bool)
+    if t in ("float", "double"):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+    if t in ("string", "enum"):
+        return isinstance(v, str)
+    if t in ("bytes", "fixed"):
+        return isinstance(v, (bytes, bytearray))
+    if t in ("record", "error", "map"):
+        return isinstance(v, dict)
+    if t == "array":
+        return isinstance(v, list)
+    return False
+
+
 def _branch(s: list, v: Any) -> int:
     for i, b in enumerate(s):
-        t = _type_of(b)
-        if (t == "null") == (v is None):
-            if v is None or t != "null":
-                return i
+        if _matches(b, v):
+            return i
     raise ValueError("no union branch for value")
 
 

@@ -146,6 +146,8 @@ def decode_records(payload: Column, schema_id: Column, versions: Sequence[Regist
     raw = _raw_struct(record)
     names = raw.fieldNames()
     flagged = StructType(raw.fields + [StructField("__ok", BooleanType())])
+    # Fields read as text (enums, unions of several types) take any value's JSON text.
+    as_text = {f.name for f in raw.fields if isinstance(f.dataType, StringType)}
 
     @F.pandas_udf(flagged)
     def decode(payloads: pd.Series, ids: pd.Series) -> pd.DataFrame:
@@ -156,7 +158,10 @@ def decode_records(payload: Column, schema_id: Column, versions: Sequence[Regist
             rec = avro_codec.try_decode(buf, schema) if schema is not None else None
             ok.append(rec is not None)
             for n in names:
-                cols[n].append(None if rec is None else rec.get(n))
+                v = None if rec is None else rec.get(n)
+                if n in as_text and v is not None and not isinstance(v, str):
+                    v = json.dumps(v, default=str)
+                cols[n].append(v)
         out = {n: pd.Series(cols[n], dtype="object") for n in names}
         out["__ok"] = pd.Series(ok, dtype="bool")
         return pd.DataFrame(out)

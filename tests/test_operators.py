@@ -141,3 +141,28 @@ def test_catalog_tables(spark):
     assert sinks.truncate_table(spark, "items_model").count() == 0
     assert spark.table("shop_db.items").count() == 1
     assert seed_table(spark, [(1, "x")], "id int, v string").count() == 1
+
+
+def test_avro_reader_types(spark):
+    from changelake.functions import avro_codec
+    from changelake.operators.frames import decode_avro
+
+    schema = ('{"type":"record","name":"R","fields":['
+              '{"name":"mixed","type":["null","string","long"]},'
+              '{"name":"color","type":{"type":"enum","name":"C","symbols":["RED","BLUE"]}},'
+              '{"name":"tags","type":{"type":"array","items":"string"}},'
+              '{"name":"at","type":{"type":"long","logicalType":"timestamp-millis"}}]}')
+    parsed = avro_codec.parse_schema(schema)
+    recs = [{"mixed": 7, "color": "BLUE", "tags": ["a", "b"], "at": 1_700_000_000_000},
+            {"mixed": "x", "color": "RED", "tags": [], "at": 0}]
+    df = spark.createDataFrame([(avro_codec.encode(r, parsed),) for r in recs], "value binary")
+    got = [r.data for r in decode_avro(df, schema, strip_header=False).collect()]
+    assert [(g.mixed, g.color, g.tags) for g in got] == [("7", "BLUE", ["a", "b"]), ("x", "RED", [])]
+    assert got[1].at is not None
+
+
+def test_convert_time_fields_instants(spark):
+    from datetime import datetime, timezone
+
+    df = spark.createDataFrame([(datetime(2024, 1, 1, tzinfo=timezone.utc),)], "ts timestamp")
+    assert time.convert_time_fields(df, "+02:00").collect()[0].ts == "2024-01-01T02:00:00.000+02:00"
