@@ -190,7 +190,7 @@ def decode_framed(messages: DataFrame, versions: Sequence[Registered]) -> DataFr
     return out.withColumn("reason", reason)
 
 
-def record_columns(decoded: DataFrame, versions: Sequence[Registered], rec: str = "__rec") -> list[Column]:
+def record_columns(versions: Sequence[Registered], rec: str = "__rec") -> list[Column]:
     """Reader fields of ``rec`` as columns; epoch fields become timestamps."""
     record = reader_struct(versions)
     divisors: dict[str, int] = {}
@@ -269,7 +269,7 @@ def decode_avro(df: DataFrame, schema_json: str, col: str = "value", alias: str
     record = reader_struct([version])
     payload = strip_frame(F.col(col)) if strip_header else F.col(col)
     out = df.withColumn("__rec", decode_records(payload, F.lit(0), [version], record))
-    data = F.when(F.col("__rec").isNotNull(), F.struct(*record_columns(out, [version])))
+    data = F.when(F.col("__rec").isNotNull(), F.struct(*record_columns([version])))
     return out.withColumn(alias, data).drop("__rec")
 
 

@@ -41,7 +41,7 @@ def decode_avro_by_schema_id(spark: SparkSession, root: str) -> DataFrame:
     """Each valid message decoded with the schema its own frame names."""
     d, versions = _decoded(spark, root)
     ok = d.where(F.col("reason").isNull())
-    return ok.select(*frames.IDENTITY, "schema_version", *frames.record_columns(ok, versions))
+    return ok.select(*frames.IDENTITY, "schema_version", *frames.record_columns(versions))
 
 
 def quarantine_bad_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -140,7 +140,7 @@ def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newe
     record = frames.reader_struct([newest])
     rec = frames.decode_records(frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
     decoded = stream.where(F.col("value").isNotNull()).select(rec.alias("__rec"))
-    expanded = decoded.select(*frames.record_columns(decoded, [newest]))
+    expanded = decoded.select(*frames.record_columns([newest]))
     writer = (expanded.writeStream.format("parquet")
               .option("path", f"{out_root}/data")
               .option("mergeSchema", "true")
