@@ -166,3 +166,14 @@ def test_convert_time_fields_instants(spark):
 
     df = spark.createDataFrame([(datetime(2024, 1, 1, tzinfo=timezone.utc),)], "ts timestamp")
     assert time.convert_time_fields(df, "+02:00").collect()[0].ts == "2024-01-01T02:00:00.000+02:00"
+
+
+def test_source_resolution(spark, sf001):
+    from changelake.plans.models import shop_sources
+    from changelake.sources.tables import read_source, scan_table
+
+    by_path = read_source(spark, "the_shop", "customers", shop_sources(sf001))
+    assert by_path.count() == spark.read.parquet(f"{sf001}/landed_customers.parquet").count()
+    spark.createDataFrame([(1,)], "id int").createOrReplaceTempView("resolved_here")
+    assert scan_table(spark, "resolved_here").count() == 1
+    assert scan_table(spark, f"{sf001}/inv_on_hand.parquet", "parquet").count() > 0
