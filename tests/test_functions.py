@@ -127,3 +127,13 @@ def test_shared_root_fallbacks():
     assert local == session.shared_root(Session(None))
     with pytest.raises(RuntimeError):
         session.shared_root(Session(None, master="yarn"))
+
+
+def test_command_line_lists_every_job(capsys):
+    from changelake.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"current_customers", "ingest_changes", "decode_avro_by_schema_id", "sample_keys"} <= set(registry)
+    assert main(["list"]) == 0
+    assert "current_customers" in capsys.readouterr().out
+    assert main(["run", "no_such_job", "/nowhere"]) == 2
