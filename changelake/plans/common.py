@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.sources.tables import read_table
 
-# The model's local time zone (the warehouse container's zone).
+# Local time zone in which the staging models show write times.
 MODEL_TZ = "Europe/Stockholm"
 
 # Landed change logs: table -> (key cell, other cells in landed order).

@@ -134,7 +134,7 @@ def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newe
                       table: str = "avro_messages", available_now: bool = True, interval: str = "1 second",
                       max_files_per_trigger: int | None = None,
                       horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
-    """The legacy job: decode every record with the newest schema (fetched
+    """The legacy-topic job: decode every record with the newest schema (fetched
     once at start), expand its fields and append them to a Parquet table."""
     stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
     record = frames.reader_struct([newest])
