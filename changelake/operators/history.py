@@ -80,17 +80,20 @@ def change_sessions(log: DataFrame, key: str, gap_ms: int = 1_800_000,
     """Bursts of changes per key: a new session starts after more than
     ``gap_ms`` of quiet.  One row per session with its first and last event
     time, distinct event count and the sorted distinct operations."""
-    # Repeats share their __seq; dropping them first keeps every later count a
-    # plain partial-aggregated count (a hot key never funnels into one task).
-    ev = log.select(cell_value(key).alias(key), TS, SEQ, OP).distinct()
+    ev = log.select(cell_value(key).alias(key), TS, SEQ, OP)
     b = time_bucket(F.col(TS), bucket_ms)
     r = running(ev, [key], _order(), b, [Running("__prev", F.col(TS), "max", "before")], keep_partitioning=True)
+    # Repeats share (time, seq), so they sit next to each other in the scan's
+    # sorted (key, bucket) partitions: a lag marks them without another shuffle,
+    # and the event count stays a plain partial aggregate even for a hot key.
+    in_bucket = Window.partitionBy("__kk", "__bucket").orderBy(*_order())
+    r = r.withColumn("__repeat", F.coalesce(F.lag(SEQ).over(in_bucket) == F.col(SEQ), F.lit(False)))
     starts = r.withColumn("__start", F.col("__prev").isNull() | (F.col(TS) - F.col("__prev") > F.lit(gap_ms)))
     r2 = running(starts, [key], _order(), b,
                  [Running("__session", F.when(F.col("__start"), F.col(TS)), "max", "upto")])
     return r2.groupBy(key, F.col("__session").alias("session_start_ms")).agg(
         F.max(TS).alias("session_end_ms"),
-        F.count(F.lit(1)).alias("events"),
+        F.count_if(~F.col("__repeat")).alias("events"),
         F.sort_array(F.collect_set(OP)).alias("ops"))
 
 
