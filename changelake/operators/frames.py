@@ -142,7 +142,7 @@ def decode_records(payload: Column, schema_id: Column, versions: Sequence[Regist
     nondeterministic only so that Catalyst evaluates it once instead of
     copying it into later filters.
     """
-    parsed = {r.schema_id: avro_codec.parse_schema(r.schema) for r in versions}
+    readers = {r.schema_id: avro_codec.compile_reader(avro_codec.parse_schema(r.schema)) for r in versions}
     raw = _raw_struct(record)
     names = raw.fieldNames()
     flagged = StructType(raw.fields + [StructField("__ok", BooleanType())])
@@ -154,8 +154,8 @@ def decode_records(payload: Column, schema_id: Column, versions: Sequence[Regist
         cols: dict[str, list] = {n: [] for n in names}
         ok = []
         for buf, sid in zip(payloads, ids):
-            schema = None if sid is None or pd.isna(sid) else parsed.get(int(sid))
-            rec = avro_codec.try_decode(buf, schema) if schema is not None else None
+            reader = None if sid is None or pd.isna(sid) else readers.get(int(sid))
+            rec = avro_codec.try_decode_compiled(buf, reader) if reader is not None else None
             ok.append(rec is not None)
             for n in names:
                 v = None if rec is None else rec.get(n)
