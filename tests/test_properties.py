@@ -73,3 +73,12 @@ V3 = ('{"type":"record","name":"Message","fields":[{"name":"id","type":"long"},{
 def test_codec_round_trip(rec):
     s = avro_codec.parse_schema(V3)
     assert avro_codec.decode(avro_codec.encode(rec, s), s) == rec
+
+
+@given(rec=record, cut=st.integers(0, 12), pad=st.booleans())
+def test_compiled_reader_agrees(rec, cut, pad):
+    s = avro_codec.parse_schema(V3)
+    reader = avro_codec.compile_reader(s)
+    buf = avro_codec.encode(rec, s)
+    buf = buf[: max(0, len(buf) - cut)] + (b"\x00" if pad else b"")
+    assert avro_codec.try_decode_compiled(buf, reader) == avro_codec.try_decode(buf, s)
