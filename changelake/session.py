@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder when unset."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(shared_root(spark), "rdd-checkpoints"))
+        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
     return sc.getCheckpointDir()
 
 
