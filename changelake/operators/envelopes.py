@@ -156,9 +156,9 @@ def decode_change_envelopes(messages: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def valid_envelopes(messages: DataFrame) -> DataFrame:
-    """Decodable envelopes only (``decode_change_envelopes`` rows with
-    ``corrupt`` false), plus the arrival ``timestamp``."""
+def envelope_fields(messages: DataFrame) -> DataFrame:
+    """Flat fields of every decodable envelope (repeats kept), plus the
+    arrival ``timestamp``; usable in streams, where a distinct would need state."""
     m = decode_json_envelope(messages.where(F.col("value").isNotNull()))
     env = F.col("__env")
     ok = F.coalesce(is_envelope(env, F.col("value")), F.lit(False))
@@ -171,7 +171,13 @@ def valid_envelopes(messages: DataFrame) -> DataFrame:
         record_key(F.col("key")).alias("record_key"),
         env.getField("ts_ms").alias("connector_ts_ms"),
         F.octet_length("value").alias("raw_length"),
-        "timestamp").distinct()
+        "timestamp")
+
+
+def valid_envelopes(messages: DataFrame) -> DataFrame:
+    """Decodable envelopes only (``decode_change_envelopes`` rows with
+    ``corrupt`` false), each message once, plus the arrival ``timestamp``."""
+    return envelope_fields(messages).distinct()
 
 
 def bad_message_reason(value: Column, env: Column) -> Column:

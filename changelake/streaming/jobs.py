@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators import frames
-from changelake.operators.envelopes import valid_envelopes
+from changelake.operators.envelopes import envelope_fields
 from changelake.operators.state import fold_summaries, state_summary, summary_to_table
 from changelake.sources.tables import stream_table
 from changelake.streaming.common import (
@@ -59,12 +59,16 @@ def start_change_counts(spark: SparkSession, source_root: str, out_root: str, ta
                         duration: str = "1 hour", available_now: bool = True, interval: str = "1 second",
                         max_files_per_trigger: int | None = None,
                         horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
-    """Hourly counts of decoded change messages per source table and operation."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
+    """Hourly counts of decoded change messages per source table and operation.
+
+    Messages are decoded before the dedup, so its shuffle carries a few
+    envelope fields per message instead of the raw JSON.
+    """
+    decoded = envelope_fields(stream_table(spark, source_root, table, max_files_per_trigger))
+    stream = dedup_messages(decoded, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = valid_envelopes(batch)
-        partial = window_partials(decoded, F.timestamp_millis("source_ts_ms"), duration,
+        partial = window_partials(batch, F.timestamp_millis("source_ts_ms"), duration,
                                   ["source_table", "op"], {})
         write_batch(partial, f"{out_root}/partials", batch_id)
 
