@@ -278,3 +278,18 @@ def encode_avro(df: DataFrame, schema_json: str, schema_id: int, col: str = "dat
     """Encode the struct ``col`` as framed Avro (zero byte, big-endian schema id, record)."""
     version = Registered(1, schema_id, schema_json)
     return df.withColumn(alias, encode_records(F.col(col), F.lit(schema_id), [version]))
+
+
+def frame_flags(messages: DataFrame, versions: Sequence[Registered]) -> DataFrame:
+    """Per message (repeats kept, so usable in streams): identity, arrival
+    time, whether the value is null and whether it is valid as in
+    :func:`decode_framed` (a registered schema id whose record decodes exactly)."""
+    by_id = F.create_map(*[x for r in versions for x in (F.lit(r.schema_id).cast("long"), F.lit(r.version))]) \
+        if versions else F.create_map().cast("map<bigint,int>")
+    v = F.col("value")
+    framed = F.coalesce(F.octet_length(v) >= HEADER_BYTES, F.lit(False)) & (frame_magic(v) == F.lit(0))
+    sid = frame_schema_id(v)
+    registered = F.try_element_at(by_id, sid).isNotNull()
+    rec = decode_records(strip_frame(v), F.when(framed & registered, sid), versions, reader_struct(versions))
+    return messages.select(*IDENTITY, "timestamp", v.isNull().alias("value_is_null"),
+                           F.coalesce(framed & registered & rec.isNotNull(), F.lit(False)).alias("decodable"))

@@ -81,16 +81,18 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
                             available_now: bool = True, interval: str = "1 second",
                             max_files_per_trigger: int | None = None,
                             horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
-    """Daily counts of legacy messages: all, null values, and decodable by their own schema."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
+    """Daily counts of legacy messages: all, null values, and decodable by their own schema.
+
+    Each message is checked before the dedup, so its shuffle carries two
+    flags per message instead of the raw frame.
+    """
+    flags = frames.frame_flags(stream_table(spark, source_root, table, max_files_per_trigger), versions)
+    stream = dedup_messages(flags, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        nulls = batch.where(F.col("value").isNull()).select(
-            "timestamp", F.lit(1).alias("is_null"), F.lit(0).alias("ok"))
-        decoded = frames.decode_framed(batch, versions).select(
-            "timestamp", F.lit(0).alias("is_null"), F.col("reason").isNull().cast("int").alias("ok"))
-        partial = window_partials(nulls.unionByName(decoded), F.col("timestamp"), "1 day", [],
-                                  {"null_values": F.col("is_null"), "decodable": F.col("ok")})
+        partial = window_partials(batch, F.col("timestamp"), "1 day", [],
+                                  {"null_values": F.col("value_is_null").cast("int"),
+                                   "decodable": F.col("decodable").cast("int")})
         write_batch(partial, f"{out_root}/partials", batch_id)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_root}/_checkpoint")
