@@ -174,10 +174,17 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
         "timestamp")
 
 
-def valid_envelopes(messages: DataFrame) -> DataFrame:
+def valid_envelopes(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Decodable envelopes only (``decode_change_envelopes`` rows with
-    ``corrupt`` false), each message once, plus the arrival ``timestamp``."""
-    return envelope_fields(messages).distinct()
+    ``corrupt`` false), each message once, plus the arrival ``timestamp``.
+
+    ``columns`` keeps only those fields besides the message identity, so the
+    de-duplication shuffle carries just what the caller needs.
+    """
+    fields = envelope_fields(messages)
+    if columns is not None:
+        fields = fields.select(*IDENTITY, *[c for c in columns if c not in IDENTITY])
+    return fields.distinct()
 
 
 def bad_message_reason(value: Column, env: Column) -> Column:
