@@ -23,8 +23,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts as 16-bit ids, each distinct word once as long as it stays cached.
+class WordCache:
+    """Encodes texts as 16-bit ids, each distinct word once as long as it stays cached."""
+
+    def __init__(self):
+        self.words: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts taken as they are."""
+        raise NotImplementedError
+
+    def learn(self, words: list[str]) -> None:
+        """Cache the ids of words, each as it is after a space."""
+        self.words.update(zip(words, self.whole([" " + w for w in words])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        heads, rests = [], []
+        for t in texts:
+            if "  " in t or t.endswith(" "):
+                head, *rest = WORD_START.split(t)
+                rest = [w[1:] for w in rest]
+            else:
+                head, *rest = t.split(" ")
+            heads.append(head)
+            rests.append(rest)
+        if new := set().union(*rests).difference(self.words):
+            self.learn(list(new))
+        get = self.words.__getitem__
+        return [head + b"".join(map(get, rest)) for head, rest in zip(self.whole(heads), rests)]
+
+
+class WordEncoder(WordCache):
+    """Encodes with a vocabulary file of the tokenizers library.
 
     ``separator`` is a character that always forms one token of its own.
     New words are encoded together with separators between them, which costs
@@ -32,48 +64,28 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, separator: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary needs more than 16 bits an id")
-        self.separator, self.end = separator, self._ids(separator)[0]
+        self.separator, self.end = separator, self.whole([separator])[0]
         self.apart = re.compile(rf"[\s{re.escape(separator)}]")
-        self.words: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [array("H", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Cache the ids of words, each as it is after a space."""
+    def learn(self, words: list[str]) -> None:
         plain = [w for w in words if w and not self.apart.search(w)]
         glue = f"{self.separator} " if self.separator.isspace() else f" {self.separator} "
         for k in range(0, len(plain), 2000):
             group = plain[k:k + 2000]
-            ids = np.array(self._ids(glue.join(["", *group, ""]).strip(" ")), np.uint16)
-            ends = np.flatnonzero(ids == self.end)
+            data, = self.whole([glue.join(["", *group, ""]).strip(" ")])
+            ends = np.flatnonzero(np.frombuffer(data, np.uint16) == np.frombuffer(self.end, np.uint16))
             if len(ends) == len(group) + 1:
-                data = ids.tobytes()
                 self.words |= {w: data[2 * a + 2:2 * b] for w, (a, b) in zip(group, pairwise(ends.tolist()))}
-        for w in words:
-            if w not in self.words:
-                self.words[w] = array("H", self._ids(" " + w)).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        parts = []
-        for t in texts:
-            if "  " in t or t.endswith(" "):
-                head, *rest = WORD_START.split(t)
-                parts.append((head, [w[1:] for w in rest]))
-            else:
-                head, *rest = t.split(" ")
-                parts.append((head, rest))
-        new = set().union(*(rest for _, rest in parts)).difference(self.words)
-        self._learn(list(new))
-        get = self.words.__getitem__
-        return [array("H", self._ids(head)).tobytes() + b"".join(map(get, rest)) for head, rest in parts]
+        super().learn([w for w in words if w not in self.words])
 
 
 def word_encoder(path: str, separator: str) -> WordEncoder:
