@@ -9,6 +9,7 @@ from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
 from changelake.llm.common import documents
 from changelake.llm.line_dedup import drop_shared_lines
 from changelake.llm.packing import pack_documents, with_checksums
+from changelake.llm.quality import judge_quality
 from changelake.llm.token_files import read_token_files, token_digests, write_token_files
 from changelake.session import new_run_dir
 
@@ -36,3 +37,11 @@ def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     coded = decimal_ids(decode_ids(encode_texts(documents(spark, root))))
     return coded.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 2).cast("long").alias("n_tokens"),
                         F.sha2("decimal", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(documents(spark, root), measures=counts)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(F.col("id").alias("doc_id"), *counts, base_failed.alias("base_failed"), "kept")
