@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
 from changelake.llm.common import documents
+from changelake.llm.fingerprints import as_text, compare_with_edits
 from changelake.llm.line_dedup import drop_shared_lines
 from changelake.llm.packing import pack_documents, with_checksums
 from changelake.llm.quality import judge_quality
@@ -45,3 +46,11 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     judged = judge_quality(documents(spark, root), measures=counts)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(F.col("id").alias("doc_id"), *counts, base_failed.alias("base_failed"), "kept")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with how near they are to each other and to the next document."""
+    compared = compare_with_edits(documents(spark, root))
+    return compared.select(F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                           as_text(F.col("fingerprint")).alias("fingerprint"),
+                           as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
