@@ -9,6 +9,7 @@ from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
 from changelake.llm.common import documents
 from changelake.llm.fingerprints import as_text, compare_with_edits
 from changelake.llm.line_dedup import drop_shared_lines
+from changelake.llm.near_dedup import shingle_components
 from changelake.llm.packing import pack_documents, with_checksums
 from changelake.llm.quality import judge_quality
 from changelake.llm.token_files import read_token_files, token_digests, write_token_files
@@ -54,3 +55,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return compared.select(F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                            as_text(F.col("fingerprint")).alias("fingerprint"),
                            as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the first of each group is kept."""
+    grouped = shingle_components(documents(spark, root), size=4)
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                          (F.col("id") == F.col("component")).alias("kept"))
