@@ -80,3 +80,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     x *= np.uint64(0xC4CEB9FE1A85EC53)
     x ^= x >> np.uint64(33)
     return x
+
+
+def join_small(rows: DataFrame, table: DataFrame, key: str, payload: list[str], how: str = "left",
+               limit: int = 64 << 20) -> DataFrame:
+    """Join a written ``table`` to wide rows: broadcast if its binary ``payload`` is under ``limit`` bytes, else shuffled."""
+    size = table.agg(F.count("*") * 64 + sum(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in payload)).first()[0]
+    return rows.join(F.broadcast(table) if size < limit else table, key, how)

@@ -11,6 +11,7 @@ from changelake.llm.fingerprints import as_text, compare_with_edits
 from changelake.llm.line_dedup import drop_shared_lines
 from changelake.llm.near_dedup import shingle_components
 from changelake.llm.packing import pack_documents, with_checksums
+from changelake.llm.passage_dedup import drop_repeated_passages
 from changelake.llm.quality import judge_quality
 from changelake.llm.token_files import read_token_files, token_digests, write_token_files
 from changelake.session import new_run_dir
@@ -62,3 +63,9 @@ def near_dedup(spark: SparkSession, root: str) -> DataFrame:
     grouped = shingle_components(documents(spark, root), size=4)
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                           (F.col("id") == F.col("component")).alias("kept"))
+
+
+def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, what the removal of every 200-byte string that occurs twice leaves."""
+    cut = drop_repeated_passages(documents(spark, root))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
