@@ -154,7 +154,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Strings are judged on the input: all occurrences go, overlapping ones in
     the same document included, but none crosses documents.  Returns ``id``,
     ``row``, ``kept`` (the remaining UTF-8 bytes; a cut can divide a
-    character), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    character), ``kept_text`` (their whole characters), ``n_bytes``,
+    ``n_removed`` and ``n_spans``.
 
     Null texts are empty.  Repeated rows are copies of each other, whatever
     their id.  An empty table gives no rows.
@@ -201,7 +202,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def cut():
         def each(batch):
-            out = {k: [] for k in ("kept", "n_bytes", "n_removed", "n_spans")}
+            out = {k: [] for k in ("kept", "kept_text", "n_bytes", "n_removed", "n_spans")}
             for text, settled, starts in zip(batch.column("text"), *(batch.column(c).to_pylist() for c in ("settled", "starts"))):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
@@ -211,12 +212,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
-                for k, v in zip(out, (data[~gone].tobytes(), len(data), int(gone.sum()),
+                kept = data[~gone].tobytes()
+                for k, v in zip(out, (kept, kept.decode(errors="ignore"), len(data), int(gone.sum()),
                                       int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))):
                     out[k].append(v)
             return {"id": batch.column("id"), "row": batch.column("row")} | {
-                k: pa.array(v, pa.binary() if k == "kept" else pa.int64()) for k, v in out.items()}
+                k: pa.array(v, {"kept": pa.binary(), "kept_text": pa.string()}.get(k, pa.int64())) for k, v in out.items()}
         return each
 
     return map_batches(join_small(rows, cuts, "key", ["settled", "starts"]),
-                       with_fields(rows, ["id", "row"], "kept binary, n_bytes long, n_removed long, n_spans long"), cut)
+                       with_fields(rows, ["id", "row"], "kept binary, kept_text string, n_bytes long, n_removed long, n_spans long"), cut)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
 from changelake.llm.common import documents
 from changelake.llm.fingerprints import as_text, compare_with_edits
+from changelake.llm.html_text import extract_text
 from changelake.llm.line_dedup import drop_shared_lines
 from changelake.llm.near_dedup import shingle_components
 from changelake.llm.packing import pack_documents, with_checksums
 from changelake.llm.passage_dedup import drop_repeated_passages
 from changelake.llm.quality import judge_quality
 from changelake.llm.token_files import read_token_files, token_digests, write_token_files
+from changelake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from changelake.session import new_run_dir
+from changelake.sources.tables import read_table
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +72,25 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what the removal of every 200-byte string that occurs twice leaves."""
     cut = drop_repeated_passages(documents(spark, root))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out() -> F.Column:
+    """Whether a document belongs to the fifth that the toxicity model never learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:
+    return train_toxicity(docs, read_table(spark, root, "labels").where(~held_out()))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = documents(spark, root)
+    scored = score_toxicity(docs, toxicity_model(spark, docs, root)).select(F.col("id").alias("doc_id"), "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def html_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without what surrounds it."""
+    found = extract_text(read_table(spark, root, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
