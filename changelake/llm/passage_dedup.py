@@ -198,20 +198,34 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = join_small(long, asked, "key", ["opened"], "inner")
     starts = shared_suffixes(map_batches(texts, SUFFIX, open_passages), True, "suffixes")
     starts = starts.groupBy("key").agg(places(F.col("at")).alias("starts"))
-    cuts = staged(by_text.select("key", "settled").join(starts, "key", "full"), "cuts")
+
+    def join_spans():
+        def each(batch):
+            spans = []
+            for settled, starts in zip(*(batch.column(c).to_pylist() for c in ("settled", "starts"))):
+                around, starts = positions(settled), positions(starts)
+                low = np.concatenate([np.maximum(0, around - half), starts])
+                high = np.concatenate([around, starts]) + length
+                order = np.argsort(low, kind="stable")
+                low, high = low[order], np.maximum.accumulate(high[order])
+                new = np.concatenate([[True], low[1:] > high[:-1]])[:len(low)]
+                last = np.concatenate([new[1:], [True]])[:len(low)]
+                spans.append(np.stack([low[new], high[last]], axis=1).astype(np.int64).tobytes())
+            return {"key": batch.column("key"), "spans": pa.array(spans, pa.binary())}
+        return each
+
+    joined = by_text.select("key", "settled").join(starts, "key", "full")
+    cuts = staged(map_batches(joined, "key long, spans binary", join_spans), "cuts")
 
     def cut():
         def each(batch):
             out = {k: [] for k in ("kept", "kept_text", "n_bytes", "n_removed", "n_spans")}
-            for text, settled, starts in zip(batch.column("text"), *(batch.column(c).to_pylist() for c in ("settled", "starts"))):
+            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                around, starts = positions(settled), positions(starts)
-                np.add.at(edges, np.maximum(0, around - half), 1)
-                np.add.at(edges, np.minimum(len(data), around + length), -1)
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + length, -1)
-                gone = np.cumsum(edges[:-1]) > 0
+                gone = np.zeros(len(data), bool)
+                found = np.frombuffer(spans or b"", np.int64).reshape(-1, 2)
+                for low, high in found.tolist():
+                    gone[low:high] = True
                 kept = data[~gone].tobytes()
                 for k, v in zip(out, (kept, kept.decode(errors="ignore"), len(data), int(gone.sum()),
                                       int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))):
@@ -220,5 +234,5 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 k: pa.array(v, {"kept": pa.binary(), "kept_text": pa.string()}.get(k, pa.int64())) for k, v in out.items()}
         return each
 
-    return map_batches(join_small(rows, cuts, "key", ["settled", "starts"]),
+    return map_batches(join_small(rows, cuts, "key", ["spans"]),
                        with_fields(rows, ["id", "row"], "kept binary, kept_text string, n_bytes long, n_removed long, n_spans long"), cut)
