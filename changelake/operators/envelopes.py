@@ -87,6 +87,16 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def parse_object(text: Column, schema: DataType) -> Column:
+    """The one JSON object that makes up a whole text, else null.
+
+    A plain parse stops at the object's end and accepts whatever follows.  As
+    the only element of an array, the object has to be followed by its end.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    return F.get(F.transform(F.array(found), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
 def project_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """``df.select(*columns)``, emitted through a one-row generator.
 
@@ -106,7 +116,7 @@ def decode_json_envelope(df: DataFrame, schema: StructType | None = None, col: s
     raw bytes stay in ``col`` for quarantine.
     """
     schema = schema or envelope_schema()
-    parsed = F.from_json(as_text(F.col(col)), schema).getField("payload")
+    parsed = parse_object(as_text(F.col(col)), schema).getField("payload")
     return project_once(df, [*[F.col(c) for c in df.columns], parsed.alias(alias)])
 
 
@@ -118,8 +128,11 @@ def decode_json_plain(df: DataFrame, schema: StructType | str, col: str = "value
 
 def record_key(key: Column) -> Column:
     """The single string field of a JSON key's payload (``{"payload": {"id": "..."}}``)."""
-    payload = F.from_json(as_text(key), "struct<payload: map<string,string>>").getField("payload")
-    return F.when(F.size(payload) == 1, F.try_element_at(F.map_values(payload), F.lit(1)))
+    # get_json_object writes a payload without spaces, so its text shows whether the value is a string
+    payload = F.get_json_object(as_text(key), "$.payload")
+    text = payload.rlike(r'^\{"(?:[^"\\]|\\.)*":"')
+    return F.when(text & (F.size(F.json_object_keys(payload)) == 1),
+                  F.try_element_at(F.map_values(F.from_json(payload, "map<string,string>")), F.lit(1)))
 
 
 def valid_utf8(c: Column) -> Column:
@@ -193,7 +206,7 @@ def bad_message_reason(value: Column, env: Column) -> Column:
     The strict JSON check only runs for rows that already failed decoding.
     """
     ok = F.coalesce(is_envelope(env, value), F.lit(False))
-    not_json = ~valid_utf8(value) | F.try_parse_json(as_text(value)).isNull()
+    not_json = ~valid_utf8(value) | ~F.coalesce(F.json_array_length(F.concat(F.lit("["), as_text(value), F.lit("]"))) == 1, F.lit(False))
     return F.when(ok, F.lit(None).cast("string")).when(not_json, F.lit("not_json")).otherwise(F.lit("missing_field"))
 
 
@@ -226,9 +239,11 @@ def route_by_field(df: DataFrame, field: str, routes: Mapping[str, str]) -> Data
 
 def route_counts(messages: DataFrame, routes: Mapping[str, str] = SHOP_ROUTES) -> DataFrame:
     """Distinct messages per (source table, matched route) for every message
-    that decodes with a ``source`` object; unmatched tables get a null route."""
+    that decodes with a ``source.table`` field, null included; unmatched tables get a null route."""
     m = decode_json_envelope(messages.where(F.col("value").isNotNull()))
-    has_source = valid_utf8(F.col("value")) & F.col("__env.source").isNotNull()
+    keys = F.json_object_keys(F.get_json_object(as_text(F.col("value")), "$.payload.source"))
+    has_source = valid_utf8(F.col("value")) & F.col("__env.source").isNotNull() & (
+        F.col("__env.source.table").isNotNull() | F.coalesce(F.array_contains(keys, "table"), F.lit(False)))
     ids = m.where(has_source).select(*IDENTITY, F.col("__env.source.table").alias("source_table")).distinct()
     return (route_by_field(ids, "source_table", routes)
             .groupBy("source_table", F.col("__target").alias("target_table"))
@@ -246,16 +261,11 @@ def signature_of(schema: Column) -> Column:
                                     F.lit(1)).getField("type"), c.getField("type"))))
 
 
-def after_signature(value: Column) -> Column:
-    """Signature of a raw message's embedded schema (see :func:`signature_of`)."""
-    return signature_of(F.from_json(as_text(value), StructType([StructField("schema", _EMBEDDED)])).getField("schema"))
-
-
 def discover_schemas(messages: DataFrame) -> DataFrame:
     """Distinct embedded ``after`` schemas per topic with message counts and
     the write-time range each was used.  Each message is parsed once; only
     this summary is small enough to bring to the driver when planning a decode."""
-    parsed = F.from_json(as_text(F.col("value")), StructType([
+    parsed = parse_object(as_text(F.col("value")), StructType([
         StructField("schema", _EMBEDDED),
         StructField("payload", StructType([StructField("source", _SOURCE)]))]))
     m = project_once(messages.where(F.col("value").isNotNull()), [*map(F.col, IDENTITY), parsed.alias("__p")])
@@ -288,34 +298,6 @@ def cell_struct_from_signatures(signatures: Iterable[Sequence[str]]) -> StructTy
     return StructType([StructField(n, cell_type(types[n])) for n in order])
 
 
-def landing_columns(env: Column, after: StructType, message: Sequence[str] = ("partition", "offset")) -> list[Column]:
-    """Columns of a landed row: one cell per ``after`` field, then metadata."""
-    return ([env.getField("after").getField(f.name).alias(f.name) for f in after.fields]
-            + [env.getField("op").alias("__op"),
-               env.getField("source").getField("table").alias("__table"),
-               env.getField("source").getField("ts_ms").alias("__source_ts_ms")]
-            + [F.col(c).alias(f"__{c}") for c in message])
-
-
-def landable(env: Column, value: Column) -> Column:
-    """A message lands when it is JSON with ``op``, ``source.table`` and ``after``."""
-    return F.coalesce(valid_utf8(value) & env.isNotNull() & env.getField("op").isNotNull()
-                      & env.getField("source").getField("table").isNotNull()
-                      & env.getField("after").isNotNull(), F.lit(False))
-
-
-def decode_for_landing(messages: DataFrame, after: StructType) -> DataFrame:
-    """Decode messages with the union ``after`` struct; adds ``__env`` and ``__ok``."""
-    m = decode_json_envelope(messages.where(F.col("value").isNotNull()), envelope_schema(after))
-    return m.withColumn("__ok", landable(F.col("__env"), F.col("value")))
-
-
-def land_table(decoded: DataFrame, after: StructType, table: str, routes: Mapping[str, str] = SHOP_ROUTES) -> DataFrame:
-    """Landed change-log rows of one target table from decoded messages."""
-    target = route_for(F.col("__env.source.table"), routes)
-    return decoded.where(F.col("__ok") & (target == F.lit(table))).select(*landing_columns(F.col("__env"), after))
-
-
 def plain_json_schema(messages: DataFrame, path: str = "$.payload") -> DataFrame:
     """Infer the payload schema per topic from the JSON values alone, ignoring
     embedded schemas: a distributed ``schema_of_variant_agg`` over parsed

@@ -14,6 +14,7 @@ from changelake.operators.state import fold_summaries, state_summary, summary_to
 from changelake.sources.tables import stream_table
 from changelake.streaming.common import (
     DEFAULT_DEDUP_HORIZON,
+    FILES_PER_BATCH,
     dedup_messages,
     read_batches,
     with_trigger,
@@ -23,7 +24,7 @@ from changelake.streaming.common import (
 
 def start_dedup(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                 horizon: str = DEFAULT_DEDUP_HORIZON, available_now: bool = True, interval: str = "1 second",
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Stream a topic dump and append each message identity once to ``out_root/data``."""
     stream = stream_table(spark, source_root, table, max_files_per_trigger)
     writer = (dedup_messages(stream, horizon=horizon).writeStream.format("parquet")
@@ -57,7 +58,7 @@ def merge_window_partials(spark: SparkSession, root: str, groups: Sequence[str],
 
 def start_change_counts(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                         duration: str = "1 hour", available_now: bool = True, interval: str = "1 second",
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = FILES_PER_BATCH,
                         horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """Hourly counts of decoded change messages per source table and operation.
 
@@ -79,7 +80,7 @@ def start_change_counts(spark: SparkSession, source_root: str, out_root: str, ta
 def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str,
                             versions: Sequence[frames.Registered], table: str = "avro_messages",
                             available_now: bool = True, interval: str = "1 second",
-                            max_files_per_trigger: int | None = None,
+                            max_files_per_trigger: int | None = FILES_PER_BATCH,
                             horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """Daily counts of legacy messages: all, null values, and decodable by their own schema.
 
@@ -101,7 +102,7 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
 
 def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, table: str, key: str,
                        columns: Sequence[str], available_now: bool = True, interval: str = "1 second",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Keep a table's current state up to date from its change log read as a stream.
 
     The per-key state summary (newest event and delete positions, each
@@ -138,7 +139,7 @@ def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequenc
 
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
                       table: str = "avro_messages", available_now: bool = True, interval: str = "1 second",
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = FILES_PER_BATCH,
                       horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
     """The legacy-topic job: decode every record with the newest schema (fetched
     once at start), expand its fields and append them to a Parquet table."""
@@ -149,7 +150,6 @@ def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newe
     expanded = decoded.select(*frames.record_columns([newest]))
     writer = (expanded.writeStream.format("parquet")
               .option("path", f"{out_root}/data")
-              .option("mergeSchema", "true")
               .option("checkpointLocation", f"{out_root}/_checkpoint")
               .outputMode("append"))
     return with_trigger(writer, available_now, interval).start()
