@@ -94,8 +94,7 @@ def token_counts(tokens: DataFrame, symbols: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(symbols, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), np.uint16), minlength=symbols)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=symbols)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["symbol", "n"])
 
