@@ -14,6 +14,9 @@ from changelake.session import new_run_dir
 from changelake.sources.tables import read_table
 
 
+SLICE_ROWS = 1000
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
@@ -52,17 +55,18 @@ def with_fields(df: DataFrame, columns: list[str], extra: str) -> StructType:
 
 
 def map_batches(df: DataFrame, schema: str | StructType, make: Callable[[], Callable[[pa.RecordBatch], dict | None]]) -> DataFrame:
-    """Run ``make()`` once per task and the function it returns once per Arrow batch.
+    """Run ``make()`` once per task and the function it returns on slices of each Arrow batch.
 
-    The function returns a dict of columns, or None for no rows.
+    The function returns a dict of columns, or None for no rows.  Slices bound
+    the memory that a function's Python values take.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
-        for batch in batches:
-            out = each(batch)
+        for part in (batch.slice(k, SLICE_ROWS) for batch in batches for k in range(0, batch.num_rows, SLICE_ROWS)):
+            out = each(part)
             if out is not None:
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in (out[n] for n in names)],

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 # spaces, and a space at the end, belong to one match of the split pattern;
 # such texts are cut only at spaces that follow a printed character.
 WORD_START = re.compile(r"(?<=\S)(?= )")
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000
 _ENCODERS: dict[tuple[str, str], WordEncoder] = {}
 
 
@@ -24,15 +24,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordCache:
-    """Encodes texts as 16-bit ids, each distinct word once as long as it stays cached.
-
-    A full cache becomes the older one; words still in use come back from
-    there, and the many words seen only once drop out.
-    """
+    """Encodes texts as 16-bit ids, each distinct word once as long as it stays cached."""
 
     def __init__(self):
         self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts taken as they are."""
@@ -44,7 +39,7 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
+            self.words.clear()
         heads, rests = [], []
         for t in texts:
             if "  " in t or t.endswith(" "):
@@ -55,9 +50,7 @@ class WordCache:
             heads.append(head)
             rests.append(rest)
         if new := set().union(*rests).difference(self.words):
-            known = self.older.keys() & new
-            self.words.update((w, self.older[w]) for w in known)
-            self.learn(list(new - known))
+            self.learn(list(new))
         get = self.words.__getitem__
         return [head + b"".join(map(get, rest)) for head, rest in zip(self.whole(heads), rests)]
 
