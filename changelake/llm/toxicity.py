@@ -108,7 +108,8 @@ def features(words: list[str]) -> np.ndarray:
     code, word, _ = word_letters([w.encode() for w in words])
     for triple, inside, weight in triples(code, word):
         np.add.at(out, (word[:len(triple)][inside], triple[inside]), weight)
-    return out / np.maximum(1e-9, np.linalg.norm(out, axis=1))[:, None]
+    out /= np.maximum(1e-9, np.linalg.norm(out, axis=1))[:, None]
+    return out
 
 
 def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 128, steps: int = 400) -> tuple[np.ndarray, float]:
@@ -160,7 +161,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     odds = (F.col("toxic") + 0.5) * (n_clean + 1) / ((F.col("n") - F.col("toxic") + 0.5) * (n_toxic + 1))
     toxic = [r.word for r in words.where((F.col("toxic") >= max(2, n_toxic // 50)) & (odds >= 10))
              .orderBy(F.desc("toxic"), "word").limit(200).collect()]
-    clean = [r.word for r in words.where((F.col("toxic") < F.col("n")) & (odds < 3)).orderBy(F.xxhash64("word"), "word").limit(2000).collect()]
+    clean = [r.word for r in words.where((F.col("toxic") < F.col("n")) & (odds < 3)).orderBy(F.xxhash64("word"), "word").limit(1000).collect()]
     base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     model = ToxicityModel(np.zeros(1 << 15, np.float32), 1.0, 0.0, float(np.log(base / (1 - base))))
     if toxic and clean:
