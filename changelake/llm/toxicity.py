@@ -102,23 +102,29 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Normalized explicit kernel features, one row for each word."""
-    out = np.zeros((len(words), 1 << 15), np.float32)
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Normalized explicit kernel features, one row for each word, and the triple of each column.
+
+    Only triples that some word holds have a column.
+    """
     code, word, _ = word_letters([w.encode() for w in words])
-    for triple, inside, weight in triples(code, word):
-        np.add.at(out, (word[:len(triple)][inside], triple[inside]), weight)
-    out /= np.maximum(1e-9, np.linalg.norm(out, axis=1))[:, None]
-    return out
+    found = [(word[:len(triple)][inside], triple[inside], np.full(int(inside.sum()), weight, np.float32))
+             for triple, inside, weight in triples(code, word)]
+    row, triple, weight = map(np.concatenate, zip(*found))
+    used, column = np.unique(triple, return_inverse=True)
+    out = np.zeros((len(words), len(used)), np.float32)
+    np.add.at(out, (row, column), weight)
+    out /= np.maximum(1e-9, np.sqrt(np.einsum("ij,ij->i", out, out)))[:, None]
+    return out, used
 
 
 def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 128, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights of letter triples and threshold of a squared-hinge machine on Nystroem features."""
-    x = features(toxic + clean)
+    x, used = features(toxic + clean)
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     marks = np.concatenate([x[:len(toxic)][:landmarks // 2], x[len(toxic):][:landmarks // 2]])
     value, vector = np.linalg.eigh(marks @ marks.T + 1e-3 * np.eye(len(marks)))
-    project = marks.T @ (vector / np.sqrt(value))  # triples to Nystroem features
+    project = marks.T @ (vector / np.sqrt(value)).astype(np.float32)  # triples to Nystroem features
     z = x @ project
     share = np.where(y > 0, 0.5 / len(toxic), 0.5 / len(clean))
     w, b = np.zeros(z.shape[1]), -1.0
@@ -126,7 +132,9 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 128, steps:
         slack = share * np.maximum(0, 1 - y * (z @ w + b)) * y
         w += z.T @ slack - 0.002 * w
         b += slack.sum()
-    return (project @ w).astype(np.float32), float(-b)
+    weights = np.zeros(1 << 15, np.float32)
+    weights[used] = project @ w
+    return weights, float(-b)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -171,8 +179,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         borders = [middle + margin for margin in MARGINS]
         seen = map_batches(known.select("text", "label"), "shares array<double>, label int", lambda: lambda batch: {
             "shares": pa.array(model.toxic_words(batch.column("text").to_pylist(), borders).tolist(), pa.list_(pa.float64())),
-            "label": batch.column("label")}).toPandas()
-        x, y = np.stack(seen["shares"]), seen["label"].to_numpy()
+            "label": batch.column("label")}).toArrow()
+        x = seen["shares"].combine_chunks().flatten().to_numpy().reshape(-1, len(borders))
+        y = seen["label"].to_numpy()
         curves = [fit_logistic(x[:, j], y) for j in range(len(borders))]
         loss = [-np.log(np.maximum(1e-9, np.abs(1 - y - logistic(a * x[:, j] + b)))).sum() for j, (a, b) in enumerate(curves)]
         # the lowest border that does about as well as the best one leaves room for disguised words

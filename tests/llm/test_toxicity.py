@@ -41,7 +41,7 @@ def test_features_count_stretched_triples():
                 out[u] = out.get(u, 0) + weight
         return out
 
-    f = features(["banana", "bandana"])
+    f, _ = features(["banana", "bandana"])
     x, y = slow("banana"), slow("bandana")
     dot = lambda a, b: sum(v * b.get(u, 0) for u, v in a.items())
     assert np.isclose(f[0] @ f[1], dot(x, y) / (dot(x, x) * dot(y, y)) ** 0.5, atol=1e-5)
