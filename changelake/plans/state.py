@@ -52,6 +52,12 @@ def customers_as_of(spark: SparkSession, root: str, as_of_ms: int = AS_OF_DEFAUL
     return state_as_of(landed(spark, root, "customers"), key, as_of_ms, cols)
 
 
+def product_price_as_of(spark: SparkSession, root: str, as_of_ms: int = AS_OF_DEFAULT_MS) -> DataFrame:
+    """Products and their prices as they stood at ``as_of_ms``, from events written by then."""
+    key, cols = SHOP_TABLES["products"]
+    return state_as_of(landed(spark, root, "products"), key, as_of_ms, cols)
+
+
 def upsert_latest_customers(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row upsert: each customer's newest event taken whole, deletes kept."""
     key, cols = SHOP_TABLES["customers"]
