@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +38,20 @@ def capture_customer_changes(spark: SparkSession, root: str) -> DataFrame:
 def merge_customer_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Keep a customers table current by merging each day's events in order.
 
+    Each merge reads only its own day and the one before.
     Each merged day is written to the shared folder, which cuts the plan's
     lineage; re-merging a day's events leaves the table unchanged.
     """
     extracts = _extracts(spark, root).select("extract_day", "id", *CUSTOMER_COLUMNS).distinct()
-    events = capture_customer_changes(spark, root)
     days = [r[0] for r in extracts.select("extract_day").distinct().orderBy("extract_day").collect()]
     if not days:
         return spark.createDataFrame([], "id long, first_name string, last_name string, email string")
     base = new_run_dir(spark, "inventory_customers")
     table = materialize_table(extracts.where(F.col("extract_day") == F.lit(days[0])).drop("extract_day"),
                               f"{base}/day={days[0]}")
-    for day in days[1:]:
-        changes = events.where(F.col("extract_day") == F.lit(day))
+    on = lambda day: extracts.where(F.col("extract_day") == F.lit(day))
+    for before, day in pairwise(days):
+        changes = capture.capture_changes(on(before), on(day), ["id"], CUSTOMER_COLUMNS)
         table = materialize_table(capture.merge_changes(table, changes, ["id"], CUSTOMER_COLUMNS),
                                   f"{base}/day={day}")
     return table
