@@ -20,12 +20,12 @@ from changelake.llm.common import map_batches, packed_rows, staged
 from changelake.llm.tokens import tokenizer_file, word_encoder
 
 
-def tokenized(rows: DataFrame, vocabulary: str, separator: str, end_id: int) -> DataFrame:
+def tokenized(rows: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """``part``, ``place`` (tokens before the document in its part), ``id``, ``n``, ``ids`` (16-bit, end id included)."""
     end = end_id.to_bytes(2, "little")
 
     def make():
-        encoder, part, place = word_encoder(tokenizer_file(vocabulary), separator), TaskContext.get().partitionId(), 0
+        encoder, part, place = word_encoder(tokenizer_file(vocabulary)), TaskContext.get().partitionId(), 0
 
         def each(batch):
             nonlocal place
@@ -51,7 +51,7 @@ def part_starts(tokens: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 2048,
-                   vocabulary: str = "word_bpe_49k.json", separator: str = "0", end_id: int = 1) -> DataFrame:
+                   vocabulary: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
     """Cut the concatenated documents into sequences of ``length`` tokens.
 
     Returns one row per piece of a document: ``id``, ``start`` (tokens of the
@@ -60,7 +60,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``end_id``, so an empty or null text gives one token; repeated rows are
     packed each; an empty table gives no rows.
     """
-    tokens = staged(tokenized(packed_rows(docs, id_col, text_col), vocabulary, separator, end_id), "tokens")
+    tokens = staged(tokenized(packed_rows(docs, id_col, text_col), vocabulary, end_id), "tokens")
     # one small row for each partition written
     placed = tokens.join(F.broadcast(part_starts(tokens)), "part") \
         .select("id", "n", "ids", (F.col("place") + F.col("before")).alias("position"))

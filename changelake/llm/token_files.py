@@ -105,7 +105,7 @@ def token_counts(tokens: DataFrame, symbols: int) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                      vocabulary: str = "byte_bpe_50k.json", separator: str = "\n", end_id: int = 2,
+                      vocabulary: str = "byte_bpe_50k.json", end_id: int = 2,
                       symbols: int = 50257, block_tokens: int = 1 << 20) -> Frequencies:
     """Encode the documents and write their ids below ``path``; returns the shared frequency table.
 
@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     """
     spark = docs.sparkSession
     rows = packed_rows(docs, id_col, text_col).select("id", "text")
-    tokens = staged(tokenized(rows.repartitionByRange("id").sortWithinPartitions("id"), vocabulary, separator, end_id), "tokens")
+    tokens = staged(tokenized(rows.repartitionByRange("id").sortWithinPartitions("id"), vocabulary, end_id), "tokens")
     table = Frequencies.of(token_counts(tokens, symbols))
     shared = spark.sparkContext.broadcast(table.share)
     spark.createDataFrame(pa.table({"symbol": np.arange(symbols), "share": table.share.astype(np.int64)})) \

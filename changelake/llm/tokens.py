@@ -15,7 +15,11 @@ from tokenizers import Tokenizer
 # such texts are cut only at spaces that follow a printed character.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 CACHED_WORDS = 800_000
-_ENCODERS: dict[tuple[str, str], WordEncoder] = {}
+# Split patterns always cut between a letter and an ASCII character that is none.
+LETTERS_FIRST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7F].*)", re.DOTALL)
+# How vocabularies write a space before a word, and the end of a word.
+SPACE, WORD_END = "Ġ", "</w>"
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,38 +62,49 @@ class WordCache:
 class WordEncoder(WordCache):
     """Encodes with a vocabulary file of the tokenizers library.
 
-    ``separator`` is a character that always forms one token of its own.
-    New words are encoded together with separators between them, which costs
-    less than a call for each.
+    New words of letters are encoded many at a time: each starts with a token
+    that holds its space, or ends with a token that marks its end, whichever
+    the vocabulary has.
     """
 
-    def __init__(self, path: str, separator: str):
+    def __init__(self, path: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+        vocabulary = self.tokenizer.get_vocab()
+        if len(vocabulary) > 1 << 16:
             raise ValueError("the vocabulary needs more than 16 bits an id")
-        self.separator, self.end = separator, self.whole([separator])[0]
-        self.apart = re.compile(rf"[\s{re.escape(separator)}]")
+        self.marks_ends = any(t.endswith(WORD_END) for t in vocabulary)
+        self.border = np.zeros(1 << 16, bool)
+        self.border[[i for t, i in vocabulary.items() if (t.endswith(WORD_END) if self.marks_ends else t.startswith(SPACE))]] = True
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("H", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w and not self.apart.search(w)]
-        glue = f"{self.separator} " if self.separator.isspace() else f" {self.separator} "
-        for k in range(0, len(plain), 2000):
-            group = plain[k:k + 2000]
-            data, = self.whole([glue.join(["", *group, ""]).strip(" ")])
-            ends = np.flatnonzero(np.frombuffer(data, np.uint16) == np.frombuffer(self.end, np.uint16))
-            if len(ends) == len(group) + 1:
-                self.words |= {w: data[2 * a + 2:2 * b] for w, (a, b) in zip(group, pairwise(ends.tolist()))}
+        split = {w: m.groups() for w in words if not w.isalpha() and (m := LETTERS_FIRST.fullmatch(w))}
+        letters = {w for w in words if w.isalpha()}.union(core for core, _ in split.values()).difference(self.words)
+        self.learn_letters(list(letters))
+        tails = list({tail for _, tail in split.values()})
+        ids = dict(zip(tails, self.whole(tails)))
+        self.words |= {w: self.words[core] + ids[tail] for w, (core, tail) in split.items()}
         super().learn([w for w in words if w not in self.words])
 
+    def learn_letters(self, words: list[str]) -> None:
+        for k in range(0, len(words), 500):
+            group = words[k:k + 500]
+            data, = self.whole([" " + " ".join(group)])
+            borders = np.flatnonzero(self.border[np.frombuffer(data, np.uint16)]) + self.marks_ends
+            cuts = np.union1d(borders, [0, len(data) // 2]).tolist()
+            if len(cuts) == len(group) + 1:
+                self.words |= {w: data[2 * a:2 * b] for w, (a, b) in zip(group, pairwise(cuts))}
+            else:
+                super().learn(group)
+
 
-def word_encoder(path: str, separator: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file, kept for all tasks of a Python worker."""
-    if (path, separator) not in _ENCODERS:
-        _ENCODERS[path, separator] = WordEncoder(path, separator)
-    return _ENCODERS[path, separator]
+    if path not in _ENCODERS:
+        _ENCODERS[path] = WordEncoder(path)
+    return _ENCODERS[path]

@@ -9,7 +9,8 @@ from changelake.llm.queries import packing
 from changelake.llm.tokens import WordEncoder, tokenizer_file
 
 ODD = ["", " ", "  ", "a  b", "a\n b \n", "x \t  y\n\n\nz", " lead", "tail ", "1 000 <|endoftext|> it's", "é  é ﬁ \x1c a",
-       "don't  can't 's", "日本 語 text", "word " * 3000, "a\r\n\r\n  b", "!\x1c !", "İstanbul ΣΑΣ"]
+       "don't  can't 's", "日本 語 text", "word " * 3000, "a\r\n\r\n  b", "!\x1c !", "İstanbul ΣΑΣ",
+       "go on,\nthen. on, e\u0301a. x² x²! naïve-é a'll. a's! a\u0301, ok", "Øre, ß. Ω. 日本. жук, a.. b... c_d 1a. a1."]
 
 
 def reference(name):
@@ -20,9 +21,9 @@ def reference(name):
 
 def test_cached_words_encode_like_whole_texts(spark, odd_root):
     texts = ODD + [r.text or "" for r in spark.read.parquet(f"{odd_root}/documents.parquet").limit(200).collect()]
-    for name, separator in (("word_bpe_49k.json", "0"), ("byte_bpe_50k.json", "\n")):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         whole = reference(name)
-        for text, ids in zip(texts, WordEncoder(tokenizer_file(name), separator).encode(texts)):
+        for text, ids in zip(texts, WordEncoder(tokenizer_file(name)).encode(texts)):
             assert np.frombuffer(ids, np.uint16).tolist() == whole(text), repr(text[:80])
 
 
