@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from changelake.llm.common import map_batches, packed_rows, staged
 from changelake.llm.packing import part_starts, tokenized
 
-LANES, CHECKPOINT, SCALE = 1024, 256, 20
+LANES, CHECKPOINT, SCALE = 4096, 128, 20
 LOW = np.uint64(1 << 31)
 WORD, SHIFT = np.uint64(32), np.uint64(SCALE)
 BLOCK = "first_id long, position long, ids binary, lengths binary, code binary, states binary, places binary, checksum long"
