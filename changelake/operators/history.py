@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from changelake.functions.cells import cell_value
 from changelake.operators.scan import HOUR_MS, Running, running, time_bucket
 from changelake.operators.state import OP, SEQ, TS, after_delete, all_equal, stamped_cell
+from changelake.session import new_run_dir
+from changelake.sinks.tables import materialize_table
 
 
 def _order():
@@ -39,7 +41,7 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
     for frame in ("upto", "before"):
         specs += [Running(f"__last_{frame}", last, "max", frame), Running(f"__del_{frame}", dpos, "max", frame)]
         specs += [Running(f"__w_{c}_{frame}", stamped_cell(c), "max", frame) for c in columns]
-    r = running(ev, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs, keep_partitioning=True)
+    r = running(ev, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs)
 
     def state(frame: str):
         live = F.col(f"__last_{frame}").isNotNull() & ~F.col(f"__last_{frame}.d")
@@ -49,8 +51,10 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
     live_now, vals_now = state("upto")
     live_before, vals_before = state("before")
     same = (live_now == live_before) & (~live_now | all_equal(list(zip(vals_now, vals_before))))
-    changes = r.select(k, "__kk", "__bucket", TS, SEQ, live_now.alias("__live"),
+    changes = r.select(k, TS, SEQ, live_now.alias("__live"),
                        *[v.alias(c) for v, c in zip(vals_now, columns)]).where(~same)
+    # The second scan reads its rows twice: written once, they cost no second pass over the log.
+    changes = materialize_table(changes, new_run_dir(log.sparkSession, "state_changes"))
     specs2 = [Running("__version", F.when(F.col("__live"), F.lit(1)).otherwise(F.lit(0)), "sum", "upto"),
               Running("__next", F.struct(F.col(TS).alias("t"), F.col(SEQ).alias("s")), "min", "after")]
     r2 = running(changes, [k], _order(), time_bucket(F.col(TS), bucket_ms), specs2)
@@ -89,6 +93,7 @@ def change_sessions(log: DataFrame, key: str, gap_ms: int = 1_800_000,
     in_bucket = Window.partitionBy("__kk", "__bucket").orderBy(*_order())
     r = r.withColumn("__repeat", F.coalesce(F.lag(SEQ).over(in_bucket) == F.col(SEQ), F.lit(False)))
     starts = r.withColumn("__start", F.col("__prev").isNull() | (F.col(TS) - F.col("__prev") > F.lit(gap_ms)))
+    starts = materialize_table(starts.select(key, TS, SEQ, OP, "__repeat", "__start"), new_run_dir(log.sparkSession, "sessions"))
     r2 = running(starts, [key], _order(), b,
                  [Running("__session", F.when(F.col("__start"), F.col(TS)), "max", "upto")])
     return r2.groupBy(key, F.col("__session").alias("session_start_ms")).agg(

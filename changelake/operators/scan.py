@@ -62,15 +62,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
     windows, the per-bucket totals and the join with the carries all reuse
     that partitioning.  Keys are wrapped in one struct so null keys group
     and join like any other value.  With ``keep_partitioning`` the key struct
-    and bucket columns stay on the output, so a following scan over the same
+    and bucket columns stay on the output, so a following window over the same
     keys and buckets reuses the partitioning instead of shuffling again.
     """
     kk, b = "__kk", "__bucket"
-    d = df
-    if kk not in d.columns:
-        d = d.withColumn(kk, F.struct(*[F.col(k) for k in keys]))
-    if b not in d.columns:
-        d = d.withColumn(b, bucket)
+    d = df.withColumn(kk, F.struct(*[F.col(k) for k in keys])).withColumn(b, bucket)
     for s in specs:
         d = d.withColumn(f"__in_{s.name}", s.expr)
     w = Window.partitionBy(kk, b).orderBy(*order)

@@ -53,38 +53,3 @@ def generate_orders(spark: SparkSession, customers: DataFrame, products: DataFra
         "product_id", "customer_id",
         (F.pmod(F.xxhash64(F.lit(seed), F.lit("quantity"), F.col("draw")), F.lit(5)) + 1).cast("int")
         .alias("order_quantity"))
-
-
-# Word lists for stand-in names and addresses (made up, used only for generated rows).
-FIRST_NAMES = ["Ada", "Bo", "Cyra", "Dag", "Eli", "Fia", "Gus", "Hedda", "Ivo", "Juni"]
-LAST_NAMES = ["Berg", "Dahl", "Ek", "Holm", "Lind", "Nord", "Sand", "Strand", "Vik", "Wall"]
-STREETS = ["Alder Road", "Birch Lane", "Cedar Way", "Elm Street", "Fir Court", "Oak Row"]
-PRODUCT_WORDS = ["Basket", "Lamp", "Rope", "Shelf", "Stool", "Vase"]
-MATERIALS = ["Bamboo", "Clay", "Cork", "Felt", "Linen", "Wool"]
-
-
-def _pick(words: list[str], seed: int, salt: str, row) -> F.Column:
-    arr = F.array(*[F.lit(w) for w in words])
-    return F.element_at(arr, (F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), row), F.lit(len(words))) + 1).cast("int"))
-
-
-def generate_customers(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """``n`` seeded customers: repeatable UUID, name and address."""
-    r = F.col("id")
-    return spark.range(n).select(
-        seeded_uuid(F.lit(seed), F.lit("customer"), r).alias("customer_id"),
-        F.concat_ws(" ", _pick(FIRST_NAMES, seed, "first", r), _pick(LAST_NAMES, seed, "last", r))
-        .alias("customer_name"),
-        F.concat_ws(" ", (F.pmod(F.xxhash64(F.lit(seed), F.lit("no"), r), F.lit(400)) + 1).cast("string"),
-                    _pick(STREETS, seed, "street", r)).alias("customer_address"))
-
-
-def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """``n`` seeded products: repeatable UUID, name and a 32-bit price."""
-    r = F.col("id")
-    cents = F.pmod(F.xxhash64(F.lit(seed), F.lit("price"), r), F.lit(30_000)) + 100
-    return spark.range(n).select(
-        seeded_uuid(F.lit(seed), F.lit("product"), r).alias("product_id"),
-        F.concat_ws(" ", _pick(MATERIALS, seed, "material", r), _pick(PRODUCT_WORDS, seed, "word", r))
-        .alias("product_name"),
-        (cents / F.lit(100)).cast("float").alias("product_price"))

@@ -107,10 +107,18 @@ def customers_with_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dangling_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders whose customer or product is missing or not live now."""
+    """Current orders whose customer or product is missing or not live now.
+
+    The live keys are written first.  Both sides of each join then have a
+    shuffle of their own, so Spark can split the partition of a product that
+    many orders name.
+    """
+    out = new_run_dir(spark, "live_keys")
     orders = _state(spark, root, "orders")
-    cust = _state(spark, root, "customers").select(F.col("customer_id").alias("__c"), F.lit(True).alias("__hc"))
-    prod = _state(spark, root, "products").select(F.col("product_id").alias("__p"), F.lit(True).alias("__hp"))
+    cust = materialize_table(_state(spark, root, "customers").select(
+        F.col("customer_id").alias("__c"), F.lit(True).alias("__hc")), f"{out}/customers")
+    prod = materialize_table(_state(spark, root, "products").select(
+        F.col("product_id").alias("__p"), F.lit(True).alias("__hp")), f"{out}/products")
     j = (orders.join(cust, orders["customer_id"] == cust["__c"], "left")
          .join(prod, orders["product_id"] == prod["__p"], "left"))
     out = j.select("order_id", "customer_id", "product_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -65,8 +66,8 @@ def sync_table(spark: SparkSession, name: str, schema: StructType) -> None:
     if not spark.catalog.tableExists(name):
         spark.createDataFrame([], schema).write.saveAsTable(name)
         return
-    have = set(spark.table(name).columns)
-    missing = [f for f in schema.fields if f.name not in have]
+    have = {c.lower() for c in spark.table(name).columns}
+    missing = [f for f in schema.fields if f.name.lower() not in have]
     if missing:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
@@ -106,5 +107,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
 
 
 def auto_create_table(df: DataFrame, name: str) -> None:
-    """Append to catalog table ``name``, creating it from the rows' schema when missing."""
-    df.write.mode("append").option("mergeSchema", "true").saveAsTable(name)
+    """Append to catalog table ``name``, creating or widening it to hold the rows' columns.
+
+    Columns that only the table has are null in the new rows.
+    """
+    sync_table(df.sparkSession, name, df.schema)
+    given = {c.lower() for c in df.columns}
+    df.select(*[(F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in df.sparkSession.table(name).schema]).write.insertInto(name)

@@ -1,4 +1,8 @@
-"""Streaming jobs over topic dumps and change logs."""
+"""Streaming jobs over topics and change logs.
+
+Jobs that read a topic take it from a dump below ``source_root``, or from a
+broker with ``fmt="kafka"`` and ``options`` that name servers and topics.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from changelake.operators import frames
 from changelake.operators.envelopes import envelope_fields
 from changelake.operators.state import fold_summaries, state_summary, summary_to_table
 from changelake.sources.tables import stream_table
+from changelake.sources.topics import read_topics
 from changelake.streaming.common import (
     DEFAULT_DEDUP_HORIZON,
     FILES_PER_BATCH,
@@ -24,10 +29,12 @@ from changelake.streaming.common import (
 
 def start_dedup(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                 horizon: str = DEFAULT_DEDUP_HORIZON, available_now: bool = True, interval: str = "1 second",
-                max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
+                max_files_per_trigger: int | None = FILES_PER_BATCH,
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Stream a topic dump and append each message identity once to ``out_root/data``."""
-    stream = stream_table(spark, source_root, table, max_files_per_trigger)
-    writer = (dedup_messages(stream, horizon=horizon).writeStream.format("parquet")
+    messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
+                           max_files_per_trigger=max_files_per_trigger)
+    writer = (dedup_messages(messages, horizon=horizon).writeStream.format("parquet")
               .option("path", f"{out_root}/data")
               .option("checkpointLocation", f"{out_root}/_checkpoint")
               .outputMode("append"))
@@ -59,13 +66,16 @@ def merge_window_partials(spark: SparkSession, root: str, groups: Sequence[str],
 def start_change_counts(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                         duration: str = "1 hour", available_now: bool = True, interval: str = "1 second",
                         max_files_per_trigger: int | None = FILES_PER_BATCH,
-                        horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
+                        horizon: str = DEFAULT_DEDUP_HORIZON,
+                        fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Hourly counts of decoded change messages per source table and operation.
 
     Messages are decoded before the dedup, so its shuffle carries a few
     envelope fields per message instead of the raw JSON.
     """
-    decoded = envelope_fields(stream_table(spark, source_root, table, max_files_per_trigger))
+    messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
+                           max_files_per_trigger=max_files_per_trigger)
+    decoded = envelope_fields(messages)
     stream = dedup_messages(decoded, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -81,13 +91,16 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
                             versions: Sequence[frames.Registered], table: str = "avro_messages",
                             available_now: bool = True, interval: str = "1 second",
                             max_files_per_trigger: int | None = FILES_PER_BATCH,
-                            horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
+                            horizon: str = DEFAULT_DEDUP_HORIZON,
+                            fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Daily counts of legacy messages: all, null values, and decodable by their own schema.
 
     Each message is checked before the dedup, so its shuffle carries two
     flags per message instead of the raw frame.
     """
-    flags = frames.frame_flags(stream_table(spark, source_root, table, max_files_per_trigger), versions)
+    messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
+                           max_files_per_trigger=max_files_per_trigger)
+    flags = frames.frame_flags(messages, versions)
     stream = dedup_messages(flags, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -140,10 +153,13 @@ def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequenc
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
                       table: str = "avro_messages", available_now: bool = True, interval: str = "1 second",
                       max_files_per_trigger: int | None = FILES_PER_BATCH,
-                      horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
+                      horizon: str = DEFAULT_DEDUP_HORIZON,
+                      fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """The legacy-topic job: decode every record with the newest schema (fetched
     once at start), expand its fields and append them to a Parquet table."""
-    stream = dedup_messages(stream_table(spark, source_root, table, max_files_per_trigger), horizon=horizon)
+    messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
+                           max_files_per_trigger=max_files_per_trigger)
+    stream = dedup_messages(messages, horizon=horizon)
     record = frames.reader_struct([newest])
     rec = frames.decode_records(frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
     decoded = stream.where(F.col("value").isNotNull()).select(rec.alias("__rec"))

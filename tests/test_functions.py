@@ -84,15 +84,15 @@ def test_decode_encode_avro_columns(spark):
 
 
 def test_generators_are_seeded(spark):
-    from changelake.operators.synthetic import generate_customers, generate_orders, generate_products
+    from changelake.operators.synthetic import generate_orders
 
-    a = generate_customers(spark, 50, 3).collect()
-    assert a == generate_customers(spark, 50, 3).collect()
-    assert len({r.customer_id for r in a}) == 50
-    p = generate_products(spark, 20, 3)
-    orders = generate_orders(spark, generate_customers(spark, 50, 3), p, 200, 9).collect()
+    customers = spark.range(50).selectExpr("concat('c', id) AS customer_id")
+    products = spark.range(20).selectExpr("concat('p', id) AS product_id")
+    orders = generate_orders(spark, customers, products, 200, 9).collect()
+    again = generate_orders(spark, customers.repartition(7), products, 200, 9).collect()
+    assert sorted(orders) == sorted(again)
     assert len(orders) == 200 and len({o.order_id for o in orders}) == 200
-    assert {o.customer_id for o in orders} <= {r.customer_id for r in a}
+    assert {o.customer_id for o in orders} <= {f"c{i}" for i in range(50)}
     assert all(1 <= o.order_quantity <= 5 for o in orders)
 
 

@@ -31,10 +31,29 @@ def test_quarantine_pushes_null_filter(spark, sf001):
     assert "PushedFilters: [IsNotNull(value)]" in formatted(df)
 
 
-def test_history_second_level_reuses_partitioning(spark, sf001):
-    text = formatted(state.product_price_history(spark, sf001))
-    exchanges = [cols for _, cols in re.findall(r"^\((\d+)\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text, re.M)]
-    # Events are shuffled by (key, bucket) for the first level only; the
-    # change rows feeding the second level are never shuffled again.
-    assert any("__in_" in cols for cols in exchanges)
-    assert not any("__live" in cols for cols in exchanges)
+def test_second_level_of_histories_does_not_read_the_log_again(spark, sf001):
+    for job in (state.product_price_history, state.customer_history_scd2, state.change_bursts):
+        text = formatted(job(spark, sf001))
+        assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) <= 2
+        assert "landed_" not in text
+
+
+def test_orders_of_a_hot_product_are_split(spark, sf001):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        df = state.dangling_orders(spark, sf001)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
