@@ -1,11 +1,11 @@
 """Main text of web pages by deducing the template of each host.
 
-The structural tags of a page, each with its path, are its tokens.  Tokens that
-occur equally often on the same pages of a host form an equivalence class.
-Classes found on several pages are valid and nest by their paths into the host's
-template; the text directly inside a token fills its slot.  A slot holds main text
-by the names of its elements and by how much of its text are links, over all
-pages of the host.
+The structural tags of a page and its blocks of text, each with its path, are its
+tokens.  Tokens that occur equally often on the same pages of a host form an
+equivalence class.  Large classes found on most pages are the host's template: their
+text is boilerplate, and what remains in the slots between is the pages' own.  A slot
+holds main text by the names of its elements and by how much of its text are links,
+over all pages of the host.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ MAIN = {"article", "main"}
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^<>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PATH_DEPTH = 64
+# Text belongs to the template if its class has so many words and tags, and lies on so many pages and half of the host's.
+CLASS_SIZE, CLASS_PAGES = 3, 3
 
 
 def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
@@ -110,41 +113,57 @@ def in_main(slot: str) -> bool:
     return any(label.partition("[")[0] in MAIN or "[main]" in label for label in slot.split("/"))
 
 
+def text_token(slot: str, words: str) -> str | None:
+    """The token of a block of text: its words and the names of the elements around it.
+
+    An article is a piece of its own, so what it says is never the template's.
+    """
+    names = [label.partition("[")[0] for label in slot.split("/")]
+    return None if "article" in names else f"{'/'.join(names)}={xxhash.xxh3_128_hexdigest(words)}"
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slots``: JSON of its template's slots, false where most of the text is links.
+    """``host`` and ``slots``: JSON of its template's tokens, false for its text and for slots where most of the text is links.
 
     The occurrence vector of a token over the pages of a host is kept as the sum
-    of a hash of page and count, so that no group gathers its pages.
+    of a hash of page and count, so that no group gathers its pages.  Pages with
+    the same tags and text count as one, else copies of a page would pass for a template.
     """
     def count(batch):
-        out = {k: [] for k in ("host", "page", "slot", "n", "chars", "links")}
-        for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
+        out = {k: [] for k in ("host", "page", "token", "words", "n", "chars", "links")}
+        for host, text in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
             tokens, blocks = page_blocks(text)
-            chars, links = Counter(), Counter()
+            page = xxhash.xxh64_intdigest(repr((tokens, blocks)).encode("utf-8", "replace")) - (1 << 63)
+            n, chars, links, size = Counter(tokens), Counter(), Counter(), {}
             for slot, words, linked in blocks:
                 chars[slot] += len(words)
                 links[slot] += min(linked, len(words))
-            n = Counter(tokens)
-            for slot in n | chars:
-                for k, v in zip(out, (host, page, slot, n[slot], chars[slot], links[slot])):
+                if token := text_token(slot, words):
+                    n[token] += 1
+                    size[token] = len(words.split())
+            for token in n | chars:
+                for k, v in zip(out, (host, page, token, size.get(token, 0), n[token], chars[token], links[token])):
                     out[k].append(v)
-        return {k: pa.array(v, pa.string() if k in ("host", "slot") else pa.int64()) for k, v in out.items()}
+        return {k: pa.array(v, pa.string() if k in ("host", "token") else pa.int64()) for k, v in out.items()}
 
-    seen = map_batches(pages, "host string, page long, slot string, n long, chars long, links long", lambda: count)
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(20,0)"))
-    tokens = staged(seen.groupBy("host", "slot").agg(
+    seen = map_batches(pages, "host string, page long, token string, words long, n long, chars long, links long", lambda: count).distinct()
+    tokens = staged(seen.groupBy("host", "token", "words").agg(
         F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"), F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"), F.sum("links").alias("links")), "tokens")
-    # Equivalence classes: tokens of equal vectors.  One page does not make a template, unless the host has no other.
-    classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("slot", "chars", "links")).alias("members"))
+        F.sum("chars").alias("chars"), F.sum("links").alias("links")).where((F.col("words") == 0) | (F.col("pages") >= CLASS_PAGES)), "tokens")
+    # Equivalence classes: tokens of equal vectors.  A text counts as many tokens as it has words.
+    classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.sum(F.greatest("words", F.lit(1))).alias("size"),
+                                                   F.collect_list(F.struct("token", "words", "chars", "links")).alias("members"))
     largest = tokens.groupBy("host").agg(F.max("pages").alias("most"))
-    valid = classes.join(largest, "host").where("pages > 1 or most = 1").select("host", F.inline("members"))
+    members = classes.join(largest, "host").select("host", "pages", "size", "most", F.inline("members"))
+    # One page does not make a slot, unless the host has no other.
+    valid = members.where(F.when(F.col("words") == 0, F.expr("pages > 1 or most = 1"))
+                          .otherwise((F.col("size") >= CLASS_SIZE) & (2 * F.col("pages") >= F.col("most"))))
     return valid.groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(
-        F.struct("slot", F.expr("2 * links <= chars"))))).cast("binary").alias("slots"))
+        F.struct("token", F.expr("words = 0 and 2 * links <= chars"))))).cast("binary").alias("slots"))
 
 
 def main_text(page: str, template: dict[str, bool]) -> str:
-    """Text of the blocks in main slots; slots outside the template nest in the next one around them."""
+    """Text of the blocks in main slots, without the template's own; slots outside the template nest in the next one around them."""
     known: dict[str, bool] = {}
 
     def keeps(slot: str) -> bool:
@@ -156,20 +175,21 @@ def main_text(page: str, template: dict[str, bool]) -> str:
         return known[slot]
 
     blocks = [(slot, text) for slot, text, _ in page_blocks(page)[1] if keeps(slot)]
-    article = [text for slot, text in blocks if in_main(slot)]
-    return "\n".join(article or [text for _, text in blocks])
+    article = [(slot, text) for slot, text in blocks if in_main(slot)]
+    return "\n".join(text for slot, text in article or blocks if template.get(text_token(slot, text), True))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id``, ``url`` and ``text``, the main text of every page.
 
-    Null pages are empty and give an empty text.  Pages without a host share
+    Text outside of articles that most pages of a host repeat word for word is
+    left out.  Null pages are empty and give an empty text.  Pages without a host share
     one template.  Repeated rows stay.  An empty table gives no rows.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url_col}`"), "^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(f"`{id_col}`").cast("long").alias("page"), F.col(f"`{url_col}`").alias("url"), host.alias("host"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
-    templates = staged(host_templates(rows.select("host", "page", "html")), "templates")
+    templates = staged(host_templates(rows.select("host", "html")), "templates")
 
     def make():
         read: dict[str, dict[str, bool]] = {}

@@ -34,3 +34,19 @@ def test_given_pages(spark, odd_root):
         blocks = re.split("</?(?:p|h1)>", re.sub("</?b>|<br>|<[^<>]*$", " ", article[1])) if article else []
         want = "\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
         assert r.text == want and r.n_chars == len(want)
+
+
+def texts(spark, pages):
+    rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page) in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("id").collect()]
+
+
+def test_text_that_pages_repeat_belongs_to_the_template(spark):
+    # Made-up pages whose notice lies in an element without a telling name.
+    page = "<body id=p-{0}><div><p>Orders placed today ship on Monday.</div><div><h2>Result</h2><p>Story {0} is told here.</div>{1}</body>"
+    pages = [("a", page.format(w, "<div><h2>Result</h2></div>" * (k % 3))) for k, w in enumerate(["one", "two", "three", "four", "five"])]
+    copies = [("b", page.format("one", ""))] * 4 + [("b", page.format("two", ""))]
+    got = texts(spark, pages + copies + [("a", "<p>No notice on this page.")])
+    for k, w in enumerate(["one", "two", "three", "four", "five"]):
+        assert got[k].split("\n") == ["Result", f"Story {w} is told here."] + ["Result"] * (k % 3)
+    assert all("Story one" in text for text in got[5:9]) and got[10] == "No notice on this page."
