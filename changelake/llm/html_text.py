@@ -14,6 +14,7 @@ import html
 import json
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -38,6 +39,7 @@ HEADERS = re.compile(r"(^|[^a-z])(header|masthead)($|[^a-z])")  # of the page, n
 MAIN = {"article", "main"}
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^<>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+SIGNS = {"class": "", "id": "=", "role": "@"}  # what stands before these in a path
 PATH_DEPTH = 64
 # Text belongs to the template if its class has so many words and tags, and lies on so many pages and half of the host's.
 CLASS_SIZE, CLASS_PAGES = 3, 3
@@ -82,7 +84,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
                 if name in open_names:
                     del stack[len(stack) - 1 - open_names[::-1].index(name):]
             elif len(stack) < PATH_DEPTH:
-                marks = " ".join((a or b or c).lower() for _, a, b, c in ATTRIBUTE.findall(match[3] or ""))
+                marks = " ".join(SIGNS[kind.lower()] + word for kind, a, b, c in ATTRIBUTE.findall(match[3] or "") for word in (a or b or c).lower().split())
                 stack.append((name, f"{name}[{' '.join(re.sub(r'[0-9]+', '#', marks).split())}]" if marks else name))
             path = "/".join(label for _, label in stack)
             if not closing:
@@ -96,30 +98,52 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
     return tokens, blocks
 
 
-def set_apart(slot: str) -> bool:
-    """Whether the template names a slot as something beside the main text."""
+def is_main(label: str) -> bool:
+    name, _, marks = label.partition("[")
+    return name in MAIN or marks in ("main]", "=main]") or "@main" in marks[:-1].split()
+
+
+@lru_cache(10000)
+def telling_marks(label: str) -> list[str]:
+    """Tokens of an element's classes and ids that may set it apart inside main text.
+
+    Ids there are often made from headings ("search-algorithms"), so only a whole id tells.
+    """
+    marks = [] if is_main(label) else label.partition("[")[2][:-1].split()
+    return [f"~{m}" for m in marks if (NAMES.fullmatch(m.rstrip("-_#")) if m[0] == "=" else NAMES.search(m))]
+
+
+def marks_in_main(slot: str) -> set[str]:
+    labels = slot.split("/")
+    first = next((k for k, label in enumerate(labels) if is_main(label)), len(labels))
+    return {mark for label in labels[first + 1:] for mark in telling_marks(label)}
+
+
+def set_apart(slot: str, template: dict[str, bool]) -> bool:
+    """Whether a slot is named as something beside the main text; inside it, only names of the host's template count."""
     inside = False
     for label in slot.split("/"):
         name, _, marks = label.partition("[")
         if name in APART or not inside and (name == "header" or name != "body" and HEADERS.search(marks)):
             return True
-        if name not in MAIN | {"html", "body"} and NAMES.search(marks):
+        if not inside and not is_main(label) and name not in {"html", "body"} and NAMES.search(marks):
             return True
-        inside |= name in MAIN
-    return False
+        inside |= is_main(label)
+    return any(mark in template for mark in marks_in_main(slot))
 
 
+@lru_cache(1000)
 def in_main(slot: str) -> bool:
-    return any(label.partition("[")[0] in MAIN or "[main]" in label for label in slot.split("/"))
+    return any(map(is_main, slot.split("/")))
 
 
 def text_token(slot: str, words: str) -> str | None:
     """The token of a block of text: its words and the names of the elements around it.
 
-    An article is a piece of its own, so what it says is never the template's.
+    What a page marks as its main text is never the template's.
     """
-    names = [label.partition("[")[0] for label in slot.split("/")]
-    return None if "article" in names else f"{'/'.join(names)}={xxhash.xxh3_128_hexdigest(words)}"
+    names = "/".join(label.partition("[")[0] for label in slot.split("/"))
+    return None if in_main(slot) else f"{names}={xxhash.xxh3_128_hexdigest(words)}"
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -135,6 +159,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             tokens, blocks = page_blocks(text)
             page = xxhash.xxh64_intdigest(repr((tokens, blocks)).encode("utf-8", "replace")) - (1 << 63)
             n, chars, links, size = Counter(tokens), Counter(), Counter(), {}
+            n.update({mark for slot in set(tokens) for mark in marks_in_main(slot)})
             for slot, words, linked in blocks:
                 chars[slot] += len(words)
                 links[slot] += min(linked, len(words))
@@ -155,8 +180,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
                                                    F.collect_list(F.struct("token", "words", "chars", "links")).alias("members"))
     largest = tokens.groupBy("host").agg(F.max("pages").alias("most"))
     members = classes.join(largest, "host").select("host", "pages", "size", "most", F.inline("members"))
-    # One page does not make a slot, unless the host has no other.
-    valid = members.where(F.when(F.col("words") == 0, F.expr("pages > 1 or most = 1"))
+    # One page does not make a slot, unless the host has no other.  An id on few pages can come from a heading.
+    valid = members.where(F.when(F.col("token").startswith("~="), F.expr("pages > 1 and 10 * pages >= most"))
+                          .when(F.col("words") == 0, F.expr("pages > 1 or most = 1"))
                           .otherwise((F.col("size") >= CLASS_SIZE) & (2 * F.col("pages") >= F.col("most"))))
     return valid.groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(
         F.struct("token", F.expr("words = 0 and 2 * links <= chars"))))).cast("binary").alias("slots"))
@@ -171,7 +197,7 @@ def main_text(page: str, template: dict[str, bool]) -> str:
             around = slot
             while around and around not in template:
                 around = around.rpartition("/")[0]
-            known[slot] = not set_apart(slot) and template.get(around, True)
+            known[slot] = not set_apart(slot, template) and template.get(around, True)
         return known[slot]
 
     blocks = [(slot, text) for slot, text, _ in page_blocks(page)[1] if keeps(slot)]
@@ -182,8 +208,8 @@ def main_text(page: str, template: dict[str, bool]) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id``, ``url`` and ``text``, the main text of every page.
 
-    Text outside of articles that most pages of a host repeat word for word is
-    left out.  Null pages are empty and give an empty text.  Pages without a host share
+    Text that most pages of a host repeat word for word is left out, unless it
+    lies in an article or main element.  Null pages are empty and give an empty text.  Pages without a host share
     one template.  Repeated rows stay.  An empty table gives no rows.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url_col}`"), "^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))

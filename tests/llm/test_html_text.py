@@ -50,3 +50,13 @@ def test_text_that_pages_repeat_belongs_to_the_template(spark):
     for k, w in enumerate(["one", "two", "three", "four", "five"]):
         assert got[k].split("\n") == ["Result", f"Story {w} is told here."] + ["Result"] * (k % 3)
     assert all("Story one" in text for text in got[5:9]) and got[10] == "No notice on this page."
+
+
+def test_sections_named_after_their_headings_stay(spark):
+    ids = ["search-algorithms", "navier-stokes", "alert-fatigue", "related-work", "comments"]
+    section = "<section id={0}><h2>{0}</h2><p>About {0}.</p></section>"
+    page = "<{1}>{0}<div class='share-this'>Share</div><div id=respond>Reply</div></div></article>"
+    kinds = ["article", "div class=body role=main"]
+    pages = [(f"h{k}", page.format(section.format(i) + section.format("related-work"), kind)) for k, kind in enumerate(kinds) for i in ids]
+    got = texts(spark, pages + [("alone", f"<article>{section.format('search')}</article>")])
+    assert got == [f"{i}\nAbout {i}.\nrelated-work\nAbout related-work." for i in ids] * 2 + ["search\nAbout search."]
