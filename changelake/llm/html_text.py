@@ -40,14 +40,14 @@ MAIN = {"article", "main"}
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^<>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SIGNS = {"class": "", "id": "=", "role": "@"}  # what stands before these in a path
-PATH_DEPTH = 64
+PATH_DEPTH = 64  # elements in a path; deeper ones belong to the last of these
 # Text belongs to the template if its class has so many words and tags, and lies on so many pages and half of the host's.
 CLASS_SIZE, CLASS_PAGES = 3, 3
 
 
 def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
     """The structural tokens of a page in order, and its text blocks as (slot, text, characters in links)."""
-    stack, tokens, blocks, text, links = [], [], [], [], 0
+    stack, opened, tokens, blocks, text, links = [], Counter(), [], [], [], 0
     at, in_link = 0, False
     path = ""
 
@@ -80,13 +80,16 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
         elif name in STRUCTURE:
             flush()
             if closing:
-                open_names = [n for n, _ in stack]
-                if name in open_names:
-                    del stack[len(stack) - 1 - open_names[::-1].index(name):]
-            elif len(stack) < PATH_DEPTH:
+                while opened[name]:
+                    last, _ = stack.pop()
+                    opened[last] -= 1
+                    if last == name:
+                        break
+            else:
                 marks = " ".join(SIGNS[kind.lower()] + word for kind, a, b, c in ATTRIBUTE.findall(match[3] or "") for word in (a or b or c).lower().split())
                 stack.append((name, f"{name}[{' '.join(re.sub(r'[0-9]+', '#', marks).split())}]" if marks else name))
-            path = "/".join(label for _, label in stack)
+                opened[name] += 1
+            path = "/".join(label for _, label in stack[:PATH_DEPTH])
             if not closing:
                 tokens.append(path)
         elif name in BLOCKS:

@@ -60,3 +60,10 @@ def test_sections_named_after_their_headings_stay(spark):
     pages = [(f"h{k}", page.format(section.format(i) + section.format("related-work"), kind)) for k, kind in enumerate(kinds) for i in ids]
     got = texts(spark, pages + [("alone", f"<article>{section.format('search')}</article>")])
     assert got == [f"{i}\nAbout {i}.\nrelated-work\nAbout related-work." for i in ids] * 2 + ["search\nAbout search."]
+
+
+def test_text_after_deep_elements(spark):
+    nest = "<div>" * 100 + "deep" + "</div>" * 100
+    thread = "<div class=comments>" + nest + "<p>Late comment</p></div>"
+    got = texts(spark, [("a", f"<article><p>before</p>{nest}<p>after</p></article><p>outside</p>"), ("b", f"<p>before</p>{thread}<p>after</p>")])
+    assert got == ["before\ndeep\nafter", "before\nafter"]
