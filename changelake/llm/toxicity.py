@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.common import map_batches, packed_rows, staged, with_fields
@@ -118,11 +118,15 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, used
 
 
-def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 128, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights of letter triples and threshold of a squared-hinge machine on Nystroem features."""
+def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 64, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Weights of letter triples and threshold of a squared-hinge machine on Nystroem features.
+
+    All toxic words are landmarks, so that rare ones without letters in common
+    with others count too, and ``landmarks`` of the clean ones.
+    """
     x, used = features(toxic + clean)
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    marks = np.concatenate([x[:len(toxic)][:landmarks // 2], x[len(toxic):][:landmarks // 2]])
+    marks = x[:len(toxic) + landmarks]
     value, vector = np.linalg.eigh(marks @ marks.T + 1e-3 * np.eye(len(marks)))
     project = marks.T @ (vector / np.sqrt(value)).astype(np.float32)  # triples to Nystroem features
     z = x @ project
@@ -148,12 +152,33 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(0.0, t[0])), float(t[1])
 
 
+def more_toxic(counts: DataFrame, n_toxic: int, n_clean: int, min_docs: int) -> DataFrame:
+    """Rows of ``counts`` (``toxic`` of ``n`` documents) that toxic documents hold ten times as often, and not by chance.
+
+    Chernoff's bound on the chance is below one in the number of rows tested, so
+    that about one row at most passes by chance, whatever the size of the corpus.
+    """
+    tested = counts.where(F.col("n") >= min_docs)
+    base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+    share = F.col("toxic") / F.col("n")
+    clean = F.col("n") - F.col("toxic")
+    evidence = F.col("toxic") * F.log(share / base) + F.when(clean > 0, clean * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    return tested.where((F.col("toxic") >= min_docs) & (odds(n_toxic, n_clean) >= 10)).where(evidence >= float(np.log(max(1, tested.count()))))
+
+
+def odds(n_toxic: int, n_clean: int) -> Column:
+    return (F.col("toxic") + 0.5) * (n_clean + 1) / ((F.col("n") - F.col("toxic") + 0.5) * (n_toxic + 1))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample_docs: int = 20000) -> ToxicityModel:
+                   label_col: str = "toxic", sample_docs: int = 20000, min_docs: int = 3,
+                   toxic_words: int = 500, clean_words: int = 1000) -> ToxicityModel:
     """Fit a model on at most ``sample_docs`` labelled documents, chosen by a hash of their ids.
 
-    Toxic words are those that sentences of toxic documents hold ten times as
-    often as those of clean ones.  Null labels are left out.  Without toxic
+    Toxic words are those that toxic documents hold ten times as often as clean
+    ones, in ``min_docs`` documents or more and too often for chance.  The machine
+    learns from the ``toxic_words`` most frequent of them and from ``clean_words``
+    others; more words take more memory in the driver.  Null labels are left out.  Without toxic
     words, the model returns the share of toxic documents as every score.
     """
     marked = labels.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")) \
@@ -166,10 +191,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     words = known.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s!-@\[-`{-~]+"))).alias("word")) \
         .where(F.length("word").between(3, 40)).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     words = staged(words, "words")
-    odds = (F.col("toxic") + 0.5) * (n_clean + 1) / ((F.col("n") - F.col("toxic") + 0.5) * (n_toxic + 1))
-    toxic = [r.word for r in words.where((F.col("toxic") >= max(2, n_toxic // 50)) & (odds >= 10))
-             .orderBy(F.desc("toxic"), "word").limit(200).collect()]
-    clean = [r.word for r in words.where((F.col("toxic") < F.col("n")) & (odds < 3)).orderBy(F.xxhash64("word"), "word").limit(1000).collect()]
+    toxic = [r.word for r in more_toxic(words, n_toxic, n_clean, min_docs).orderBy(F.desc("toxic"), "word").limit(toxic_words).collect()]
+    clean = [r.word for r in words.where((F.col("toxic") < F.col("n")) & (odds(n_toxic, n_clean) < 3))
+             .orderBy(F.xxhash64("word"), "word").limit(clean_words).collect()]
     base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     model = ToxicityModel(np.zeros(1 << 15, np.float32), 1.0, 0.0, float(np.log(base / (1 - base))))
     if toxic and clean:

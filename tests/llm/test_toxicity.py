@@ -45,3 +45,23 @@ def test_features_count_stretched_triples():
     x, y = slow("banana"), slow("bandana")
     dot = lambda a, b: sum(v * b.get(u, 0) for u, v in a.items())
     assert np.isclose(f[0] @ f[1], dot(x, y) / (dot(x, x) * dot(y, y)) ** 0.5, atol=1e-5)
+
+
+def made_up_docs(spark, toxic, clean):
+    """Labelled documents, each a made-up sentence between ordinary words."""
+    filler = "river stone garden window paper letter morning table winter summer market street".split()
+    said = [(t, 1) for t in toxic] + [(t, 0) for t in clean]
+    rows = [(i, " ".join([*(filler[(i * k) % 12] for k in (1, 5, 7)), text, *(filler[(i * k + i // 12) % 12] for k in (1, 5, 11))]), y)
+            for i, (text, y) in enumerate(said)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return df.select("doc_id", "text"), df.select("doc_id", "toxic")
+
+
+def predicted(spark, model, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.score > 0.5 for r in score_toxicity(rows, model).orderBy("id").collect()]
+
+
+def test_rare_insults_are_learned(spark):
+    docs, labels = made_up_docs(spark, ["you idiot"] * 600 + ["du quabbelkopf"] * 8, ["you friend"] * 1200 + ["du freund"] * 100)
+    assert predicted(spark, train_toxicity(docs, labels), ["du quabbelkopf", "you idiot", "du freund", "garden window"]) == [True, True, False, False]
