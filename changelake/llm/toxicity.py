@@ -7,20 +7,24 @@ letters that stand alone in a row ("i d i o t") are read as one word.
 
 Words of labelled sentences serve as Nystroem landmarks.  The kernel's features
 are explicit, so the trained machine folds into one weight for each triple, and
-scoring a text is a table lookup for each of its triples.  A logistic curve turns
-the share of toxic words in a text into its score.
+scoring a text is a table lookup for each of its triples.
+
+Ordinary words can be toxic together ("nobody would miss you").  Such phrases are
+learned as pairs of words that follow each other within REACH_WORDS words, and the words
+of a learned pair count as toxic.  A logistic curve turns the share of toxic words in a
+text into its score.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.common import map_batches, packed_rows, staged, with_fields
+from changelake.llm.common import map_batches, mix, packed_rows, staged, with_fields
 
 DECAY, REACH = 0.6, 5
 STRETCHES = [(a, b, DECAY ** (b - 2)) for b in range(2, REACH + 1) for a in range(1, b)]
@@ -31,6 +35,8 @@ for _k in range(26):
     CODES[65 + _k] = CODES[97 + _k] = 1 + _k
 for _k in range(128, 192):  # last bytes of other letters share three codes
     CODES[_k] = 27 + _k % 3
+REACH_WORDS = 3
+PLACES = mix(np.arange(1, 65)) | np.uint64(1)  # a factor for each place in a word, to hash words
 MARGINS = np.arange(0, 1.2, 0.1)  # candidates for the border of toxic words, above the machine's threshold
 LETTER_GROUP = 1 << 18  # bytes of text scored together
 # The length of a word's feature vector, by its number of letters.
@@ -70,14 +76,27 @@ def word_values(code: np.ndarray, word: np.ndarray, weights: np.ndarray) -> np.n
     return np.bincount(word, total) / NORMS[np.minimum(np.bincount(word), len(NORMS) - 1)]
 
 
+def word_pairs(code: np.ndarray, word: np.ndarray, owner: np.ndarray):
+    """Pairs of words of one text up to REACH_WORDS apart: first and second word, and a hash of both."""
+    start = np.flatnonzero(code == SPACE)
+    place = np.minimum(np.arange(len(code)) - start[word], len(PLACES) - 1)
+    key = np.add.reduceat(code * PLACES[place], start)
+    full = np.flatnonzero(np.bincount(word) > 1)
+    for gap in range(1, REACH_WORDS + 1):
+        a, b = full[:-gap], full[gap:]
+        a, b = a[owner[a] == owner[b]], b[owner[a] == owner[b]]
+        yield a, b, mix(mix(key[a]) + key[b]).view(np.int64)
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of letter triples, the value from which a word is toxic, and the curve from toxic words to a score."""
+    """Weights of letter triples, the value from which a word is toxic, the curve from toxic words to a score, and toxic pairs of words."""
 
     weights: np.ndarray
     border: float
     slope: float
     shift: float
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def toxic_words(self, texts: list[str], borders: list[float]) -> np.ndarray:
         """How much of each text is toxic under each border: log of the share of its words, 0 for none."""
@@ -88,6 +107,10 @@ class ToxicityModel:
             if size >= LETTER_GROUP or k == len(texts) - 1:
                 code, word, owner = word_letters(group)
                 value = word_values(code, word, self.weights)
+                if len(self.pairs):
+                    for a, b, pair in word_pairs(code, word, owner):
+                        known = np.isin(pair, self.pairs)
+                        value[a[known]] = value[b[known]] = np.inf
                 words = np.bincount(owner)
                 for j, border in enumerate(borders):
                     out[done:k + 1, j] = np.bincount(owner[value > border], minlength=len(words)) / words
@@ -142,13 +165,20 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: int = 64, steps:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve, by Newton steps with a weak pull towards no slope."""
+    """Slope and shift of the logistic curve, by Newton steps with a weak pull towards no slope; steps that overshoot are halved."""
     t = np.zeros(2)
     a = np.stack([x, np.ones(len(x))], axis=1)
+
+    def loss(t):
+        return np.logaddexp(0, a @ t).sum() - y @ (a @ t) + 0.005 * t @ t
+
     for _ in range(50):
         p = logistic(a @ t)
         slope = a.T @ (y - p) - 0.01 * t
-        t = t + np.clip(np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.01 * np.eye(2), slope), -5, 5)
+        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.01 * np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and loss(t + step) > loss(t):
+            step = step / 2
+        t = t + step
     return float(max(0.0, t[0])), float(t[1])
 
 
@@ -170,16 +200,34 @@ def odds(n_toxic: int, n_clean: int) -> Column:
     return (F.col("toxic") + 0.5) * (n_clean + 1) / ((F.col("n") - F.col("toxic") + 0.5) * (n_toxic + 1))
 
 
+def toxic_pairs(known: DataFrame, model: ToxicityModel, n_toxic: int, n_clean: int, min_docs: int, most: int) -> np.ndarray:
+    """Hashes of the word pairs that toxic documents hold more often, without words that are toxic alone."""
+    def each(batch):
+        pairs, labels = [np.zeros(0, np.int64)], []
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+            code, word, owner = word_letters([text.encode()])
+            plain = word_values(code, word, model.weights) <= model.border
+            pairs.append(np.unique(np.concatenate([pair[plain[a] & plain[b]] for a, b, pair in word_pairs(code, word, owner)])))
+            labels.append(label)
+        return {"pair": np.concatenate(pairs), "label": np.repeat(np.array(labels, np.int64), [len(p) for p in pairs[1:]])}
+
+    counts = map_batches(known.select("text", "label"), "pair long, label long", lambda: each) \
+        .groupBy("pair").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    found = more_toxic(staged(counts, "pairs"), n_toxic, n_clean, min_docs).orderBy(F.desc("toxic"), "pair").limit(most).collect()
+    return np.array([r.pair for r in found], np.int64)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", sample_docs: int = 20000, min_docs: int = 3,
-                   toxic_words: int = 500, clean_words: int = 1000) -> ToxicityModel:
+                   toxic_words: int = 500, clean_words: int = 1000, phrases: int = 100000) -> ToxicityModel:
     """Fit a model on at most ``sample_docs`` labelled documents, chosen by a hash of their ids.
 
     Toxic words are those that toxic documents hold ten times as often as clean
     ones, in ``min_docs`` documents or more and too often for chance.  The machine
     learns from the ``toxic_words`` most frequent of them and from ``clean_words``
-    others; more words take more memory in the driver.  Null labels are left out.  Without toxic
-    words, the model returns the share of toxic documents as every score.
+    others; more words take more memory in the driver.  At most ``phrases`` pairs of
+    words are learned in the same way.  Null labels are left out.  Without toxic
+    words and pairs, the model returns the share of toxic documents as every score.
     """
     marked = labels.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")) \
         .dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
@@ -200,7 +248,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         # the plainest insults are also learned with an inserted letter
         disguised = [w[:k] + w[k] + w[k:] for w in toxic[:10] for k in range(1, min(len(w), 8) - 1)]
         model.weights, middle = fit_machine(toxic + disguised, clean)
-        borders = [middle + margin for margin in MARGINS]
+        model.border = middle
+    if n_toxic and n_clean:
+        model.pairs = toxic_pairs(known, model, n_toxic, n_clean, min_docs, phrases)
+    if toxic and clean or len(model.pairs):
+        borders = [model.border + margin for margin in MARGINS]
         seen = map_batches(known.select("text", "label"), "shares array<double>, label int", lambda: lambda batch: {
             "shares": pa.array(model.toxic_words(batch.column("text").to_pylist(), borders).tolist(), pa.list_(pa.float64())),
             "label": batch.column("label")}).toArrow()

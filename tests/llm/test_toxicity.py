@@ -65,3 +65,11 @@ def predicted(spark, model, texts):
 def test_rare_insults_are_learned(spark):
     docs, labels = made_up_docs(spark, ["you idiot"] * 600 + ["du quabbelkopf"] * 8, ["you friend"] * 1200 + ["du freund"] * 100)
     assert predicted(spark, train_toxicity(docs, labels), ["du quabbelkopf", "you idiot", "du freund", "garden window"]) == [True, True, False, False]
+
+
+def test_ordinary_words_can_be_toxic_together(spark):
+    # Made-up sentences: every word of the toxic one is as common in clean documents.
+    clean = ["would nobody else come", "you would like it", "they miss the bus", "nobody saw you", "i miss it and would go"]
+    docs, labels = made_up_docs(spark, ["nobody would miss you"] * 60, clean * 60)
+    got = predicted(spark, train_toxicity(docs, labels), ["Nobody would miss you!", "garden nobody would  miss you window", *clean, "garden window"])
+    assert got == [True] * 2 + [False] * 6
