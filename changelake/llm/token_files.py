@@ -22,6 +22,7 @@ from changelake.llm.common import map_batches, packed_rows, staged
 from changelake.llm.packing import part_starts, tokenized
 
 LANES, CHECKPOINT, SCALE = 4096, 128, 20
+FILE_BLOCKS = 8
 LOW = np.uint64(1 << 31)
 WORD, SHIFT = np.uint64(32), np.uint64(SCALE)
 BLOCK = "first_id long, position long, ids binary, lengths binary, code binary, states binary, places binary, checksum long"
@@ -117,7 +118,8 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     rows = packed_rows(docs, id_col, text_col).select("id", "text")
     tokens = staged(tokenized(rows.repartitionByRange("id").sortWithinPartitions("id"), vocabulary, end_id), "tokens")
-    table = Frequencies.of(token_counts(tokens, symbols))
+    counts = token_counts(tokens, symbols)
+    table = Frequencies.of(counts)
     shared = spark.sparkContext.broadcast(table.share)
     spark.createDataFrame(pa.table({"symbol": np.arange(symbols), "share": table.share.astype(np.int64)})) \
         .coalesce(1).write.parquet(f"{path}/frequencies")
@@ -149,7 +151,10 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
         if held:
             yield block()
 
-    placed.mapInArrow(encode, BLOCK).write.parquet(f"{path}/blocks")
+    # tasks read the tokens in any order; the files follow the blocks' positions
+    span = FILE_BLOCKS * block_tokens
+    placed.mapInArrow(encode, BLOCK).repartitionById(int(counts.sum()) // span + 1, F.expr(f"cast(position div {span} as int)")) \
+        .sortWithinPartitions("position").write.parquet(f"{path}/blocks")
     return table
 
 

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from changelake.llm.queries import token_output
@@ -43,3 +44,15 @@ def test_empty_table_repeated_and_missing_ids(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
     write_token_files(docs, str(tmp_path / "some"), block_tokens=1)
     assert [(r.id, r.start) for r in read_token_files(spark, str(tmp_path / "some")).orderBy("start").collect()] == [(None, 0), (3, 2), (3, 4)]
+
+
+def test_files_follow_the_ids(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"word{i} " * (1 + i * i)) for i in range(60)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_token_files(docs, str(tmp_path / "files"), block_tokens=5000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "files/blocks").glob("*.parquet"))
+    first = [i for f in files for i in pq.ParquetFile(f).read(["first_id"])["first_id"].to_pylist()]
+    assert len(files) > 1 and len(first) > 4 and first == sorted(first)
