@@ -63,7 +63,9 @@ def predicted(spark, model, texts):
 
 
 def test_rare_insults_are_learned(spark):
-    docs, labels = made_up_docs(spark, ["you idiot"] * 600 + ["du quabbelkopf"] * 8, ["you friend"] * 1200 + ["du freund"] * 100)
+    # the numbers keep the documents apart, as copies count once
+    docs, labels = made_up_docs(spark, [f"you idiot {k}" for k in range(600)] + [f"du quabbelkopf {k}" for k in range(8)],
+                                [f"you friend {k}" for k in range(1200)] + [f"du freund {k}" for k in range(100)])
     assert predicted(spark, train_toxicity(docs, labels), ["du quabbelkopf", "you idiot", "du freund", "garden window"]) == [True, True, False, False]
 
 
