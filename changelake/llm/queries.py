@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
+from changelake.llm.clustering import cluster_vectors
 from changelake.llm.common import documents
 from changelake.llm.fingerprints import as_text, compare_with_edits
 from changelake.llm.html_text import extract_text
@@ -14,6 +15,7 @@ from changelake.llm.near_dedup import shingle_components
 from changelake.llm.packing import pack_documents, with_checksums
 from changelake.llm.passage_dedup import drop_repeated_passages
 from changelake.llm.quality import judge_quality
+from changelake.llm.set_join import join_similar
 from changelake.llm.token_files import read_token_files, token_digests, write_token_files
 from changelake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from changelake.session import new_run_dir
@@ -94,3 +96,16 @@ def html_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page, without what surrounds it."""
     found = extract_text(read_table(spark, root, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def shingle_join(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share four fifths of their five-word shingles, by an exact join."""
+    joined = join_similar(documents(spark, root))
+    return joined.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after five rounds of moving centroids."""
+    found = cluster_vectors(read_table(spark, root, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2("centroid", 256).alias("centroid_sha256"))
