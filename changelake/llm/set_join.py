@@ -179,11 +179,18 @@ def set_components(full: DataFrame, percent: int) -> DataFrame:
     entries = list_entries(ordered, choose_border(ordered, percent), percent)
     lists = staged(entries.groupBy("key").agg(F.count("*").alias("n"), F.min("uid").alias("pivot")).where("n > 1"), "lists")
     members = staged(match_counted(entries, lists).select(F.col("key").alias("bucket"), F.col("uid").alias("id"), "pivot"), "list_members")
-    pairs = staged(members.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "list_pairs")
+    ends = lambda first, second: [F.col(first).alias("a"), F.col(second).alias("b")]
+    # One comparison for each set joins most of a group, however many lists it shares.
+    pairs = members.groupBy("id").agg(F.min("pivot").alias("pivot"))
     # a set without a link forms its own component
-    single = members.select(F.col("id").alias("a"), F.col("id").alias("b")).distinct()
-    first = staged(confirmed(pairs, full, percent).union(single), "first_links")
-    links = first.union(missed_links(members, connected_components(first), full, percent))
+    links = staged(confirmed(pairs.where("id <> pivot").select(*ends("id", "pivot")), full, percent)
+                   .union(pairs.select(*ends("id", "id"))), "first_links")
+    parts = connected_components(links)
+    # Then only lists whose sets are still apart need more.
+    apart = members.join(parts, "id").join(parts.select(F.col("id").alias("pivot"), F.col("component").alias("other")), "pivot") \
+        .where("component <> other").select(*ends("id", "pivot")).distinct()
+    links = staged(links.union(confirmed(apart, full, percent)), "more_links")
+    links = links.union(missed_links(members, connected_components(links), full, percent))
     return connected_components(links).withColumnRenamed("id", "uid")
 
 
