@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake.functions.cells import cell_value
+from changelake.functions.cells import cell_value, cell_written
 from changelake.operators.scan import HOUR_MS, Running, running, time_bucket
 from changelake.operators.state import OP, SEQ, TS, after_delete, all_equal, stamped_cell
 from changelake.session import new_run_dir
@@ -64,6 +64,27 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
         F.col("__next").isNull().alias("is_current"))
 
 
+def write_effects(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
+                  bucket_ms: int = HOUR_MS) -> DataFrame:
+    """What each distinct event did to its key's row when all are applied in order.
+
+    Returns ``op`` and ``effect``: ``created``, ``changed`` (a column got another
+    value), ``deleted`` or ``none``.
+    """
+    ev = log.select(cell_value(key).alias("__key"), TS, SEQ, OP, *columns).distinct()
+    is_del = F.col(OP) == F.lit(delete_op)
+    at = [F.col(TS).alias("t"), F.col(SEQ).alias("s")]
+    r = running(ev, ["__key"], _order(), time_bucket(F.col(TS), bucket_ms), [
+        Running("__last", F.struct(*at, is_del.alias("d")), "max", "before"),
+        Running("__deleted", F.when(is_del, F.struct(*at)), "max", "before"),
+        *[Running(f"__w_{c}", stamped_cell(c), "max", "before") for c in columns]])
+    live = F.col("__last").isNotNull() & ~F.col("__last.d")
+    same = all_equal([(F.when(cell_written(c), cell_value(c)).otherwise(before), before)
+                      for c in columns for before in [after_delete(F.col(f"__w_{c}"), F.col("__deleted"))]])
+    effect = F.when(is_del, F.when(live, "deleted").otherwise("none")).when(~live, "created").when(~same, "changed").otherwise("none")
+    return r.select(F.col(OP).alias("op"), effect.alias("effect"))
+
+
 def late_events(log: DataFrame, key: str, seq_bucket: int = 1_000_000) -> DataFrame:
     """Events that arrived (by ``__seq``) after a newer write to the same key.
 

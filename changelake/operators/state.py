@@ -147,23 +147,56 @@ def apply_changes(log: DataFrame, key: str, columns: Sequence[str] | None = None
     return latest.where(F.col("op") != F.lit(delete_op)).select(key, *cols)
 
 
+def _same_key(keys: Sequence[str]) -> Column:
+    """Whether the rows ``t`` and ``w`` have the same key; null is a key like any other."""
+    return reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys])
+
+
 def insert_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add rows; a row whose key exists replaces the stored one."""
-    return table.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows.select(*table.columns))
+    return delete_keys(table, rows, keys).unionByName(rows.select(*table.columns))
+
+
+def update_columns(table: DataFrame, patch: DataFrame, keys: Sequence[str], create: bool = False) -> DataFrame:
+    """Set the patch's columns on rows whose key matches.
+
+    A patch column that holds cells sets the value of a written cell and leaves
+    the column where the cell wasn't written.  With ``create``, a key without a
+    row gets one, with null in the columns that the patch doesn't set.
+    """
+    cells = {f.name for f in patch.schema.fields if isinstance(f.dataType, StructType) and f.dataType != table.schema[f.name].dataType}
+    found = F.coalesce(F.col("w.__hit"), F.lit(False))
 
+    def new(c: str) -> Column:
+        if c not in patch.columns:
+            return F.col(f"t.{c}")
+        if c in keys:
+            return F.when(found, F.col(f"w.{c}")).otherwise(F.col(f"t.{c}"))
+        cell = F.col(f"w.{c}")
+        return F.when(found & cell_written(cell), cell_value(cell)).otherwise(F.col(f"t.{c}")) if c in cells \
+            else F.when(found, cell).otherwise(F.col(f"t.{c}"))
 
-def update_columns(table: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Overwrite the patch's columns on rows whose key matches."""
-    changed = [c for c in patch.columns if c not in keys]
-    p = patch.select(*keys, *[F.col(c).alias(f"__p_{c}") for c in changed], F.lit(True).alias("__hit"))
-    j = table.join(p, list(keys), "left")
-    return j.select(*[F.when(F.col("__hit"), F.col(f"__p_{c}")).otherwise(F.col(c)).alias(c)
-                      if c in changed else F.col(c) for c in table.columns])
+    joined = table.alias("t").join(patch.withColumn("__hit", F.lit(True)).alias("w"), _same_key(keys), "full" if create else "left")
+    return joined.select(*[new(c).alias(c) for c in table.columns])
 
 
 def delete_keys(table: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove rows by key, with no cascade to other tables."""
-    return table.join(keys_df.select(*keys), list(keys), "left_anti")
+    return table.alias("t").join(keys_df.select(*keys).alias("w"), _same_key(keys), "left_anti")
+
+
+def apply_writes(table: DataFrame, writes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Write a batch of events to a table by key.
+
+    ``writes`` is the batch's :func:`state_summary`.  Keys deleted in the batch
+    lose their row, and get a new one if they were written again.  The others'
+    written columns are set, in a new row if they have none.
+    """
+    replaced = writes.where(F.col("__del").isNotNull())
+    patch = writes.where(F.col("__del").isNull()).select(
+        key, *[F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.v").alias("value"), F.lit(True).alias("set"))).alias(c) for c in columns])
+    kept = delete_keys(table, replaced, [key])
+    return update_columns(kept.unionByName(summary_to_table(replaced, key, columns)), patch, [key], create=True)
 
 
 def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
