@@ -40,7 +40,6 @@ from changelake.functions.binary import HEADER_BYTES, frame_header, frame_magic,
 cloudpickle.register_pickle_by_value(avro_codec)
 
 IDENTITY = ("topic", "partition", "offset")
-MAX_REGISTERED_VERSIONS = 10_000
 
 
 def parse_frames(messages: DataFrame) -> DataFrame:
@@ -72,10 +71,7 @@ class Registered:
 def registered_versions(schemas: DataFrame, subject: str) -> list[Registered]:
     """The subject's registered versions, read once (a bounded metadata table)."""
     rows = (schemas.where(F.col("subject") == F.lit(subject))
-            .select("version", "schema_id", "schema").distinct()
-            .limit(MAX_REGISTERED_VERSIONS + 1).collect())
-    if len(rows) > MAX_REGISTERED_VERSIONS:
-        raise ValueError(f"subject {subject!r} has more than {MAX_REGISTERED_VERSIONS} versions")
+            .select("version", "schema_id", "schema").distinct().collect())
     return sorted((Registered(r.version, r.schema_id, r.schema) for r in rows), key=lambda r: r.version)
 
 
@@ -257,6 +253,24 @@ def schema_fields(schema_text: Column) -> Column:
     return F.when(is_avro, avro).when(after.isNotNull(), conn_after).otherwise(conn_top)
 
 
+# Registered types and the column types of the tables made from them.
+COLUMN_TYPES = {"string": StringType(), "int": IntegerType(), "int32": IntegerType(), "long": LongType(), "int64": LongType(),
+                "float": FloatType(), "float32": FloatType(), "double": DoubleType(), "float64": DoubleType(),
+                "boolean": BooleanType(), "bytes": BinaryType(), "timestamp-millis": TimestampType()}
+
+
+def column_type(declared: str) -> DataType:
+    """The column type of a registered field type; a union with null takes its other branch."""
+    kind = json.loads(declared) if declared[:1] in ("[", "{") else declared
+    if isinstance(kind, list):
+        kind = next(k for k in kind if k != "null")
+    if isinstance(kind, dict):
+        kind = kind.get("logicalType", kind["type"])
+    if kind not in COLUMN_TYPES:
+        raise ValueError(f"no column type for the registered type {declared}")
+    return COLUMN_TYPES[kind]
+
+
 # Retypings that old readers still accept: integer widening in both vocabularies.
 WIDENINGS = [("int32", "int64"), ("int", "long")]
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from changelake.operators import frames
 from changelake.session import new_run_dir
-from changelake.sinks.tables import materialize_table
+from changelake.sinks.tables import materialize_table, sync_table
 from changelake.sources.tables import read_table, spread
 
 AVRO_TOPIC = "test_prefix.testdb.messages"
@@ -92,6 +95,36 @@ def approx_distinct_senders_per_day(spark: SparkSession, root: str, rsd: float =
         F.approx_count_distinct("key", rsd).cast("double").alias("approx_senders"))
 
 
+def declared_tables(schemas: DataFrame) -> dict[str, list[tuple[int, StructType]]]:
+    """The versions of each registered value schema, in order, as table schemas."""
+    fields = schemas.where(F.endswith("subject", F.lit("-value"))).select("subject", "version", "schema").distinct() \
+        .select("subject", "version", frames.schema_fields(F.col("schema")).alias("fields"))
+    tables: dict[str, list[tuple[int, StructType]]] = {}
+    for r in fields.orderBy("subject", "version").collect():  # a registry holds few and short schemas
+        tables.setdefault(r.subject, []).append(
+            (r.version, StructType([StructField(f.name, frames.column_type(f.type)) for f in r.fields or []])))
+    return tables
+
+
+def sync_registered_tables(spark: SparkSession, root: str, database: str | None = None, location: str | None = None) -> DataFrame:
+    """Create a catalog table for each registered value schema and widen it version by version; its columns.
+
+    The tables go into ``database`` (by default a new one), with files below ``location``.
+    """
+    location = location or new_run_dir(spark, "registered")
+    database = database or f"registered_{location.rsplit('/', 1)[-1]}"
+    columns = []
+    for subject, versions in declared_tables(read_table(spark, root, "schema_versions")).items():
+        table = re.sub(r"\W+", "_", subject.removesuffix("-value"))
+        added: dict[str, int] = {}
+        for version, schema in versions:
+            sync_table(spark, f"{database}.{table}", schema, f"{location}/{table}")
+            added = {f.name: version for f in schema} | added
+        columns += [(subject, k, f.name, f.dataType.simpleString(), added.get(f.name))
+                    for k, f in enumerate(spark.table(f"{database}.{table}").schema, 1)]
+    return spark.createDataFrame(columns, "subject string, position int, column_name string, column_type string, added_in_version int")
+
+
 def schema_evolution_report(spark: SparkSession, root: str) -> DataFrame:
     """Added, removed and retyped fields of each version against the previous
     one of its subject, and whether old readers stay compatible."""

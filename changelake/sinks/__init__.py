@@ -8,7 +8,6 @@ from changelake.sinks.tables import (
     publish_changes,
     read_evolving,
     sync_table,
-    truncate_table,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "publish_changes",
     "read_evolving",
     "sync_table",
-    "truncate_table",
 ]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
@@ -59,29 +59,34 @@ def read_evolving(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.parquet(path)
 
 
-def sync_table(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Create the namespace and table when absent; add missing columns."""
+def sync_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> bool:
+    """Bring catalog table ``name`` up to a declared schema; returns whether anything changed.
+
+    Creates the namespace and the table when absent, below ``location`` if given.
+    Missing columns are added at the end and read as null in rows written before.
+    Where the schema has a bigint, an int column of a table with a location
+    becomes one too: the table is declared anew over its files, which are not
+    rewritten.  Other differences of type are left, and no column is dropped.
+    """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.saveAsTable(name)
-        return
-    have = {c.lower() for c in spark.table(name).columns}
-    missing = [f for f in schema.fields if f.name.lower() not in have]
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+        return True
+    have = spark.table(name).schema
+    known = {f.name.lower() for f in have}
+    declared = {f.name.lower(): f.dataType for f in schema}
+    missing = [f for f in schema if f.name.lower() not in known]
+    wider = {f.name for f in have if f.dataType == IntegerType() and declared.get(f.name.lower()) == LongType()}
+    if wider and location and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        fields = [StructField(f.name, LongType() if f.name in wider else f.dataType) for f in have] + missing
+        spark.sql(f"DROP TABLE {name}")  # an external table keeps its files
+        spark.catalog.createTable(name, path=location, source="parquet", schema=StructType(fields))
+        return True
     if missing:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-
-
-def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Start model ``name`` afresh: its view becomes an empty table with the
-    same schema.  Stored rows are left in place (no data is deleted); the
-    next :func:`materialize_model` writes a new version.  Catalog tables
-    (qualified names) are not emptied, since that would delete their data."""
-    if "." in name:
-        raise ValueError(f"{name!r}: only model views can be started afresh without deleting data")
-    empty = spark.createDataFrame([], spark.table(name).schema)
-    return materialize_view(empty, name)
+    return bool(missing)
 
 
 def publish_changes(df: DataFrame, path: str, fmt: str = "parquet",

@@ -18,26 +18,23 @@ from changelake.operators.state import fold_summaries, state_summary, summary_to
 from changelake.sources.tables import stream_table
 from changelake.sources.topics import read_topics
 from changelake.streaming.common import (
-    DEFAULT_DEDUP_HORIZON,
     FILES_PER_BATCH,
-    dedup_messages,
     read_batches,
     with_trigger,
     write_batch,
 )
+from changelake.streaming.seen import write_each_once
 
 
 def start_dedup(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
-                horizon: str = DEFAULT_DEDUP_HORIZON, available_now: bool = True, interval: str = "1 second",
+                available_now: bool = True, interval: str = "1 second",
                 max_files_per_trigger: int | None = FILES_PER_BATCH,
                 fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Stream a topic dump and append each message identity once to ``out_root/data``."""
     messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
                            max_files_per_trigger=max_files_per_trigger)
-    writer = (dedup_messages(messages, horizon=horizon).writeStream.format("parquet")
-              .option("path", f"{out_root}/data")
-              .option("checkpointLocation", f"{out_root}/_checkpoint")
-              .outputMode("append"))
+    writer = write_each_once(messages, lambda new, batch_id: write_batch(new, f"{out_root}/data", batch_id), f"{out_root}/_seen") \
+        .option("checkpointLocation", f"{out_root}/_checkpoint")
     return with_trigger(writer, available_now, interval).start()
 
 
@@ -66,7 +63,6 @@ def merge_window_partials(spark: SparkSession, root: str, groups: Sequence[str],
 def start_change_counts(spark: SparkSession, source_root: str, out_root: str, table: str = "cdc_messages",
                         duration: str = "1 hour", available_now: bool = True, interval: str = "1 second",
                         max_files_per_trigger: int | None = FILES_PER_BATCH,
-                        horizon: str = DEFAULT_DEDUP_HORIZON,
                         fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Hourly counts of decoded change messages per source table and operation.
 
@@ -76,14 +72,13 @@ def start_change_counts(spark: SparkSession, source_root: str, out_root: str, ta
     messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
                            max_files_per_trigger=max_files_per_trigger)
     decoded = envelope_fields(messages)
-    stream = dedup_messages(decoded, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial = window_partials(batch, F.timestamp_millis("source_ts_ms"), duration,
                                   ["source_table", "op"], {})
         write_batch(partial, f"{out_root}/partials", batch_id)
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_root}/_checkpoint")
+    writer = write_each_once(decoded, per_batch, f"{out_root}/_seen").option("checkpointLocation", f"{out_root}/_checkpoint")
     return with_trigger(writer, available_now, interval).start()
 
 
@@ -91,7 +86,6 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
                             versions: Sequence[frames.Registered], table: str = "avro_messages",
                             available_now: bool = True, interval: str = "1 second",
                             max_files_per_trigger: int | None = FILES_PER_BATCH,
-                            horizon: str = DEFAULT_DEDUP_HORIZON,
                             fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Daily counts of legacy messages: all, null values, and decodable by their own schema.
 
@@ -101,7 +95,6 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
     messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
                            max_files_per_trigger=max_files_per_trigger)
     flags = frames.frame_flags(messages, versions)
-    stream = dedup_messages(flags, horizon=horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial = window_partials(batch, F.col("timestamp"), "1 day", [],
@@ -109,7 +102,7 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
                                    "decodable": F.col("decodable").cast("int")})
         write_batch(partial, f"{out_root}/partials", batch_id)
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_root}/_checkpoint")
+    writer = write_each_once(flags, per_batch, f"{out_root}/_seen").option("checkpointLocation", f"{out_root}/_checkpoint")
     return with_trigger(writer, available_now, interval).start()
 
 
@@ -153,19 +146,17 @@ def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequenc
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
                       table: str = "avro_messages", available_now: bool = True, interval: str = "1 second",
                       max_files_per_trigger: int | None = FILES_PER_BATCH,
-                      horizon: str = DEFAULT_DEDUP_HORIZON,
                       fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """The legacy-topic job: decode every record with the newest schema (fetched
     once at start), expand its fields and append them to a Parquet table."""
     messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
                            max_files_per_trigger=max_files_per_trigger)
-    stream = dedup_messages(messages, horizon=horizon)
     record = frames.reader_struct([newest])
     rec = frames.decode_records(frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
-    decoded = stream.where(F.col("value").isNotNull()).select(rec.alias("__rec"))
-    expanded = decoded.select(*frames.record_columns([newest]))
-    writer = (expanded.writeStream.format("parquet")
-              .option("path", f"{out_root}/data")
-              .option("checkpointLocation", f"{out_root}/_checkpoint")
-              .outputMode("append"))
+
+    def per_batch(new: DataFrame, batch_id: int) -> None:
+        decoded = new.where(F.col("value").isNotNull()).select(rec.alias("__rec"))
+        write_batch(decoded.select(*frames.record_columns([newest])), f"{out_root}/data", batch_id)
+
+    writer = write_each_once(messages, per_batch, f"{out_root}/_seen").option("checkpointLocation", f"{out_root}/_checkpoint")
     return with_trigger(writer, available_now, interval).start()

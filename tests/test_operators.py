@@ -137,11 +137,6 @@ def test_catalog_tables(spark):
     assert spark.table("shop_db.items").columns == ["id", "v", "w"]
     sinks.auto_create_table(spark.createDataFrame([(True, 2)], "x boolean, id int"), "shop_db.items")
     assert sorted(spark.table("shop_db.items").collect()) == [(1, "a", None, None), (2, None, None, True)]
-    with pytest.raises(ValueError):
-        sinks.truncate_table(spark, "shop_db.items")
-    sinks.materialize_model(spark.table("shop_db.items"), "items_model", tempfile.mkdtemp(prefix="models-"))
-    assert sinks.truncate_table(spark, "items_model").count() == 0
-    assert spark.table("shop_db.items").count() == 2
     assert seed_table(spark, [(1, "x")], "id int, v string").count() == 1
 
 
