@@ -16,14 +16,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from changelake.llm.common import map_batches, packed_rows
+from changelake.llm.common import kept_in_worker, map_batches, packed_rows
 from changelake.llm.tokens import WordCache, tokenizer_file
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1) << 62
 BATCH_BYTES = 1 << 18
-_CODERS: dict[str, ByteBpe] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,47 +123,28 @@ class ByteBpe(WordCache):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, np.uint16).tolist()))
 
 
-def coder(path: str) -> ByteBpe:
-    """The coder of a rank file, kept for all tasks of a Python worker."""
-    if path not in _CODERS:
-        _CODERS[path] = ByteBpe(path)
-    return _CODERS[path]
-
-
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  vocabulary: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
-    """``id`` and ``ids`` (16-bit) of every text; null and empty texts have no ids, repeated rows stay."""
+    """``id``, the ``ids`` (16-bit) of every text, the UTF-8 bytes ``decoded`` from them, and the ids in ``decimal``, joined by commas.
+
+    One task step does all three with one coder.  Null and empty texts have no
+    ids, repeated rows stay, and an empty table gives no rows.
+    """
+    digits = np.array([f"{i}," for i in range(1 << 16)], "S6").view(np.uint8).reshape(-1, 6)
+
+    def decimal(ids: bytes) -> bytes:
+        chars = digits[np.frombuffer(ids, np.uint16)].ravel()
+        return chars[chars != 0][:-1].tobytes()
+
     def make():
-        bpe = coder(tokenizer_file(vocabulary))
+        path = tokenizer_file(vocabulary)
+        bpe = kept_in_worker(path, lambda: ByteBpe(path))
 
         def each(batch):
             texts = batch.column("text")
             ids = [x for k in range(0, len(texts), 200) for x in bpe.encode(texts.slice(k, 200).to_pylist())]
-            return {"id": batch.column("id"), "ids": pa.array(ids, pa.binary())}
+            return {"id": batch.column("id"), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(bpe.decode, ids), pa.binary()),
+                    "decimal": pa.array(map(decimal, ids), pa.binary())}
         return each
 
-    return map_batches(packed_rows(docs, id_col, text_col).select("id", "text"), "id long, ids binary", make)
-
-
-def decode_ids(encoded: DataFrame, vocabulary: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
-    """``encoded`` with the UTF-8 bytes of its ids as ``decoded``."""
-    def make():
-        bpe = coder(tokenizer_file(vocabulary))
-        return lambda batch: {"id": batch.column("id"), "ids": batch.column("ids"),
-                              "decoded": pa.array([bpe.decode(x) for x in batch.column("ids").to_pylist()], pa.binary())}
-
-    return map_batches(encoded, "id long, ids binary, decoded binary", make)
-
-
-def decimal_ids(ids: DataFrame) -> DataFrame:
-    """``ids`` with the column ``decimal``: the ids as decimal numbers joined by commas."""
-    digits = np.array([f"{i}," for i in range(1 << 16)], "S6").view(np.uint8).reshape(-1, 6)
-
-    def each(batch):
-        texts = []
-        for x in batch.column("ids").to_pylist():
-            chars = digits[np.frombuffer(x, np.uint16)].ravel()
-            texts.append(chars[chars != 0][:-1].tobytes())
-        return {c: batch.column(c) for c in batch.schema.names} | {"decimal": pa.array(texts, pa.binary())}
-
-    return map_batches(ids, "id long, ids binary, decoded binary, decimal binary", lambda: each)
+    return map_batches(packed_rows(docs, id_col, text_col).select("id", "text"), "id long, ids binary, decoded binary, decimal binary", make)

@@ -15,6 +15,23 @@ from changelake.sources.tables import read_table
 
 
 SLICE_ROWS = 1000
+# What this Python worker keeps from task to task, and the module whose tasks it serves.
+_KEPT: dict[str, object] = {}
+_SERVED = [""]
+
+
+def serve(module: str) -> None:
+    """Drop what the worker kept for the tasks of another module, so that the memory of one operator isn't lost to the next."""
+    if _SERVED[0] != module:
+        _KEPT.clear()
+        _SERVED[0] = module
+
+
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """``make()``, called once and kept for all tasks of the same module in this Python worker."""
+    if name not in _KEPT:
+        _KEPT[name] = make()
+    return _KEPT[name]
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -64,6 +81,7 @@ def map_batches(df: DataFrame, schema: str | StructType, make: Callable[[], Call
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        serve(make.__module__)
         each = make()
         for part in (batch.slice(k, SLICE_ROWS) for batch in batches for k in range(0, batch.num_rows, SLICE_ROWS)):
             out = each(part)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.common import map_batches, mix, packed_rows, staged
+from changelake.llm.common import kept_in_worker, map_batches, mix, packed_rows, staged
 
 BANDS, ROWS = 20, 4  # a pair at 0.8 misses all bands with probability 0.00003
 TILE_TEXTS, TILE_SHINGLES = 1000, 1 << 20
@@ -40,15 +40,12 @@ class WordHashes(dict):
         return h
 
 
-_HASHES = WordHashes()
-
-
 def shingle_set(text: str, size: int) -> np.ndarray:
     """Sorted hashes of the distinct word shingles of a text; A-Z count as lower case."""
     words = text.encode().lower().split()  # bytes split at ASCII white space only
     if not words:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(kept_in_worker("word hashes", WordHashes).__getitem__, words), np.uint64, len(words))
     n = max(1, len(h) - size + 1)
     total = np.full(n, len(words) if len(words) < size else 0, np.uint64)
     for k in range(min(size, len(h))):

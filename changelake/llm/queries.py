@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.byte_bpe import decimal_ids, decode_ids, encode_texts
+from changelake.llm.byte_bpe import encode_texts
 from changelake.llm.clustering import cluster_vectors
 from changelake.llm.common import documents
 from changelake.llm.fingerprints import as_text, compare_with_edits
@@ -42,7 +42,7 @@ def token_output(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    coded = decimal_ids(decode_ids(encode_texts(documents(spark, root))))
+    coded = encode_texts(documents(spark, root))
     return coded.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 2).cast("long").alias("n_tokens"),
                         F.sha2("decimal", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -10,16 +10,19 @@ from itertools import pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
+from changelake.llm.common import kept_in_worker
+
 # Words between single spaces encode alike alone and in their text.  Runs of
 # spaces, and a space at the end, belong to one match of the split pattern;
 # such texts are cut only at spaces that follow a printed character.
 WORD_START = re.compile(r"(?<=\S)(?= )")
-CACHED_WORDS = 800_000
+# Words of the older and of the newer half of a cache.
+CACHED_WORDS = 400_000
 # Split patterns always cut between a letter and an ASCII character that is none.
-LETTERS_FIRST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\x00-@\[-`{-\x7F].*)", re.DOTALL)
+# A dotted capital I (U+0130) is left out: in lower case it ends with a mark, which joins what follows.
+LETTERS_FIRST = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012F\u0131-ɏ]+)([\x00-@\[-`{-\x7F].*)", re.DOTALL)
 # How vocabularies write a space before a word, and the end of a word.
 SPACE, WORD_END = "Ġ", "</w>"
-_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,6 +35,7 @@ class WordCache:
 
     def __init__(self):
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts taken as they are."""
@@ -43,7 +47,7 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
         heads, rests = [], []
         for t in texts:
             if "  " in t or t.endswith(" "):
@@ -54,7 +58,10 @@ class WordCache:
             heads.append(head)
             rests.append(rest)
         if new := set().union(*rests).difference(self.words):
-            self.learn(list(new))
+            known = new.intersection(self.older)
+            self.words |= {w: self.older[w] for w in known}
+            if new := new - known:
+                self.learn(list(new))
         get = self.words.__getitem__
         return [head + b"".join(map(get, rest)) for head, rest in zip(self.whole(heads), rests)]
 
@@ -105,6 +112,4 @@ class WordEncoder(WordCache):
 
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file, kept for all tasks of a Python worker."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    return kept_in_worker(path, lambda: WordEncoder(path))

@@ -1,16 +1,19 @@
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from changelake.llm import tokens
 from changelake.llm.packing import pack_documents, sequences
 from changelake.llm.queries import packing
 from changelake.llm.tokens import WordEncoder, tokenizer_file
 
 ODD = ["", " ", "  ", "a  b", "a\n b \n", "x \t  y\n\n\nz", " lead", "tail ", "1 000 <|endoftext|> it's", "é  é ﬁ \x1c a",
        "don't  can't 's", "日本 語 text", "word " * 3000, "a\r\n\r\n  b", "!\x1c !", "İstanbul ΣΑΣ",
-       "go on,\nthen. on, e\u0301a. x² x²! naïve-é a'll. a's! a\u0301, ok", "Øre, ß. Ω. 日本. жук, a.. b... c_d 1a. a1."]
+       "go on,\nthen. on, e\u0301a. x² x²! naïve-é a'll. a's! a\u0301, ok", "Øre, ß. Ω. 日本. жук, a.. b... c_d 1a. a1.",
+       "Bu TÜRKİYE CUMHURİYETİ. kİ, İİ! aİ-b İ?"]
 
 
 def reference(name):
@@ -27,6 +30,24 @@ def test_cached_words_encode_like_whole_texts(spark, odd_root):
             assert np.frombuffer(ids, np.uint16).tolist() == whole(text), repr(text[:80])
 
 
+def test_random_words_encode_like_the_library():
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("aeİIiıßǅést.,!-'", k=rng.randint(1, 7))) for _ in range(8)) for _ in range(3000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        whole, encoder = reference(name), WordEncoder(tokenizer_file(name))
+        for k in range(0, len(texts), 500):
+            for text, ids in zip(texts[k:k + 500], encoder.encode(texts[k:k + 500])):
+                assert np.frombuffer(ids, np.uint16).tolist() == whole(text), text
+
+
+def test_words_of_a_full_cache_stay_known(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
+    whole, encoder = reference("byte_bpe_50k.json"), WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for text in ["x one two three four", "x five one", "x two six seven eight", "x one nine ten"] * 2:
+        assert np.frombuffer(encoder.encode([text])[0], np.uint16).tolist() == whole(text)
+        assert len(encoder.words) + len(encoder.older) <= 2 * (3 + 4)
+
+
 def check(spark, root):
     whole = reference("word_bpe_49k.json")
     want = {r.doc_id: [*whole(r.text or ""), 1] for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
