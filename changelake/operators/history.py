@@ -85,6 +85,22 @@ def write_effects(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
     return r.select(F.col(OP).alias("op"), effect.alias("effect"))
 
 
+def erase_deleted(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
+                  bucket_ms: int = HOUR_MS) -> DataFrame:
+    """The distinct events of a log without the values of ``columns`` written before a key's last delete.
+
+    An event up to that delete keeps its cells but loses their values, also if
+    it arrived later.  Events after it, and all other columns, stay as they are.
+    """
+    is_del = F.col(OP) == F.lit(delete_op)
+    ev = log.distinct().withColumn("__key", cell_value(key))
+    r = running(ev, ["__key"], _order(), time_bucket(F.col(TS), bucket_ms), [Running("__deleted", F.when(is_del, 1), "max", "after")])
+    gone = is_del | F.col("__deleted").isNotNull()
+    none = lambda c: F.lit(None).cast(log.schema[c].dataType["value"].dataType)
+    return r.select(*[F.when(gone, F.col(c).withField("value", none(c))).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+                      for c in log.columns])
+
+
 def late_events(log: DataFrame, key: str, seq_bucket: int = 1_000_000) -> DataFrame:
     """Events that arrived (by ``__seq``) after a newer write to the same key.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,23 @@ def run_checks(models: Mapping[str, DataFrame], spec: Mapping[str, Mapping[str,
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def key_report(df: DataFrame, key: str) -> DataFrame:
+    """One row: ``model_rows``, ``unique_failures`` (distinct keys on several rows) and ``not_null_failures`` (rows without a key)."""
+    per_key = df.groupBy(key).agg(F.count("*").alias("n"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return per_key.agg(total(F.col("n")).alias("model_rows"),
+                       F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("unique_failures"),
+                       total(F.when(F.col(key).isNull(), F.col("n"))).alias("not_null_failures"))
+
+
+def broken_references(df: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row: ``relationship_failures``, the rows whose column names no existing key, summed over columns.
+
+    ``references`` maps a column to the table and key that it refers to.  Equal
+    references are counted before the join, so a frequent one is one row of it.
+    """
+    missing = [df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("key")).agg(F.count("*").alias("n"))
+               .join(table.select(F.col(key).alias("key")), "key", "left_anti") for c, (table, key) in references.items()]
+    return reduce(DataFrame.unionByName, missing).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("relationship_failures"))

@@ -206,6 +206,12 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
     return history.late_events(landed(spark, root, "customers"), "customer_id")
 
 
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customers log rewritten at a new location, without names, addresses and emails from before a deletion."""
+    key, columns = SHOP_TABLES["customers"]
+    return materialize_table(history.erase_deleted(landed(spark, root, "customers"), key, columns), new_run_dir(spark, "erased_customers"))
+
+
 def change_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of customer edits separated by more than thirty minutes of quiet."""
     return history.change_sessions(landed(spark, root, "customers"), "customer_id", 1_800_000)
