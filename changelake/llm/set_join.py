@@ -33,6 +33,8 @@ from changelake.llm.near_dedup import connected_components, missed_links, shingl
 COMPARISON_COST = 20
 # A key with more than this share of all entries is dealt over several tasks.
 HOT_SHARE = 10_000
+# Sets that a task remembers while it looks for links that say nothing new.
+NODES_IN_MEMORY = 1 << 19
 
 
 def overlap(n, percent: int):
@@ -173,6 +175,29 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return map_batches(near.select("a", "b", "x", "y"), "a long, b long", lambda: each)
 
 
+def spanning(links: DataFrame) -> DataFrame:
+    """The links ``a``, ``b`` without those whose ends others of the same task already join."""
+    def thin(batches):
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while (up := above.get(x, x)) != x:
+                above[x] = x = above.get(up, up)
+            return x
+
+        for batch in batches:
+            new = []
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                a, b = top(a), top(b)
+                above[a] = b
+                new.append(a != b)
+            if len(above) > NODES_IN_MEMORY:
+                above.clear()
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    return links.select("a", "b").mapInArrow(thin, "a long, b long")
+
+
 def set_components(full: DataFrame, percent: int) -> DataFrame:
     """``uid`` and ``component`` of the sets that share a list with others."""
     ordered = rare_first(full)
@@ -189,8 +214,8 @@ def set_components(full: DataFrame, percent: int) -> DataFrame:
     # Then only lists whose sets are still apart need more.
     apart = members.join(parts, "id").join(parts.select(F.col("id").alias("pivot"), F.col("component").alias("other")), "pivot") \
         .where("component <> other").select(*ends("id", "pivot")).distinct()
-    links = staged(links.union(confirmed(apart, full, percent)), "more_links")
-    links = links.union(missed_links(members, connected_components(links), full, percent))
+    links = staged(links.union(spanning(confirmed(apart, full, percent))), "more_links")
+    links = links.union(spanning(missed_links(members, connected_components(links), full, percent)))
     return connected_components(links).withColumnRenamed("id", "uid")
 
 
