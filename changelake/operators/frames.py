@@ -1,9 +1,8 @@
 """Framed Avro messages: ``0x00``, a 4-byte big-endian schema id, one record.
 
-Header fields are plain Spark expressions.  Record decoding and encoding run
-in Arrow-batched pandas UDFs over a small per-record codec, because this
-Spark build has no Avro functions; the registered writer schemas are a
-bounded metadata table read once at plan time.
+Headers and records are read and written by column expressions.  The registered
+writer schemas are a small metadata table, read once at plan time; each gives the
+expression for its own records.
 """
 
 from __future__ import annotations
@@ -12,11 +11,9 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -24,20 +21,15 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
-from pyspark import cloudpickle
-
-from changelake.functions import avro_codec
+from changelake.functions import avro
 from changelake.functions.binary import HEADER_BYTES, frame_header, frame_magic, frame_schema_id, payload_length, strip_frame
-
-# Ship the codec inside the pickled UDFs so executors need no install of this package.
-cloudpickle.register_pickle_by_value(avro_codec)
+from changelake.operators.envelopes import project_once
 
 IDENTITY = ("topic", "partition", "offset")
 
@@ -75,110 +67,68 @@ def registered_versions(schemas: DataFrame, subject: str) -> list[Registered]:
     return sorted((Registered(r.version, r.schema_id, r.schema) for r in rows), key=lambda r: r.version)
 
 
-def avro_to_spark(t) -> DataType:
-    """Spark type for a parsed Avro type (unions with null become nullable)."""
-    if isinstance(t, list):
-        branches = [b for b in t if b != "null"]
-        if len(branches) == 1:
-            return avro_to_spark(branches[0])
-        return StringType()
-    if isinstance(t, dict):
-        if t.get("logicalType") in ("timestamp-millis", "timestamp-micros"):
-            return TimestampType()
-        kind = t["type"]
-        if kind == "record":
-            return StructType([StructField(f["name"], avro_to_spark(f["type"])) for f in t["fields"]])
-        if kind == "array":
-            return ArrayType(avro_to_spark(t["items"]))
-        if kind == "map":
-            return MapType(StringType(), avro_to_spark(t["values"]))
-        if kind == "enum":
-            return StringType()
-        if kind == "fixed":
-            return BinaryType()
-        return avro_to_spark(kind)
-    return {"null": StringType(), "boolean": BooleanType(), "int": IntegerType(), "long": LongType(),
-            "float": FloatType(), "double": DoubleType(), "bytes": BinaryType(), "string": StringType()}[t]
-
-
-def _timestamp_fields(t) -> dict:
-    """Fields holding epoch times (timestamp-millis / -micros) -> divisor to seconds."""
-    out = {}
-    for f in t["fields"]:
-        branches = f["type"] if isinstance(f["type"], list) else [f["type"]]
-        for b in branches:
-            if isinstance(b, dict) and b.get("logicalType") == "timestamp-millis":
-                out[f["name"]] = 1_000
-            if isinstance(b, dict) and b.get("logicalType") == "timestamp-micros":
-                out[f["name"]] = 1_000_000
-    return out
+def epoch_unit(t: dict | list) -> str | None:
+    """The logical type of a field that holds epoch times."""
+    branches = t if isinstance(t, list) else [t]
+    return next((b["logicalType"] for b in branches if b.get("logicalType") in ("timestamp-millis", "timestamp-micros")), None)
 
 
-def reader_struct(versions: Sequence[Registered]) -> StructType:
-    """Union of record fields over versions; the newest version's order first."""
-    fields: dict[str, DataType] = {}
+def record_fields(versions: Sequence[Registered]) -> dict[str, dict | list]:
+    """Fields of all versions with their newest types; the newest version's order first."""
+    fields: dict[str, dict | list] = {}
     for r in sorted(versions, key=lambda r: -r.version):
-        for f in avro_codec.parse_schema(r.schema)["fields"]:
-            fields.setdefault(f["name"], avro_to_spark(f["type"]))
-    return StructType([StructField(n, t) for n, t in fields.items()])
+        for f in avro.parse_schema(r.schema)["fields"]:
+            fields.setdefault(f["name"], f["type"])
+    return fields
 
 
-def _raw_struct(record: StructType) -> StructType:
-    """Decoded record with epoch times kept as raw longs (exact round trips)."""
-    return StructType([StructField(f.name, LongType() if isinstance(f.dataType, TimestampType) else f.dataType)
-                       for f in record.fields])
+def reader_struct(versions: Sequence[Registered]) -> StructType:
+    """The columns that records of any version are read into."""
+    return StructType([StructField(name, TimestampType() if epoch_unit(t) else avro.spark_type(t))
+                       for name, t in record_fields(versions).items()])
 
 
-def decode_records(payload: Column, schema_id: Column, versions: Sequence[Registered],
-                   record: StructType) -> Column:
-    """Decode ``payload`` with the writer schema registered under ``schema_id``.
+def decode_records(df: DataFrame, payload: Column, schema_id: Column, versions: Sequence[Registered], alias: str = "__rec") -> DataFrame:
+    """Add the record in ``payload``, read with the writer schema registered under ``schema_id``.
 
-    Returns the reader fields (raw epoch longs), or null when the id is not
-    registered or the bytes are not exactly one record.  The UDF is marked
-    nondeterministic only so that Catalyst evaluates it once instead of
-    copying it into later filters.
+    It has the fields of all versions (epoch times as numbers), and is null when the id is
+    It has the fields of all versions (epoch times as numbers), and is null when the id is
+    not registered or the bytes are not exactly one record.  Fields are read one after the
+    other, each in a projection of its own, as each starts where the one before it ends.
+    Versions that begin with the same types share these reads.
     """
-    readers = {r.schema_id: avro_codec.compile_reader(avro_codec.parse_schema(r.schema)) for r in versions}
-    raw = _raw_struct(record)
-    names = raw.fieldNames()
-    flagged = StructType(raw.fields + [StructField("__ok", BooleanType())])
-    # Fields read as text (enums, unions of several types) take any value's JSON text.
-    as_text = {f.name for f in raw.fields if isinstance(f.dataType, StringType)}
-
-    @F.pandas_udf(flagged)
-    def decode(payloads: pd.Series, ids: pd.Series) -> pd.DataFrame:
-        cols: dict[str, list] = {n: [] for n in names}
-        ok = []
-        for buf, sid in zip(payloads, ids):
-            reader = None if sid is None or pd.isna(sid) else readers.get(int(sid))
-            rec = avro_codec.try_decode_compiled(buf, reader) if reader is not None else None
-            ok.append(rec is not None)
-            for n in names:
-                v = None if rec is None else rec.get(n)
-                if n in as_text and v is not None and not isinstance(v, str):
-                    v = json.dumps(v, default=str)
-                cols[n].append(v)
-        out = {n: pd.Series(cols[n], dtype="object") for n in names}
-        out["__ok"] = pd.Series(ok, dtype="bool")
-        return pd.DataFrame(out)
-
-    dec = decode.asNondeterministic()(payload, schema_id.cast("long"))
-    return F.when(dec.getField("__ok"), F.struct(*[dec.getField(n).alias(n) for n in names]))
+    schemas = {r.schema_id: avro.parse_schema(r.schema)["fields"] for r in versions}
+    starts = {k: [json.dumps([f["type"] for f in fields[:n]], sort_keys=True) for n in range(len(fields) + 1)] for k, fields in schemas.items()}
+    read = {"[]": "__read_0"}
+    steps = df.select("*", payload.alias("__data"), F.when(schema_id.isin(*schemas), F.struct(F.lit(1).alias("next"))).alias("__read_0"))
+    data = F.col("__data")
+    for n in range(1, max(map(len, starts.values()), default=0)):
+        new = {starts[k][n]: (starts[k][n - 1], fields[n - 1]["type"]) for k, fields in schemas.items() if n <= len(fields)}
+        columns = []
+        for start, (before, kind) in new.items():
+            columns.append(avro.read_value(kind, data, F.col(f"{read[before]}.next")).alias(f"__read_{len(read)}"))
+            read[start] = f"__read_{len(read)}"
+        steps = steps.select("*", *columns)
+    wanted = {name: avro.spark_type(t) for name, t in record_fields(versions).items()}
+    record = F.lit(None).cast(StructType([StructField(name, t) for name, t in wanted.items()]))
+    for k, fields in schemas.items():
+        at = {f["name"]: read[starts[k][n]] for n, f in enumerate(fields, 1)}
+        values = [(F.col(f"{at[name]}.value") if name in at else F.lit(None)).cast(t).alias(name) for name, t in wanted.items()]
+        whole = F.col(f"{read[starts[k][-1]]}.next") == F.octet_length(data) + 1
+        record = F.when((schema_id == F.lit(k)) & whole, F.struct(*values)).otherwise(record)
+    return project_once(steps, [*[F.col(f"`{c}`") for c in df.columns], record.alias(alias)])
 
 
 def decode_framed(messages: DataFrame, versions: Sequence[Registered]) -> DataFrame:
     """Distinct messages with header fields, the first failure reason (if
     any), the matched version and the decoded record (``__rec``)."""
-    record = reader_struct(versions)
     by_id = F.create_map(*[x for r in versions for x in (F.lit(r.schema_id).cast("long"), F.lit(r.version))]) \
         if versions else F.create_map().cast("map<bigint,int>")
     v = F.col("value")
     m = messages.where(v.isNotNull()).select(*IDENTITY, "key", "value", "timestamp").distinct()
     sid = frame_schema_id(v)
     version = F.try_element_at(by_id, sid)
-    rec = decode_records(strip_frame(v), F.when(version.isNotNull(), sid), versions, record)
-    out = m.select(*IDENTITY, "key", "value", "timestamp", sid.alias("schema_id"), version.alias("schema_version"),
-                   F.when(F.octet_length(v) >= HEADER_BYTES, rec).alias("__rec"))
+    out = decode_records(m.select("*", sid.alias("schema_id"), version.alias("schema_version")), strip_frame(v), F.col("schema_id"), versions)
     reason = (F.when(F.octet_length(v) < HEADER_BYTES, F.lit("too_short"))
               .when(frame_magic(v) != F.lit(0), F.lit("bad_magic"))
               .when(F.col("schema_version").isNull(), F.lit("unknown_schema"))
@@ -187,44 +137,17 @@ def decode_framed(messages: DataFrame, versions: Sequence[Registered]) -> DataFr
 
 
 def record_columns(versions: Sequence[Registered], rec: str = "__rec") -> list[Column]:
-    """Reader fields of ``rec`` as columns; epoch fields become timestamps."""
-    record = reader_struct(versions)
-    divisors: dict[str, int] = {}
-    for r in versions:
-        divisors.update(_timestamp_fields(avro_codec.parse_schema(r.schema)))
-    cols = []
-    for f in record.fields:
-        c = F.col(f"{rec}.{f.name}")
-        if isinstance(f.dataType, TimestampType):
-            c = F.timestamp_millis(c) if divisors.get(f.name, 1000) == 1000 else F.timestamp_micros(c)
-        cols.append(c.alias(f.name))
-    return cols
-
-
-def record_json(record: Column, schema_id: Column, versions: Sequence[Registered]) -> Column:
-    """A decoded record as JSON text holding only its writer version's fields."""
-    out = F.lit(None).cast("string")
-    for r in versions:
-        names = [f["name"] for f in avro_codec.parse_schema(r.schema)["fields"]]
-        out = F.when(schema_id == F.lit(r.schema_id),
-                     F.to_json(F.struct(*[record.getField(n).alias(n) for n in names]))).otherwise(out)
-    return out
+    """Fields of ``rec`` as columns; epoch times become timestamps."""
+    to_time = {"timestamp-millis": F.timestamp_millis, "timestamp-micros": F.timestamp_micros}
+    return [to_time.get(epoch_unit(t), lambda c: c)(F.col(f"{rec}.`{name}`")).alias(name) for name, t in record_fields(versions).items()]
 
 
 def encode_records(record: Column, schema_id: Column, versions: Sequence[Registered]) -> Column:
-    """Frame and encode decoded records with the schema registered as ``schema_id``.
-
-    Records travel as JSON text (see :func:`record_json`) so 64-bit integers
-    and nulls stay exact through the Arrow batch.
-    """
-    parsed = {r.schema_id: avro_codec.parse_schema(r.schema) for r in versions}
-
-    @F.pandas_udf(BinaryType())
-    def encode(records: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([avro_codec.encode(json.loads(rec), parsed[int(sid)]) for rec, sid in zip(records, ids)],
-                         dtype="object")
-
-    return F.concat(frame_header(schema_id), encode(record_json(record, schema_id, versions), schema_id.cast("long")))
+    """Frame and encode decoded records with the schema registered as ``schema_id``."""
+    out = F.lit(None).cast("binary")
+    for r in versions:
+        out = F.when(schema_id == F.lit(r.schema_id), avro.write_value(avro.parse_schema(r.schema), record)).otherwise(out)
+    return F.concat(frame_header(schema_id), out)
 
 
 def schema_fields(schema_text: Column) -> Column:
@@ -280,9 +203,8 @@ def decode_avro(df: DataFrame, schema_json: str, col: str = "value", alias: str
     """Decode Avro records in ``col`` with one writer schema, permissively:
     records that do not decode become null structs and are kept."""
     version = Registered(1, 0, schema_json)
-    record = reader_struct([version])
     payload = strip_frame(F.col(col)) if strip_header else F.col(col)
-    out = df.withColumn("__rec", decode_records(payload, F.lit(0), [version], record))
+    out = decode_records(df, payload, F.lit(0), [version])
     data = F.when(F.col("__rec").isNotNull(), F.struct(*record_columns([version])))
     return out.withColumn(alias, data).drop("__rec")
 
@@ -298,12 +220,8 @@ def frame_flags(messages: DataFrame, versions: Sequence[Registered]) -> DataFram
     """Per message (repeats kept, so usable in streams): identity, arrival
     time, whether the value is null and whether it is valid as in
     :func:`decode_framed` (a registered schema id whose record decodes exactly)."""
-    by_id = F.create_map(*[x for r in versions for x in (F.lit(r.schema_id).cast("long"), F.lit(r.version))]) \
-        if versions else F.create_map().cast("map<bigint,int>")
     v = F.col("value")
     framed = F.coalesce(F.octet_length(v) >= HEADER_BYTES, F.lit(False)) & (frame_magic(v) == F.lit(0))
-    sid = frame_schema_id(v)
-    registered = F.try_element_at(by_id, sid).isNotNull()
-    rec = decode_records(strip_frame(v), F.when(framed & registered, sid), versions, reader_struct(versions))
-    return messages.select(*IDENTITY, "timestamp", v.isNull().alias("value_is_null"),
-                           F.coalesce(framed & registered & rec.isNotNull(), F.lit(False)).alias("decodable"))
+    decoded = decode_records(messages.select(*IDENTITY, "timestamp", "value"), strip_frame(v), frame_schema_id(v), versions)
+    return decoded.select(*IDENTITY, "timestamp", v.isNull().alias("value_is_null"),
+                          F.coalesce(framed & F.col("__rec").isNotNull(), F.lit(False)).alias("decodable"))

@@ -151,11 +151,10 @@ def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newe
     once at start), expand its fields and append them to a Parquet table."""
     messages = read_topics(spark, source_root, table, None, stream=True, fmt=fmt, options=options,
                            max_files_per_trigger=max_files_per_trigger)
-    record = frames.reader_struct([newest])
-    rec = frames.decode_records(frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest], record)
 
     def per_batch(new: DataFrame, batch_id: int) -> None:
-        decoded = new.where(F.col("value").isNotNull()).select(rec.alias("__rec"))
+        records = new.where(F.col("value").isNotNull()).select("value")
+        decoded = frames.decode_records(records, frames.strip_frame(F.col("value")), F.lit(newest.schema_id), [newest])
         write_batch(decoded.select(*frames.record_columns([newest])), f"{out_root}/data", batch_id)
 
     writer = write_each_once(messages, per_batch, f"{out_root}/_seen").option("checkpointLocation", f"{out_root}/_checkpoint")

@@ -1,11 +1,4 @@
-"""A small Avro binary reader and writer used inside Arrow-batched UDFs.
-
-Spark distributes the work (one call per Arrow batch); this module only turns
-one record's bytes into Python values and back.  It follows the Avro 1.x
-binary encoding: zig-zag varints for int and long, little-endian IEEE floats,
-length-prefixed bytes and UTF-8 strings, union branch indexes, and blocked
-arrays and maps.  A record decodes only when it consumes exactly its bytes.
-"""
+"""Plain Avro binary reader and writer, used for the expected answers and for test input."""
 
 from __future__ import annotations
 
@@ -156,74 +149,6 @@ def _read(r: _Reader, s: Any) -> Any:
     raise AvroDecodeError(f"unsupported type {t}")
 
 
-def compile_reader(schema: Any):
-    """A reader function for a parsed schema, resolved once instead of per value."""
-    t = _type_of(schema)
-    if t == "null":
-        return lambda r: None
-    if t == "boolean":
-        def boolean(r):
-            b = r.take(1)[0]
-            if b > 1:
-                raise AvroDecodeError("bad boolean")
-            return b == 1
-        return boolean
-    if t == "long":
-        return _Reader.long
-    if t == "int":
-        def int32(r):
-            v = r.long()
-            if not -(1 << 31) <= v < (1 << 31):
-                raise AvroDecodeError("int out of range")
-            return v
-        return int32
-    if t == "float":
-        return lambda r: struct.unpack("<f", r.take(4))[0]
-    if t == "double":
-        return lambda r: struct.unpack("<d", r.take(8))[0]
-    if t == "bytes":
-        return lambda r: r.take(r.long())
-    if t == "string":
-        def string(r):
-            try:
-                return r.take(r.long()).decode("utf-8")
-            except UnicodeDecodeError as e:
-                raise AvroDecodeError("invalid UTF-8") from e
-        return string
-    if t == "union":
-        branches = [compile_reader(b) for b in schema]
-
-        def union(r):
-            i = r.long()
-            if not 0 <= i < len(branches):
-                raise AvroDecodeError("union branch out of range")
-            return branches[i](r)
-        return union
-    if t in ("record", "error"):
-        fields = [(f["name"], compile_reader(f["type"])) for f in schema["fields"]]
-        return lambda r: {name: read(r) for name, read in fields}
-    # Enums, fixed, arrays and maps are rare; the generic reader handles them.
-    return lambda r: _read(r, schema)
-
-
-def decode_compiled(buf: bytes, reader) -> Any:
-    """Decode one record with a compiled reader; it must use exactly ``buf``."""
-    r = _Reader(buf)
-    value = reader(r)
-    if r.pos != len(buf):
-        raise AvroDecodeError("trailing bytes")
-    return value
-
-
-def try_decode_compiled(buf: bytes | None, reader) -> Any:
-    if buf is None:
-        return None
-    try:
-        return decode_compiled(buf, reader)
-    except (AvroDecodeError, struct.error):
-        return None
-
-
 def decode(buf: bytes, schema: Any) -> Any:
     """Decode one record; raise AvroDecodeError unless it uses exactly ``buf``."""
     r = _Reader(buf)
@@ -328,8 +253,3 @@ def encode(value: Any, schema: Any) -> bytes:
     out = bytearray()
     _write(out, schema, value)
     return bytes(out)
-
-
-def record_fields(schema: Any) -> list[tuple[str, Any]]:
-    """Top-level ``(name, type)`` pairs of a record schema."""
-    return [(f["name"], f["type"]) for f in schema["fields"]]

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from changelake.functions import avro_codec
+import avro_bytes
 from changelake.plans import legacy
 from helpers import read_rows, rows_of
 
@@ -12,13 +12,13 @@ V1 = '{"type":"record","name":"M","fields":[{"name":"id","type":"long"},{"name":
 
 
 def test_codec_vectors():
-    s = avro_codec.parse_schema(V1)
-    assert avro_codec.decode(bytes.fromhex("D80404C3A5"), s) == {"id": 300, "text": "å"}
-    assert avro_codec.decode(bytes.fromhex("02046869"), s) == {"id": 1, "text": "hi"}
-    assert avro_codec.try_decode(bytes.fromhex("0204686900"), s) is None  # trailing byte
-    assert avro_codec.try_decode(bytes.fromhex("020468"), s) is None  # truncated
+    s = avro_bytes.parse_schema(V1)
+    assert avro_bytes.decode(bytes.fromhex("D80404C3A5"), s) == {"id": 300, "text": "å"}
+    assert avro_bytes.decode(bytes.fromhex("02046869"), s) == {"id": 1, "text": "hi"}
+    assert avro_bytes.try_decode(bytes.fromhex("0204686900"), s) is None  # trailing byte
+    assert avro_bytes.try_decode(bytes.fromhex("020468"), s) is None  # truncated
     for rec in [{"id": -1, "text": ""}, {"id": 2**62, "text": "tab\there \"q\" 日本 💡"}]:
-        assert avro_codec.decode(avro_codec.encode(rec, s), s) == rec
+        assert avro_bytes.decode(avro_bytes.encode(rec, s), s) == rec
 
 
 def test_frame_header_parsing(spark):
@@ -44,7 +44,7 @@ def expected(root):
     versions = {}
     for r in read_rows(root, "schema_versions"):
         if r["subject"] == legacy.AVRO_SUBJECT:
-            versions[r["schema_id"]] = (r["version"], avro_codec.parse_schema(r["schema"]))
+            versions[r["schema_id"]] = (r["version"], avro_bytes.parse_schema(r["schema"]))
     msgs = {}
     for r in read_rows(root, "avro_messages"):
         msgs[(r["topic"], r["partition"], r["offset"])] = r
@@ -61,7 +61,7 @@ def expected(root):
             bad[ident] = "unknown_schema"
         else:
             version, schema = versions[int.from_bytes(v[1:5], "big")]
-            rec = avro_codec.try_decode(v[5:], schema)
+            rec = avro_bytes.try_decode(v[5:], schema)
             if rec is None:
                 bad[ident] = "undecodable"
             else:
@@ -100,13 +100,13 @@ def test_ingest_with_newest_schema(spark, root):
 
     newest = max((r for r in read_rows(root, "schema_versions") if r["subject"] == legacy.AVRO_SUBJECT),
                  key=lambda r: r["version"])
-    schema = avro_codec.parse_schema(newest["schema"])
+    schema = avro_bytes.parse_schema(newest["schema"])
     _, _, msgs = expected(root)
     want = Counter()
     for r in msgs.values():
         if r["value"] is None:
             continue
-        rec = avro_codec.try_decode(r["value"][5:], schema)
+        rec = avro_bytes.try_decode(r["value"][5:], schema)
         want[(rec["id"], rec["text"], rec["lang"], rec["sent_ms"]) if rec else (None, None, None, None)] += 1
     def millis(ts):
         return None if ts is None else round(ts.replace(tzinfo=timezone.utc).timestamp() * 1000)

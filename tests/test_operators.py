@@ -141,7 +141,7 @@ def test_catalog_tables(spark):
 
 
 def test_avro_reader_types(spark):
-    from changelake.functions import avro_codec
+    import avro_bytes
     from changelake.operators.frames import decode_avro
 
     schema = ('{"type":"record","name":"R","fields":['
@@ -149,10 +149,10 @@ def test_avro_reader_types(spark):
               '{"name":"color","type":{"type":"enum","name":"C","symbols":["RED","BLUE"]}},'
               '{"name":"tags","type":{"type":"array","items":"string"}},'
               '{"name":"at","type":{"type":"long","logicalType":"timestamp-millis"}}]}')
-    parsed = avro_codec.parse_schema(schema)
+    parsed = avro_bytes.parse_schema(schema)
     recs = [{"mixed": 7, "color": "BLUE", "tags": ["a", "b"], "at": 1_700_000_000_000},
             {"mixed": "x", "color": "RED", "tags": [], "at": 0}]
-    df = spark.createDataFrame([(avro_codec.encode(r, parsed),) for r in recs], "value binary")
+    df = spark.createDataFrame([(avro_bytes.encode(r, parsed),) for r in recs], "value binary")
     got = [r.data for r in decode_avro(df, schema, strip_header=False).collect()]
     assert [(g.mixed, g.color, g.tags) for g in got] == [("7", "BLUE", ["a", "b"]), ("x", "RED", [])]
     assert got[1].at is not None

@@ -1,14 +1,20 @@
 """Property checks: state ignores row order and repeats, capture/merge round
-trips, and the Avro codec reverses itself."""
+trips, and Avro columns reverse each other."""
 
+import json
+import math
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+import avro_bytes
 from bruteforce import current
-from changelake.functions import avro_codec
+from changelake.functions import avro
 from changelake.operators.capture import capture_changes, merge_changes
+from changelake.operators.frames import Registered, decode_records
 from changelake.operators.state import current_state
 from helpers import rows_of
 
@@ -69,16 +75,50 @@ V3 = ('{"type":"record","name":"Message","fields":[{"name":"id","type":"long"},{
       '{"name":"sent_ms","type":["null",{"type":"long","logicalType":"timestamp-millis"}],"default":null}]}')
 
 
-@given(rec=record)
-def test_codec_round_trip(rec):
-    s = avro_codec.parse_schema(V3)
-    assert avro_codec.decode(avro_codec.encode(rec, s), s) == rec
-
-
-@given(rec=record, cut=st.integers(0, 12), pad=st.booleans())
-def test_compiled_reader_agrees(rec, cut, pad):
-    s = avro_codec.parse_schema(V3)
-    reader = avro_codec.compile_reader(s)
-    buf = avro_codec.encode(rec, s)
-    buf = buf[: max(0, len(buf) - cut)] + (b"\x00" if pad else b"")
-    assert avro_codec.try_decode_compiled(buf, reader) == avro_codec.try_decode(buf, s)
+damage = st.tuples(st.integers(0, 12), st.booleans())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(recs=st.lists(st.tuples(record, damage), min_size=20, max_size=80))
+def test_avro_columns_read_and_write_as_plain_code(spark, recs):
+    schema = avro_bytes.parse_schema(V3)
+    whole = [avro_bytes.encode(rec, schema) for rec, _ in recs]
+    bufs = whole + [buf[: max(0, len(buf) - cut)] + (b"\x00" if pad else b"") for buf, (_, (cut, pad)) in zip(whole, recs)]
+    parsed = avro.parse_schema(V3)
+    df = decode_records(spark.createDataFrame(list(enumerate(bufs)), "n int, buf binary"), F.col("buf"), F.lit(7), [Registered(1, 7, V3)], "rec")
+    for r in df.withColumn("again", avro.write_value(parsed, F.col("rec"))).collect():
+        want = avro_bytes.try_decode(bufs[r.n], schema)
+        assert (r.rec and r.rec.asDict()) == want
+        if want:
+            assert bytes(r.again) == avro_bytes.encode(want, schema)
+
+
+def test_avro_columns_of_every_type(spark):
+    text = json.dumps({"type": "record", "name": "All", "fields": [
+        {"name": "f", "type": "float"}, {"name": "d", "type": "double"}, {"name": "ok", "type": "boolean"}, {"name": "n", "type": "int"},
+        {"name": "raw", "type": "bytes"}, {"name": "id", "type": {"type": "fixed", "name": "Id", "size": 2}}, {"name": "other", "type": "Id"},
+        {"name": "color", "type": {"type": "enum", "name": "Color", "symbols": ["RED", "BLUE"]}},
+        {"name": "counts", "type": {"type": "map", "values": "long"}},
+        {"name": "points", "type": {"type": "array", "items": {"type": "record", "name": "P", "fields": [{"name": "x", "type": ["null", "long"]}]}}}]})
+    numbers = [0.0, -0.0, 1.5, -2.0**-1074, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, math.inf, -math.inf, 0.1, -1e300]
+    small = [0.0, 1.5, -2.0**-149, 2.0**-126, 3.4028234663852886e38, math.inf]
+    recs = [{"f": small[k % len(small)], "d": d, "ok": k % 2 == 0, "n": -k, "raw": b"\xff" * k, "id": b"ab", "other": b"\x00\x01", "color": ["RED", "BLUE"][k % 2],
+             "counts": {str(j): j - 3 for j in range(k)}, "points": [{"x": j if j % 3 else None} for j in range(k)]} for k, d in enumerate(numbers)]
+    schema, parsed = avro_bytes.parse_schema(text), avro.parse_schema(text)
+    df = spark.createDataFrame([(avro_bytes.encode(r, schema),) for r in recs], "buf binary").coalesce(1)
+    rows = decode_records(df, F.col("buf"), F.lit(7), [Registered(1, 7, text)], "rec")
+    assert [r.rec.asDict(True) for r in rows.collect()] == recs
+    written = {"type": "record", "fields": parsed["fields"][2:]}
+    same = rows.select((avro.write_value(written, F.col("rec")) == F.expr("substring(buf, 13)")).alias("same"))
+    assert all(r.same for r in same.collect())
+    with pytest.raises(ValueError, match="double"):
+        avro.write_value({"type": "double"}, F.col("x"))
+
+
+def test_avro_array_in_sized_blocks(spark):
+    text = '{"type": "record", "name": "R", "fields": [{"name": "a", "type": {"type": "array", "items": "long"}}]}'
+    # Two blocks, the first with its size in bytes; then a count without items; then a huge count.
+    bufs = [bytes.fromhex("03040204020600"), bytes.fromhex("04"), bytes.fromhex("FFFFFFFFFFFFFFFFFF01")]
+    df = spark.createDataFrame([(b,) for b in bufs], "buf binary").coalesce(1)
+    rows = decode_records(df, F.col("buf"), F.lit(7), [Registered(1, 7, text)], "rec").collect()
+    assert [r.rec and r.rec.a for r in rows] == [[1, 2, 3], None, None]

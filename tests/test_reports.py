@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from bruteforce import current, events_by_key, written
-from changelake.functions import avro_codec
+import avro_bytes
 from changelake.plans import inventory, legacy, messages, state
 from helpers import norm, read_rows, rows_of
 
@@ -122,7 +122,7 @@ def test_schema_evolution_report(spark, root):
 
 
 def test_messages_per_language(spark, root):
-    versions = {r["schema_id"]: avro_codec.parse_schema(r["schema"]) for r in read_rows(root, "schema_versions")
+    versions = {r["schema_id"]: avro_bytes.parse_schema(r["schema"]) for r in read_rows(root, "schema_versions")
                 if r["subject"] == legacy.AVRO_SUBJECT}
     msgs = {(r["topic"], r["partition"], r["offset"]): r for r in read_rows(root, "avro_messages")}
     groups = defaultdict(list)
@@ -130,7 +130,7 @@ def test_messages_per_language(spark, root):
         v = r["value"]
         if v is None or len(v) < 5 or v[0] != 0 or int.from_bytes(v[1:5], "big") not in versions:
             continue
-        rec = avro_codec.try_decode(v[5:], versions[int.from_bytes(v[1:5], "big")])
+        rec = avro_bytes.try_decode(v[5:], versions[int.from_bytes(v[1:5], "big")])
         if rec is not None:
             groups[rec.get("lang")].append(len(rec["text"]))
     want = Counter((k, len(v), norm(sum(v) / len(v))) for k, v in groups.items())
