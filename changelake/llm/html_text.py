@@ -30,7 +30,7 @@ STRUCTURE = {"html", "head", "body", "header", "footer", "nav", "aside", "main",
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre", "hr",
           "figcaption", "address", "summary", "legend", "title", "option"}
 # Elements whose content is no text of the page, and those that hold controls.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "button", "object", "canvas", "math"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "button", "object", "canvas", "annotation", "annotation-xml"}
 APART = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
 NAMES = re.compile(r"(^|(?<!with)(?<!has)(?<!no)[^a-z])(ad|ads|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|side|widget|related|"
                    r"recommend\w*|footer|comments?|commentlist|repl(y|ies)|respond|disqus|cookies?|consent|notice|alert|popup|"
@@ -40,6 +40,9 @@ MAIN = {"article", "main"}
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^<>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SIGNS = {"class": "", "id": "=", "role": "@"}  # what stands before these in a path
+COMMENTS = re.compile(r"(^|[^a-z])(comments?|commentlist|repl(y|ies)|respond|disqus)($|[^a-z])")
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\Z")  # a slash that doesn't end an unquoted address
+LAYOUT = 4  # an element named like a sidebar or a menu is the page's frame if it holds over so many times the other main text
 PATH_DEPTH = 64  # elements in a path; deeper ones belong to the last of these
 # Text belongs to the template if its class has so many words and tags, and lies on so many pages and half of the host's.
 CLASS_SIZE, CLASS_PAGES = 3, 3
@@ -71,7 +74,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
         closing, name = match[1], (match[2] or "").lower()
         if not name:
             continue
-        if name in HIDDEN and not closing and not match[3].endswith("/"):
+        if name in HIDDEN and not closing and not SELF_CLOSED.search(match[3]):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             text.append(" ")
@@ -86,7 +89,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
                     if last == name:
                         break
             else:
-                marks = " ".join(SIGNS[kind.lower()] + word for kind, a, b, c in ATTRIBUTE.findall(match[3] or "") for word in (a or b or c).lower().split())
+                marks = " ".join(SIGNS[kind.lower()] + word for kind, a, b, c in ATTRIBUTE.findall(match[3] or "") for word in (a or b or c).lower().replace("/", "|").split())
                 stack.append((name, f"{name}[{' '.join(re.sub(r'[0-9]+', '#', marks).split())}]" if marks else name))
                 opened[name] += 1
             path = "/".join(label for _, label in stack[:PATH_DEPTH])
@@ -122,17 +125,57 @@ def marks_in_main(slot: str) -> set[str]:
     return {mark for label in labels[first + 1:] for mark in telling_marks(label)}
 
 
-def set_apart(slot: str, template: dict[str, bool]) -> bool:
+@lru_cache(10000)
+def named_apart(label: str) -> bool:
+    """Whether the classes or ids of an element outside of the main text name something beside it."""
+    name, _, marks = label.partition("[")
+    return name not in {"html", "body"} and bool(HEADERS.search(marks) or not is_main(label) and NAMES.search(marks))
+
+
+@lru_cache(1000)
+def wrapper_ends(slot: str) -> tuple[int, ...]:
+    """Where in a slot's path the elements end that only their classes or ids set apart, outermost first."""
+    ends, at = [], -1
+    for label in slot.split("/"):
+        at += len(label) + 1
+        if named_apart(label):
+            ends.append(at)
+        if is_main(label):
+            break
+    return tuple(ends)
+
+
+def named_wrapper(slot: str, layout: set[str]) -> str | None:
+    """The path of the outermost such element around a slot, without those known as the page's frame."""
+    return next((slot[:end] for end in wrapper_ends(slot) if slot[:end] not in layout), None)
+
+
+@lru_cache(1000)
+def beside_main(slot: str) -> bool:
+    return any(label.partition("[")[0] in APART or about_comments(label) for label in slot.split("/"))
+
+
+def set_apart(slot: str, template: dict[str, bool], layout: set[str]) -> bool:
     """Whether a slot is named as something beside the main text; inside it, only names of the host's template count."""
     inside = False
     for label in slot.split("/"):
-        name, _, marks = label.partition("[")
-        if name in APART or not inside and (name == "header" or name != "body" and HEADERS.search(marks)):
-            return True
-        if not inside and not is_main(label) and name not in {"html", "body"} and NAMES.search(marks):
+        name = label.partition("[")[0]
+        if name in APART or not inside and name == "header":
             return True
         inside |= is_main(label)
-    return any(mark in template for mark in marks_in_main(slot))
+    return named_wrapper(slot, layout) is not None or any(mark in template for mark in marks_in_main(slot))
+
+
+def about_comments(label: str) -> bool:
+    marks = label.partition("[")[2][:-1].split()
+    return bool(marks) and all(map(COMMENTS.search, marks))
+
+
+@lru_cache(10000)
+def may_be_layout(label: str) -> bool:
+    """Whether the names of an element may only describe it ("sidebar-right"), as none ends in the thing itself ("left-sidebar")."""
+    ends = [re.split("[^a-z]+", mark.rstrip("-_#"))[-1] for mark in label.partition("[")[2][:-1].split()]
+    return not about_comments(label) and not any(NAMES.fullmatch(end) or HEADERS.fullmatch(end) for end in ends)
 
 
 @lru_cache(1000)
@@ -191,8 +234,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.struct("token", F.expr("words = 0 and 2 * links <= chars"))))).cast("binary").alias("slots"))
 
 
-def main_text(page: str, template: dict[str, bool]) -> str:
-    """Text of the blocks in main slots, without the template's own; slots outside the template nest in the next one around them."""
+def slots_text(blocks: list[tuple[str, str, int]], template: dict[str, bool], layout: set[str]) -> list[tuple[str, str, int]]:
+    """The blocks in main slots, without the template's own; slots outside the template nest in the next one around them."""
     known: dict[str, bool] = {}
 
     def keeps(slot: str) -> bool:
@@ -200,12 +243,36 @@ def main_text(page: str, template: dict[str, bool]) -> str:
             around = slot
             while around and around not in template:
                 around = around.rpartition("/")[0]
-            known[slot] = not set_apart(slot, template) and template.get(around, True)
+            known[slot] = not set_apart(slot, template, layout) and template.get(around, True)
         return known[slot]
 
-    blocks = [(slot, text) for slot, text, _ in page_blocks(page)[1] if keeps(slot)]
-    article = [(slot, text) for slot, text in blocks if in_main(slot)]
-    return "\n".join(text for slot, text in article or blocks if template.get(text_token(slot, text), True))
+    kept = [block for block in blocks if keeps(block[0])]
+    article = [block for block in kept if in_main(block[0])]
+    return [block for block in article or kept if template.get(text_token(*block[:2]), True)]
+
+
+def main_text(page: str, template: dict[str, bool]) -> str:
+    """Text of the main slots of a page.
+
+    Classes like "container sidebar-right" or "post comments-open" can stand on the frame
+    around everything.  So an element whose classes may only describe it is judged
+    by its text: if it holds nearly all of the page's, its names don't count.
+    """
+    blocks, layout, sizes = page_blocks(page)[1], set(), Counter()
+    for slot, text, links in blocks:
+        if not beside_main(slot):
+            sizes[slot] += len(text) - min(links, len(text))
+    while True:
+        kept = slots_text(blocks, template, layout)
+        held = Counter()
+        for slot, chars in sizes.items():
+            wrapper = named_wrapper(slot, layout)
+            if wrapper and may_be_layout(wrapper.rpartition("/")[2]):
+                held[wrapper] += chars
+        wrapper, chars = max(held.items(), key=lambda item: item[1], default=("", 0))
+        if chars <= LAYOUT * sum(len(text) for _, text, _ in kept):
+            return "\n".join(text for _, text, _ in kept)
+        layout.add(wrapper)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -67,3 +67,22 @@ def test_text_after_deep_elements(spark):
     thread = "<div class=comments>" + nest + "<p>Late comment</p></div>"
     got = texts(spark, [("a", f"<article><p>before</p>{nest}<p>after</p></article><p>outside</p>"), ("b", f"<p>before</p>{thread}<p>after</p>")])
     assert got == ["before\ndeep\nafter", "before\nafter"]
+
+
+def test_frames_named_after_their_layout_keep_the_article(spark):
+    # Made-up pages; the classes describe how the frame around everything looks.
+    story = "<h1>Harbour</h1><p>" + "The boats came back before the storm. " * 5 + "</p>"
+    rest = "<div class='col-3 sidebar'><p>Weather and tides for the whole week</p></div><footer>Imprint</footer>"
+    comments = "<div id=comments class=comments-area>" + "<p>I was there and saw every one of them.</p>" * 40 + "</div>"
+    frames = ["<div class='container sidebar-right'>{}</div>", "<div class='post comments-open'>{}</div>", "<div class='page-header-fixed'>{}</div>",
+              "<div class=page-header-fixed><div class='w-1/2 sidebar-left'><article>{}</article></div></div>", "<div>{}</div>"]
+    got = texts(spark, [(f"h{k}", frame.format(story + rest + comments)) for k, frame in enumerate(frames)])
+    assert got[:3] + got[4:] == ["Harbour\n" + ("The boats came back before the storm. " * 5).strip()] * 4
+    assert got[3] == got[0]
+    assert texts(spark, [("n", "<div class=cookie-notice>We use cookies</div>")]) == [""]
+
+
+def test_formulas_and_scripts(spark):
+    page = ("<p>Area <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math></p><script src=http://c.example/lib/>var a=1;</script>"
+            "<script src='x.js'/><p>end</p>")
+    assert texts(spark, [("a", page)]) == ["Area a=2\nend"]
