@@ -211,9 +211,10 @@ def set_components(full: DataFrame, percent: int) -> DataFrame:
     links = staged(confirmed(pairs.where("id <> pivot").select(*ends("id", "pivot")), full, percent)
                    .union(pairs.select(*ends("id", "id"))), "first_links")
     parts = connected_components(links)
-    # Then only lists whose sets are still apart need more.
-    apart = members.join(parts, "id").join(parts.select(F.col("id").alias("pivot"), F.col("component").alias("other")), "pivot") \
-        .where("component <> other").select(*ends("id", "pivot")).distinct()
+    # Then only sets that are still apart from a pivot need more; near copies share many lists with the same one.
+    pivots = members.select("id", "pivot").where("id <> pivot").distinct()
+    apart = pivots.join(parts, "id").join(parts.select(F.col("id").alias("pivot"), F.col("component").alias("other")), "pivot") \
+        .where("component <> other").select(*ends("id", "pivot"))
     links = staged(links.union(spanning(confirmed(apart, full, percent))), "more_links")
     links = links.union(spanning(missed_links(members, connected_components(links), full, percent)))
     return connected_components(links).withColumnRenamed("id", "uid")
