@@ -33,8 +33,8 @@ def epoch_day_start_ms(day: Column) -> Column:
     return F.unix_date(day).cast("long") * F.lit(86_400_000)
 
 
-def convert_time_fields(df: DataFrame, tz: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """Render time-typed fields as ISO text in zone ``tz`` (e.g. ``+02:00``).
+def convert_time_fields(df: DataFrame, tz: str, cols: Sequence[str] | None = None, as_text: bool = True) -> DataFrame:
+    """Show time-typed fields as wall-clock time in zone ``tz`` (e.g. ``+02:00``): ISO text, or else TIMESTAMP_NTZ.
 
     Only TIMESTAMP and TIMESTAMP_NTZ columns change (NTZ values are read as
     UTC); epoch-number metadata such as ``__source_ts_ms`` is never shifted.
@@ -47,11 +47,11 @@ def convert_time_fields(df: DataFrame, tz: str, cols: Sequence[str] | None = Non
             out.append(F.col(f.name))
             continue
         if isinstance(f.dataType, TimestampType):
-            ms = F.unix_millis(F.col(f.name))
+            micros = F.unix_micros(F.col(f.name))
         else:
-            ms = F.timestamp_diff("MILLISECOND", _epoch_ntz(), F.col(f.name))
-        wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
+            micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(f.name))
+        wall = F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
         local = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
-        text = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS")
-        out.append(F.concat(text, F.lit(suffix)).alias(f.name))
+        text = F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit(suffix))
+        out.append((text if as_text else local).alias(f.name))
     return df.select(*out)

@@ -91,7 +91,6 @@ def reader_struct(versions: Sequence[Registered]) -> StructType:
 def decode_records(df: DataFrame, payload: Column, schema_id: Column, versions: Sequence[Registered], alias: str = "__rec") -> DataFrame:
     """Add the record in ``payload``, read with the writer schema registered under ``schema_id``.
 
-    It has the fields of all versions (epoch times as numbers), and is null when the id is
     It has the fields of all versions (epoch times as numbers), and is null when the id is
     not registered or the bytes are not exactly one record.  Fields are read one after the
     other, each in a projection of its own, as each starts where the one before it ends.
@@ -120,15 +119,18 @@ def decode_records(df: DataFrame, payload: Column, schema_id: Column, versions:
 
 
 def decode_framed(messages: DataFrame, versions: Sequence[Registered]) -> DataFrame:
-    """Distinct messages with header fields, the first failure reason (if
-    any), the matched version and the decoded record (``__rec``)."""
+    """Distinct messages with a value, decoded as in :func:`decode_each`."""
+    return decode_each(messages.where(F.col("value").isNotNull()).select(*IDENTITY, "key", "value", "timestamp").distinct(), versions)
+
+
+def decode_each(messages: DataFrame, versions: Sequence[Registered]) -> DataFrame:
+    """Messages with their schema id and version, the decoded record (``__rec``) and the first failure ``reason``, if any."""
     by_id = F.create_map(*[x for r in versions for x in (F.lit(r.schema_id).cast("long"), F.lit(r.version))]) \
         if versions else F.create_map().cast("map<bigint,int>")
     v = F.col("value")
-    m = messages.where(v.isNotNull()).select(*IDENTITY, "key", "value", "timestamp").distinct()
     sid = frame_schema_id(v)
     version = F.try_element_at(by_id, sid)
-    out = decode_records(m.select("*", sid.alias("schema_id"), version.alias("schema_version")), strip_frame(v), F.col("schema_id"), versions)
+    out = decode_records(messages.select("*", sid.alias("schema_id"), version.alias("schema_version")), strip_frame(v), F.col("schema_id"), versions)
     reason = (F.when(F.octet_length(v) < HEADER_BYTES, F.lit("too_short"))
               .when(frame_magic(v) != F.lit(0), F.lit("bad_magic"))
               .when(F.col("schema_version").isNull(), F.lit("unknown_schema"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.cells import cell_value, cell_written
 from changelake.operators.scan import HOUR_MS, Running, running, time_bucket
-from changelake.operators.state import OP, SEQ, TS, after_delete, all_equal, stamped_cell
+from changelake.operators.state import OP, SEQ, TS, after_delete, all_equal, stamped_cell, state_summary
 from changelake.session import new_run_dir
 from changelake.sinks.tables import materialize_table
 
@@ -101,6 +101,23 @@ def erase_deleted(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
                       for c in log.columns])
 
 
+def compact_log(log: DataFrame, key: str, columns: Sequence[str], cutoff_ms: int, delete_op: str = "d") -> DataFrame:
+    """The distinct events of a log that matter for the state of its table at ``cutoff_ms`` or later.
+
+    Of a key's events up to then these are the newest, the last delete and each
+    column's newest write after it.  They hide or lose to whatever arrives
+    later exactly as the whole log would.  Finding them takes one grouped pass,
+    and the events themselves are joined by their sequence number, so a key
+    that holds much of the log loads no single task.
+    """
+    old = F.col(TS) <= F.lit(cutoff_ms)
+    summary = state_summary(log.where(old), key, columns, delete_op)
+    deleted = F.col("__del")
+    writes = [F.when(deleted.isNull() | (F.struct(F.col(f"{c}.t"), F.col(f"{c}.s")) > deleted), F.col(f"{c}.s")) for c in columns]
+    needed = summary.select(F.explode(F.array_compact(F.array_distinct(F.array("__last.s", "__del.s", *writes)))).alias(SEQ))
+    return log.where(~old).unionByName(log.where(old).join(needed, SEQ, "left_semi")).distinct()
+
+
 def late_events(log: DataFrame, key: str, seq_bucket: int = 1_000_000) -> DataFrame:
     """Events that arrived (by ``__seq``) after a newer write to the same key.
 

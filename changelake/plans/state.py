@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,6 +214,17 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(history.erase_deleted(landed(spark, root, "customers"), key, columns), new_run_dir(spark, "erased_customers"))
 
 
+def compact_change_logs(spark: SparkSession, root: str, cutoff_ms: int = AS_OF_DEFAULT_MS, out: str | None = None) -> DataFrame:
+    """The three change logs rewritten below ``out`` without events that no table state from ``cutoff_ms`` on needs; the kept events."""
+    out = out or new_run_dir(spark, "compacted_logs")
+    kept = []
+    for table, (key, columns) in SHOP_TABLES.items():
+        log = materialize_table(history.compact_log(landed(spark, root, table), key, columns, cutoff_ms), f"{out}/landed_{table}.parquet")
+        kept.append(log.select(F.lit(table).alias("target_table"), F.col(SEQ).alias("seq"), cell_value(key).alias("record_key"),
+                               F.col("__op").alias("op"), F.col(TS).alias("source_ts_ms")))
+    return reduce(DataFrame.unionByName, kept)
+
+
 def change_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of customer edits separated by more than thirty minutes of quiet."""
     return history.change_sessions(landed(spark, root, "customers"), "customer_id", 1_800_000)

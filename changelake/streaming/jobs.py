@@ -19,6 +19,9 @@ from changelake.sources.tables import stream_table
 from changelake.sources.topics import read_topics
 from changelake.streaming.common import (
     FILES_PER_BATCH,
+    batch_folder,
+    find_batch,
+    newest_batch,
     read_batches,
     with_trigger,
     write_batch,
@@ -106,6 +109,36 @@ def start_avro_daily_counts(spark: SparkSession, source_root: str, out_root: str
     return with_trigger(writer, available_now, interval).start()
 
 
+UPDATES, MERGED = "updates", "merged"
+MERGE_EVERY = 8
+
+
+def merged_span(batch_id: int) -> int:
+    """How many batches, this one being the last, are merged after it: a power of ``MERGE_EVERY``."""
+    span = 1
+    while (batch_id + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
+
+
+def summary_folders(spark: SparkSession, out_root: str, last: int, span: int | None = None) -> list[str]:
+    """The fewest folders that hold the summaries of all batches up to ``last``.
+
+    With ``span``, only of that many batches, leaving out the folder they are to be merged into.
+    """
+    folders, at = [], last
+    while at > (last - span if span else -1):
+        merged = merged_span(at) > 1 and not (span and at == last) and find_batch(spark, f"{out_root}/{MERGED}", at)
+        folders.append(merged or batch_folder(spark, f"{out_root}/{UPDATES}", at))
+        at -= merged_span(at) if merged else 1
+    return folders
+
+
+def read_summaries(spark: SparkSession, out_root: str) -> DataFrame:
+    """Emitted state summaries, some rows for each key."""
+    return spark.read.parquet(*summary_folders(spark, out_root, newest_batch(spark, f"{out_root}/{UPDATES}")))
+
+
 def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, table: str, key: str,
                        columns: Sequence[str], available_now: bool = True, interval: str = "1 second",
                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
@@ -117,11 +150,21 @@ def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, tab
     checkpoints it; a late event can neither revive a key deleted later nor
     overwrite a newer cell.  Each micro-batch emits only the keys it touched
     (update mode) into ``updates/batch-<id>``; a replayed batch adds nothing.
+
+    Every eighth batch is merged with the seven before it, every eighth of the
+    merged ones with seven of these, and so on.  Readers therefore open only some
+    folders for each such level, and each summary is rewritten once for a level.
     """
     stream = stream_table(spark, source_root, table, max_files_per_trigger)
     summary = state_summary(stream, key, columns)
-    writer = (summary.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, f"{out_root}/updates", bid))
+
+    def per_batch(touched: DataFrame, batch_id: int) -> None:
+        write_batch(touched, f"{out_root}/{UPDATES}", batch_id)
+        if (span := merged_span(batch_id)) > 1:
+            parts = touched.sparkSession.read.parquet(*summary_folders(spark, out_root, batch_id, span))
+            write_batch(fold_summaries(parts, key, columns), f"{out_root}/{MERGED}", batch_id)
+
+    writer = (summary.writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", f"{out_root}/_checkpoint"))
     return with_trigger(writer, available_now, interval).start()
 
@@ -129,18 +172,7 @@ def start_state_upkeep(spark: SparkSession, source_root: str, out_root: str, tab
 def read_state_table(spark: SparkSession, out_root: str, key: str, columns: Sequence[str]) -> DataFrame:
     """The maintained table: emitted summaries merged per key (a ``max``, so
     older emissions of a key are superseded), live keys only."""
-    updates = read_batches(spark, f"{out_root}/updates")
-    merged = fold_summaries(updates, key, columns)
-    return summary_to_table(merged, key, columns)
-
-
-def compact_state(spark: SparkSession, out_root: str, key: str, columns: Sequence[str], path: str) -> DataFrame:
-    """Write the merged state summaries once to the new location ``path``
-    (to cut read-time merging)."""
-    updates = read_batches(spark, f"{out_root}/updates")
-    merged = fold_summaries(updates, key, columns)
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return summary_to_table(fold_summaries(read_summaries(spark, out_root), key, columns), key, columns)
 
 
 def start_avro_ingest(spark: SparkSession, source_root: str, out_root: str, newest: frames.Registered,
