@@ -1,7 +1,9 @@
 """Document fingerprints: bottom-k sketches of word shingle hashes.
 
 A fingerprint is the sorted array of a text's ``SKETCH`` smallest distinct
-shingle hashes.  Fingerprints of parts merge into that of the whole, and
+shingle hashes.  In scripts written without spaces every letter is a word, and
+texts of fewer than ten words have the shingles of their characters too, so that
+an edit leaves something in common there as well.  Fingerprints of parts merge into that of the whole, and
 estimate resemblance, containment and the number of distinct shingles.  All of
 it is built from Spark SQL functions.
 """
@@ -15,19 +17,26 @@ from changelake.llm.common import staged
 
 SHINGLE, SKETCH = 5, 128
 BLOCK = 1024  # ids in one window partition
+# Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+WITHOUT_SPACES = "[\\u0e00-\\u0eff\\u1000-\\u109f\\u1780-\\u17ff\\u3040-\\u30ff\\u3400-\\u9fff\\uf900-\\ufaff]"
 
 
 def words(text: Column) -> Column:
-    """Words of a text, divided at ASCII white space."""
-    return F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
+    """Words of a text, divided at ASCII white space and around each letter of a script without spaces."""
+    return F.filter(F.split(F.regexp_replace(text, WITHOUT_SPACES, " $0 "), "[ \\t-\\r]+"), lambda w: w != "")
+
+
+def shingle_hashes(tokens: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` tokens; fewer tokens are one run, none give an empty array."""
+    many = F.transform(F.sequence(F.lit(0), F.size(tokens) - size), lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(size)]))
+    return F.when(F.size(tokens) >= size, many).when(F.size(tokens) > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<long>"))
 
 
 def fingerprint(words: Column, shingle: int = SHINGLE, k: int = SKETCH) -> Column:
-    """Fingerprint of an array of words; shorter texts are one shingle, empty ones give an empty array."""
-    many = F.transform(F.sequence(F.lit(0), F.size(words) - shingle),
-                       lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(shingle)]))
-    hashes = F.when(F.size(words) >= shingle, many).when(F.size(words) > 0, F.array(F.xxhash64(words))) \
-        .otherwise(F.array().cast("array<long>"))
+    """Fingerprint of an array of words; no words give an empty array."""
+    characters = F.filter(F.split(F.array_join(words, " "), ""), lambda c: c != "")
+    hashes = F.when(F.size(words) >= 2 * shingle, shingle_hashes(words, shingle)) \
+        .otherwise(F.concat(shingle_hashes(words, shingle), shingle_hashes(characters, shingle)))
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
 
 

@@ -7,9 +7,13 @@ from changelake.llm.fingerprints import containment, distinct_shingles, fingerpr
 from changelake.llm.queries import document_fingerprints
 
 
+def runs(tokens):
+    return {tuple(tokens[k:k + 5]) for k in range(len(tokens) - 4)} or ({tuple(tokens)} if tokens else set())
+
+
 def shingles(text):
-    w = re.findall(r"[^\x20\x09-\x0D]+", text)
-    return {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
+    w = re.findall(r"[\u3040-\u30ff\u3400-\u9fff]|[^\x20\x09-\x0D\u3040-\u30ff\u3400-\u9fff]+", text)
+    return runs(w) | (runs(" ".join(w)) if len(w) < 10 else set())
 
 
 def alike(a, b):
@@ -36,6 +40,14 @@ def test_documents(spark, odd_root, make_docs):
                            [-5000, -1, 0, 7, 1023, 1024, 1 << 40, 1 << 50]))
 
 
+def test_edits_of_texts_without_spaces_and_short_texts(spark, make_docs):
+    han = "".join(chr(0x4E00 + 37 * k % 5000) for k in range(600))
+    root = make_docs([han, "".join(chr(0x3041 + k % 80) for k in range(500)), "a shortish headline", "".join(map(str, range(40))), "other words entirely here", ""], range(6))
+    check(spark, root)
+    near = {r.doc_id: r.near_edited for r in document_fingerprints(spark, root).collect()}
+    assert min(near[k] for k in range(5)) > 0.1 and near[0] > 0.2
+
+
 def test_estimates(spark):
     texts = [(" ".join(map(str, range(4000))), " ".join(map(str, range(2000, 6000))))]
     a, b = fingerprint(F.col("x")), fingerprint(F.col("y"))
