@@ -65,13 +65,14 @@ def state_versions(log: DataFrame, key: str, columns: Sequence[str], delete_op:
 
 
 def write_effects(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
-                  bucket_ms: int = HOUR_MS) -> DataFrame:
+                  bucket_ms: int = HOUR_MS, keep: Sequence[str] = ()) -> DataFrame:
     """What each distinct event did to its key's row when all are applied in order.
 
-    Returns ``op`` and ``effect``: ``created``, ``changed`` (a column got another
-    value), ``deleted`` or ``none``.
+    Returns ``op``, ``effect`` (``created``, ``changed`` if a column got another
+    value, ``deleted`` or ``none``), ``key_known`` (whether the key had an earlier
+    event), ``source_ts_ms`` and the log's columns named in ``keep``.
     """
-    ev = log.select(cell_value(key).alias("__key"), TS, SEQ, OP, *columns).distinct()
+    ev = log.select(cell_value(key).alias("__key"), TS, SEQ, OP, *columns, *keep).distinct()
     is_del = F.col(OP) == F.lit(delete_op)
     at = [F.col(TS).alias("t"), F.col(SEQ).alias("s")]
     r = running(ev, ["__key"], _order(), time_bucket(F.col(TS), bucket_ms), [
@@ -82,7 +83,8 @@ def write_effects(log: DataFrame, key: str, columns: Sequence[str], delete_op: s
     same = all_equal([(F.when(cell_written(c), cell_value(c)).otherwise(before), before)
                       for c in columns for before in [after_delete(F.col(f"__w_{c}"), F.col("__deleted"))]])
     effect = F.when(is_del, F.when(live, "deleted").otherwise("none")).when(~live, "created").when(~same, "changed").otherwise("none")
-    return r.select(F.col(OP).alias("op"), effect.alias("effect"))
+    return r.select(F.col(OP).alias("op"), effect.alias("effect"), F.col("__last").isNotNull().alias("key_known"),
+                    F.col(TS).alias("source_ts_ms"), *keep)
 
 
 def erase_deleted(log: DataFrame, key: str, columns: Sequence[str], delete_op: str = "d",
