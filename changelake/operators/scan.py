@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
@@ -44,14 +44,17 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
     return F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0))
 
 
-def _rows(frame: str) -> tuple[int, int]:
-    if frame == "upto":
-        return Window.unboundedPreceding, Window.currentRow
-    if frame == "before":
-        return Window.unboundedPreceding, -1
-    if frame == "after":
-        return 1, Window.unboundedFollowing
-    raise ValueError(frame)
+def _frame(keys: Sequence[str], order: Sequence[Column], frame: str) -> WindowSpec:
+    """The window of a frame.
+
+    Later rows are the earlier ones of the reversed order: Spark extends a
+    frame that starts at the first row by one row at a time, but aggregates
+    one that ends at the last row anew for every row.
+    """
+    if frame not in ("upto", "before", "after"):
+        raise ValueError(frame)
+    w = Window.partitionBy(*keys).orderBy(*[c.desc() for c in order] if frame == "after" else order)
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if frame == "upto" else -1)
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -69,16 +72,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
     d = df.withColumn(kk, F.struct(*[F.col(k) for k in keys])).withColumn(b, bucket)
     for s in specs:
         d = d.withColumn(f"__in_{s.name}", s.expr)
-    w = Window.partitionBy(kk, b).orderBy(*order)
     for s in specs:
-        lo, hi = _rows(s.frame)
-        d = d.withColumn(f"__w_{s.name}", _AGG[s.how](f"__in_{s.name}").over(w.rowsBetween(lo, hi)))
+        d = d.withColumn(f"__w_{s.name}", _AGG[s.how](f"__in_{s.name}").over(_frame([kk, b], order, s.frame)))
     totals = d.groupBy(kk, b).agg(*[_AGG[s.how](f"__in_{s.name}").alias(f"__t_{s.name}") for s in specs])
-    wk = Window.partitionBy(kk).orderBy(b)
     carry_cols = []
     for s in specs:
-        lo, hi = (1, Window.unboundedFollowing) if s.frame == "after" else (Window.unboundedPreceding, -1)
-        carry_cols.append(_AGG[s.how](f"__t_{s.name}").over(wk.rowsBetween(lo, hi)).alias(f"__c_{s.name}"))
+        other_buckets = _frame([kk], [F.col(b)], "after" if s.frame == "after" else "before")
+        carry_cols.append(_AGG[s.how](f"__t_{s.name}").over(other_buckets).alias(f"__c_{s.name}"))
     carry = totals.select(kk, b, *carry_cols)
     out = d.join(carry, [kk, b], "left")
     for s in specs:
