@@ -29,10 +29,7 @@ def tokenized(rows: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
         def each(batch):
             nonlocal place
-            ids, n = [], []
-            texts = batch.column("text")
-            for k in range(0, len(texts), 200):
-                ids += [x + end for x in encoder.encode(texts.slice(k, 200).to_pylist())]
+            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
             n = np.array([len(x) // 2 for x in ids], np.int64)
             places = place + np.cumsum(n) - n
             place += int(n.sum())

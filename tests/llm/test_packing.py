@@ -40,6 +40,23 @@ def test_random_words_encode_like_the_library():
                 assert np.frombuffer(ids, np.uint16).tolist() == whole(text), text
 
 
+def test_texts_are_cut_only_where_pieces_encode_alike():
+    rng = random.Random(4)
+    # made-up words between all kinds of white space and punctuation
+    texts = ["".join(rng.choices(["a", "Bé", "ȼ", "жук", "語", "1", "'s", ".", "”", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u180e",
+                                  "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "\u0301", "ª", "×", "😀"], k=rng.randint(0, 12))) for _ in range(4000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        whole = reference(name)
+        for text, ids in zip(texts, WordEncoder(tokenizer_file(name)).encode(texts), strict=True):
+            assert np.frombuffer(ids, np.uint16).tolist() == whole(text), repr(text)
+
+
+def test_punctuation_and_repeats_add_no_words():
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    encoder.encode(["so one, two. one! two; (one two"])
+    assert encoder.words.keys() == {"so", " one", " two", ",", ".", "!", ";", " (one"}
+
+
 def test_words_of_a_full_cache_stay_known(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
     whole, encoder = reference("byte_bpe_50k.json"), WordEncoder(tokenizer_file("byte_bpe_50k.json"))
