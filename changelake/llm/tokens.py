@@ -19,7 +19,7 @@ from changelake.llm.common import kept_in_worker
 # such texts are cut only at spaces that follow a printed character.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 # Words of the older and of the newer half of a cache.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 # How vocabularies write a space before a word, and the end of a word.
 SPACE, WORD_END = "Ġ", "</w>"
 
@@ -66,6 +66,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """Encodes texts as 16-bit ids, each distinct word once as long as it stays cached."""
 
+    share = 1.0  # of CACHED_WORDS that this encoder may keep
+
     def __init__(self):
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -80,7 +82,7 @@ class WordCache:
 
     def look_up(self, words: Iterable[str]) -> None:
         """Have the ids of all ``words`` in the newer half of the cache."""
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.share * CACHED_WORDS:
             self.words, self.older = {}, self.words
         new = [w for w in words if w not in self.words]
         self.words |= {w: self.older[w] for w in new if w in self.older}
@@ -116,6 +118,8 @@ class WordEncoder(WordCache):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        if self.tokenizer.normalizer:
+            self.share = 5 / 8  # normalizing takes memory of its own
         vocabulary = self.tokenizer.get_vocab()
         if len(vocabulary) > 1 << 16:
             raise ValueError("the vocabulary needs more than 16 bits an id")
