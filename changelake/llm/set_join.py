@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.common import map_batches, mix, packed_rows, staged
@@ -35,6 +35,8 @@ COMPARISON_COST = 20
 HOT_SHARE = 10_000
 # Sets that a task remembers while it looks for links that say nothing new.
 NODES_IN_MEMORY = 1 << 19
+# Size of the filter of chosen ids, and of the parts in which Spark's bitmap functions build it.
+FILTER_BITS, FILTER_PART = 1 << 26, 1 << 15
 
 
 def overlap(n, percent: int):
@@ -82,31 +84,75 @@ def match_counted(entries: DataFrame, counted: DataFrame) -> DataFrame:
     return dealt.join(counted.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), ["key", "part"]).drop("part")
 
 
-def linkable(distinct: DataFrame) -> DataFrame:
+def entries_in_common(probed: DataFrame) -> DataFrame:
+    """``key`` and ``mark`` (a hash of ``set_key``) of first shingles that several sets have.
+
+    All entries are shuffled once.  Those that meet their like in a slice of rows
+    are known to be shared; of these only one goes to the others of its key, so
+    that a frequent key brings a task one entry for each slice.
+    """
+    def each(batch):
+        lists = batch.column("keys")
+        key = lists.flatten().to_numpy()
+        mark = np.repeat(batch.column("mark").to_numpy(), pa.compute.list_value_length(lists).to_numpy())
+        order = np.lexsort((mark, key))
+        key, mark = key[order], mark[order]
+        first = np.diff(key, prepend=~key[:1]) != 0
+        once = first | (np.diff(mark, prepend=~mark[:1]) != 0)  # copies have the same entries
+        key, mark, first = key[once], mark[once], first[once]
+        met = ~(first & np.append(first[1:], True))
+        return {"key": np.concatenate([key[first], key[met]]), "mark": np.concatenate([mark[first], mark[met]]),
+                "met": np.repeat([False, True], [first.sum(), met.sum()])}
+
+    marked = probed.where("set_key is not null").select(F.xxhash64("set_key").alias("mark"), "keys")
+    same = Window.partitionBy("key", F.when(F.col("met"), F.col("mark")))
+    return map_batches(marked, "key long, mark long, met boolean", lambda: each) \
+        .select("key", "mark", "met", F.min("mark").over(same).alias("low"), F.max("mark").over(same).alias("high")) \
+        .where("met or low <> high").select("key", "mark").distinct()
+
+
+def linkable(probed: DataFrame, distinct: DataFrame) -> DataFrame:
     """The sets that have as many first shingles in common with others as a link needs."""
-    entries = distinct.select(F.explode("keys").alias("key"), "uid")
-    counted = staged(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared_keys")
-    hits = match_counted(entries, counted).groupBy("uid").agg(F.count("*").alias("hits"))
-    return staged(distinct.join(hits, "uid").where("hits >= needed").select("uid", "id", "n", "set_key"), "linkable_sets")
+    hits = entries_in_common(probed).groupBy("mark").agg(F.count("*").alias("hits"))
+    # a set without an id links no others
+    return staged(distinct.where("id is not null").withColumn("mark", F.xxhash64("set_key")).join(hits, "mark")
+                  .where("hits >= needed").select("uid", "id", "set_key"), "linkable_sets")
+
+
+def id_slot() -> F.Column:
+    """The bit of a row's ``id`` in the filter of chosen ids, from 1."""
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+
+
+def id_filter(chosen: DataFrame) -> np.ndarray:
+    """A bitmap of the ids in ``chosen``, of fixed size: with very many ids it lets more others pass."""
+    bits = chosen.select(id_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    found = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for r in bits.collect():
+        found[r.part - 1] = np.frombuffer(r.bits, np.uint8)
+    return found.ravel()
 
 
 def full_sets(rows: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     """``id`` (the number of a set), ``n`` and ``shingles`` of the chosen sets."""
+    wanted = rows.sparkSession.sparkContext.broadcast(id_filter(chosen))
+
     def each(batch):
-        found = [shingle_set(t, size) for t in batch.column("text").to_pylist()]
-        same = [xxhash.xxh128_digest(s.tobytes()) == k for s, k in zip(found, batch.column("set_key").to_pylist())]
-        found = [s for s, ok in zip(found, same) if ok]
-        return {"id": batch.column("uid").filter(pa.array(same, pa.bool_())), "n": pa.array([len(s) for s in found], pa.int64()),
-                "shingles": pa.array([s.tobytes() for s in found], pa.binary())}
+        slot = batch.column("slot").to_numpy() - 1
+        passed = (wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
+        found = [shingle_set(t, size) for t in batch.column("text").filter(pa.array(passed.astype(bool))).to_pylist()]
+        found = [s.tobytes() for s in found]
+        return {"set_key": pa.array([xxhash.xxh128_digest(s) for s in found], pa.binary()), "shingles": pa.array(found, pa.binary())}
 
-    texts = rows.join(chosen.select("id", "uid", "set_key"), "id")
-    # rows that repeat an id and its text give the same set again
-    return staged(map_batches(texts.select("uid", "set_key", "text"), "id long, n long, shingles binary", lambda: each)
-                  .dropDuplicates(["id"]), "full_sets")
+    # Only texts that may be chosen are cut into shingles and shuffled; copies give the same set again.
+    sets = map_batches(rows.where("id is not null").select("text", id_slot().alias("slot")), "set_key binary, shingles binary", lambda: each)
+    return staged(sets.dropDuplicates(["set_key"]).join(chosen, "set_key")
+                  .select(F.col("uid").alias("id"), (F.octet_length("shingles") / 8).cast("long").alias("n"), "shingles"), "full_sets")
 
 
-def rare_first(full: DataFrame) -> DataFrame:
-    """``uid``, ``n`` and the ``shared`` shingles of each set that others have too, from rare to frequent."""
+def rare_first(full: DataFrame, percent: int) -> DataFrame:
+    """``uid``, ``n``, how many shingles a set has ``alone``, and the start of its ``shared`` ones, from rare to frequent."""
     def each(batch):
         sets = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
         owners = np.repeat(batch.column("id").to_numpy(), [len(s) for s in sets])
@@ -116,7 +162,9 @@ def rare_first(full: DataFrame) -> DataFrame:
     counted = staged(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared_shingles")
     ordered = match_counted(entries, counted).groupBy("uid") \
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).getField("key").alias("shared"))
-    return staged(ordered.join(full.select(F.col("id").alias("uid"), "n"), "uid"), "rare_first")
+    counts = ordered.join(full.select(F.col("id").alias("uid"), "n"), "uid").withColumn("alone", F.col("n") - F.size("shared"))
+    longest = starts(percent)[1].cast("int")
+    return staged(counts.withColumn("shared", F.slice("shared", F.lit(1), longest)), "rare_first")
 
 
 def starts(percent: int) -> tuple[F.Column, F.Column]:
@@ -124,9 +172,8 @@ def starts(percent: int) -> tuple[F.Column, F.Column]:
 
     Shingles that no other set has are the rarest and come first; no list needs them.
     """
-    alone = F.col("n") - F.size("shared")
     spare = F.col("n") - F.ceil(F.col("n") * percent / 100)
-    return F.greatest(F.lit(0), spare + 1 - alone), F.greatest(F.lit(0), spare + 2 - alone)
+    return F.greatest(F.lit(0), spare + 1 - F.col("alone")), F.greatest(F.lit(0), spare + 2 - F.col("alone"))
 
 
 def choose_border(ordered: DataFrame, percent: int) -> int:
@@ -200,7 +247,7 @@ def spanning(links: DataFrame) -> DataFrame:
 
 def set_components(full: DataFrame, percent: int) -> DataFrame:
     """``uid`` and ``component`` of the sets that share a list with others."""
-    ordered = rare_first(full)
+    ordered = rare_first(full, percent)
     entries = list_entries(ordered, choose_border(ordered, percent), percent)
     lists = staged(entries.groupBy("key").agg(F.count("*").alias("n"), F.min("uid").alias("pivot")).where("n > 1"), "lists")
     members = staged(match_counted(entries, lists).select(F.col("key").alias("bucket"), F.col("uid").alias("id"), "pivot"), "list_members")
@@ -215,8 +262,14 @@ def set_components(full: DataFrame, percent: int) -> DataFrame:
     pivots = members.select("id", "pivot").where("id <> pivot").distinct()
     apart = pivots.join(parts, "id").join(parts.select(F.col("id").alias("pivot"), F.col("component").alias("other")), "pivot") \
         .where("component <> other").select(*ends("id", "pivot"))
-    links = staged(links.union(spanning(confirmed(apart, full, percent))), "more_links")
-    links = links.union(spanning(missed_links(members, connected_components(links), full, percent)))
+    # written in between, so that a task needs one Python worker at a time
+    near = staged(confirmed(apart, full, percent), "near_pivots")
+    links = staged(links.union(spanning(near)), "more_links")
+    # What is still apart meets the whole component of the pivot, once for all lists that they share.
+    parts = connected_components(links)
+    met = members.select("id", "pivot").distinct().join(parts.select(F.col("id").alias("pivot"), "component"), "pivot") \
+        .select(F.col("component").alias("bucket"), "id", F.col("component").alias("pivot")).distinct()
+    links = links.union(spanning(missed_links(met, parts, full, percent)))
     return connected_components(links).withColumnRenamed("id", "uid")
 
 
@@ -238,9 +291,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     probed = staged(probes(rows, size, percent), "probes")
     # Equal sets are one; a written number tells the distinct ones apart.
     distinct = staged(probed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("needed").alias("needed"),
-        F.any_value("keys").alias("keys")).withColumn("uid", F.monotonically_increasing_id()), "distinct_sets")
-    parts = set_components(full_sets(rows, linkable(distinct), size), percent)
+        F.min("id").alias("id"), F.any_value("needed").alias("needed")).withColumn("uid", F.monotonically_increasing_id()), "distinct_sets")
+    parts = set_components(full_sets(rows, linkable(probed, distinct), size), percent)
     named = staged(distinct.select("set_key", "id", "uid").join(parts, "uid", "left")
                    .select("set_key", "id", F.coalesce("component", "uid").alias("component")), "set_components")
     smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))

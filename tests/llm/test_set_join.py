@@ -1,11 +1,13 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from changelake.llm import set_join
 from changelake.llm.queries import shingle_join
 from changelake.llm.set_join import join_similar
+from changelake.session import shared_root
 
 
 def shingles(text, size=5):
@@ -64,3 +66,13 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, join_similar(table).collect()), key=str) == sorted(
         [(3, 46, 2), (3, 1, 3), (2, 47, 2), (None, 46, 2), (None, 1, None), (5, 0, 5)], key=str)
     assert join_similar(table.limit(0)).count() == 0
+
+
+def test_first_shingles_are_written_once(spark):
+    """Texts without partners leave little more on disk than one copy of their first shingles."""
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.getrandbits(28):07x}" for _ in range(400)) for _ in range(2000)]
+    written = lambda: sum(f.stat().st_size for f in Path(shared_root(spark)).rglob("*.parquet") if f.is_file())
+    before = written()
+    assert join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("id <> component").count() == 0
+    assert written() - before < 0.45 * sum(map(len, texts))
