As-of lookups cut only crowded keys into hours: enrich_orders_as_of shuffles about half as much

Symptom: enrich_orders_as_of shuffled about ten times the size of the change logs it reads.
Evidence: Every key's rows were cut into hours so that a hot key doesn't land in one task. Most keys have one row an hour at most, so the summaries carried from hour to hour were as many as the rows themselves; they were shuffled three times, and the current orders were computed a second time for them.
Fix: Rows are first counted by slots of their hashed keys. Only keys in crowded slots are cut into hours and need summaries; the others stay together. The current orders are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 252 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 141 MB; at 6 GB of input CPU 573 -> 432 s, shuffle 3.71 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.93 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 420 MB; with hot keys, at 1 GB of input CPU 263 -> 236 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 141 MB.

@@ -8,6 +8,10 @@ small window over summaries, and the running aggregate inside a bucket is
 computed by a window partitioned by ``(key, bucket)`` and combined with the
 carry.  The result equals an unbucketed running aggregate as long as the
 bucket is non-decreasing in the sort order.
+
+Where a key has few events, most buckets hold one of them, and the summaries
+are as many as the events.  ``crowded_slots`` finds the keys that need to be
+cut at all.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+# Keys are counted by slots of their hash, so that a table of any size has a short list of counts.
+SLOTS = 5000
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,24 @@ def _frame(keys: Sequence[str], order: Sequence[Column], frame: str) -> WindowSp
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if frame == "upto" else -1)
 
 
+def key_slot(*keys: str) -> Column:
+    """The slot of a key, null keys included."""
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+
+
+def crowded_slots(df: DataFrame, keys: Sequence[str], least: int = 1000) -> list[int]:
+    """Slots with more than ``least`` rows and over three times as many as the average slot.
+
+    The keys of all others have less than a thousandth of the rows each, or
+    ``least`` at most, which one task can take.
+    """
+    rows = {r.slot: r["count"] for r in df.groupBy(key_slot(*keys).alias("slot")).count().collect()}
+    most = max(least, 3 * sum(rows.values()) / SLOTS)
+    return sorted(slot for slot, n in rows.items() if n > most)
+
+
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-            specs: Sequence[Running], keep_partitioning: bool = False) -> DataFrame:
+            specs: Sequence[Running], keep_partitioning: bool = False, cut: Column | None = None) -> DataFrame:
     """Add one column per spec holding its running aggregate within each key.
 
     Plan shape: one exchange of the rows by ``(key, bucket)``; the in-bucket
@@ -67,14 +89,18 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket:
     and join like any other value.  With ``keep_partitioning`` the key struct
     and bucket columns stay on the output, so a following window over the same
     keys and buckets reuses the partitioning instead of shuffling again.
+
+    ``cut`` tells which keys are cut into buckets, by default all.  The rows of
+    the others stay together, and nothing is summarised or joined for them.
     """
     kk, b = "__kk", "__bucket"
-    d = df.withColumn(kk, F.struct(*[F.col(k) for k in keys])).withColumn(b, bucket)
+    cut = F.lit(True) if cut is None else cut
+    d = df.withColumn(kk, F.struct(*[F.col(k) for k in keys])).withColumn(b, F.when(cut, bucket))
     for s in specs:
         d = d.withColumn(f"__in_{s.name}", s.expr)
     for s in specs:
         d = d.withColumn(f"__w_{s.name}", _AGG[s.how](f"__in_{s.name}").over(_frame([kk, b], order, s.frame)))
-    totals = d.groupBy(kk, b).agg(*[_AGG[s.how](f"__in_{s.name}").alias(f"__t_{s.name}") for s in specs])
+    totals = d.where(cut).groupBy(kk, b).agg(*[_AGG[s.how](f"__in_{s.name}").alias(f"__t_{s.name}") for s in specs])
     carry_cols = []
     for s in specs:
         other_buckets = _frame([kk], [F.col(b)], "after" if s.frame == "after" else "before")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.functions.cells import cell_value, cell_written
-from changelake.operators.scan import HOUR_MS, Running, running, time_bucket
+from changelake.operators.scan import HOUR_MS, Running, crowded_slots, key_slot, running, time_bucket
 
 TS, SEQ, OP = "__source_ts_ms", "__seq", "__op"
 LONG_MIN = -(1 << 63)
@@ -211,9 +211,11 @@ def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
     logs and all points share one timeline keyed by ``(tag, key)``: each
     point contributes one row per lookup (an ``explode``, so ``points`` is
     read once) that sorts after every event of the same millisecond, and one
-    bucketed running scan carries the newest delete and written cells
-    forward.  Returns ``points`` with one column per looked-up cell, null
-    when the key is not live at that moment.
+    running scan carries the newest delete and written cells forward.  Only
+    keys with very many rows are cut into buckets; to find them, the keys of
+    the logs and of ``points`` are counted first, so ``points`` should be a
+    table rather than a long computation.  Returns ``points`` with one column
+    per looked-up cell, null when the key is not live at that moment.
     """
     cell_types: dict = {}
     for _, log, _, cols, _ in lookups:
@@ -247,7 +249,9 @@ def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
              Running("__del", F.when(F.col("__op") == F.lit(delete_op),
                                      F.struct(F.col("__t").alias("t"), F.col("__s").alias("s"))))]
     specs += [Running(f"__w_{c}", stamped_cell(c, "__t", "__s")) for c in all_cols]
-    r = running(u, ["__tbl", "__key"], [F.col("__t"), F.col("__s")], time_bucket(F.col("__t"), bucket_ms), specs)
+    keys = ["__tbl", "__key"]
+    r = running(u, keys, [F.col("__t"), F.col("__s")], time_bucket(F.col("__t"), bucket_ms), specs,
+                cut=key_slot(*keys).isin(crowded_slots(u, keys)))
     live = F.col("__last").isNotNull() & ~F.col("__last.d")
     owner = {c: tag for tag, _, _, cols, _ in lookups for c in cols}
     found = r.where(~is_event).select(

@@ -138,9 +138,10 @@ def _orders_with_times(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each current order with its customer's name and product's price as they
-    stood when the order was first written: one as-of scan over both logs,
-    reading the current orders once."""
-    orders = _orders_with_times(spark, root)
+    stood when the order was first written: one as-of scan over both logs.
+
+    The current orders are written first, as the lookup reads them more than once."""
+    orders = materialize_table(_orders_with_times(spark, root), new_run_dir(spark, "orders_with_times"))
     found = lookup_as_of(orders, "order_id", "order_ts_ms", [
         ("customers", landed(spark, root, "customers"), "customer_id", ["customer_name"], "customer_id"),
         ("products", landed(spark, root, "products"), "product_id", ["product_price"], "product_id"),
