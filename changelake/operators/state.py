As-of lookups carry the columns of a point once: revenue_by_product shuffles less

Symptom: revenue_by_product shuffled several times the size of the change logs it reads, most of it copies of the current orders.
Evidence: Each order has one row for its customer and one for its product. Both held all columns of the order, and both were shuffled twice: to the events of their key, and back to their order.
Fix: Only the first row of an order holds its columns; the other has the order's id, by which the two are put together as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 237 -> 234 s, shuffle 0.57 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 145 -> 141 MB; at 6 GB of input CPU 557 -> 415 s, shuffle 3.44 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.87 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 344 -> 387 MB; with hot keys, at 1 GB of input CPU 252 -> 235 s, shuffle 0.57 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 145 -> 141 MB.

@@ -199,6 +199,15 @@ def apply_writes(table: DataFrame, writes: DataFrame, key: str, columns: Sequenc
     return update_columns(kept.unionByName(summary_to_table(replaced, key, columns)), patch, [key], create=True)
 
 
+def point_rows(points: DataFrame, point_id: str, point_ts: str, targets: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per point and ``(tag, key column)``; only the first of a point carries its columns, the others its id."""
+    keys = F.array(*[F.struct(F.lit(tag).alias("tbl"), F.col(key).cast("string").alias("key")) for tag, key in targets])
+    rows = points.select(F.explode(keys).alias("__x"), F.col(point_ts).alias("__t"), F.col(point_id).alias("__pid"),
+                         F.struct(*[F.col(c) for c in points.columns]).alias("__point"))
+    return rows.select(F.col("__x.tbl").alias("__tbl"), F.col("__x.key").alias("__key"), "__t", "__pid",
+                       F.when(F.col("__x.tbl") == F.lit(targets[0][0]), F.col("__point")).alias("__point"))
+
+
 def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
                  lookups: Sequence[tuple[str, DataFrame, str, Sequence[str], str]],
                  bucket_ms: int = HOUR_MS, op_col: str = OP, delete_op: str = "d",
@@ -231,15 +240,10 @@ def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
             F.lit(tag).alias("__tbl"), cell_value(key).cast("string").alias("__key"),
             F.col(ts).alias("__t"), F.col(seq).alias("__s"), F.col(op_col).alias("__op"),
             *[(F.col(c) if c in cols else F.lit(None).cast(cell_types[c])).alias(c) for c in all_cols],
-            F.lit(None).cast(row_type).alias("__point")))
-    targets = F.array(*[F.struct(F.lit(tag).alias("tbl"), F.col(pk).cast("string").alias("key"))
-                        for tag, _, _, _, pk in lookups])
-    pts = points.select(F.explode(targets).alias("__x"), F.col(point_ts).alias("__t"),
-                        F.struct(*[F.col(c) for c in points.columns]).alias("__point"))
-    frames.append(pts.select(
-        F.col("__x.tbl").alias("__tbl"), F.col("__x.key").alias("__key"), "__t", F.lit(LONG_MAX).alias("__s"),
-        F.lit(None).cast("string").alias("__op"), *[F.lit(None).cast(cell_types[c]).alias(c) for c in all_cols],
-        "__point"))
+            F.lit(None).cast(row_type[point_id].dataType).alias("__pid"), F.lit(None).cast(row_type).alias("__point")))
+    frames.append(point_rows(points, point_id, point_ts, [(tag, pk) for tag, _, _, _, pk in lookups]).select(
+        "__tbl", "__key", "__t", F.lit(LONG_MAX).alias("__s"), F.lit(None).cast("string").alias("__op"),
+        *[F.lit(None).cast(cell_types[c]).alias(c) for c in all_cols], "__pid", "__point"))
     u = frames[0]
     for f in frames[1:]:
         u = u.unionByName(f)
@@ -255,10 +259,10 @@ def lookup_as_of(points: DataFrame, point_id: str, point_ts: str,
     live = F.col("__last").isNotNull() & ~F.col("__last.d")
     owner = {c: tag for tag, _, _, cols, _ in lookups for c in cols}
     found = r.where(~is_event).select(
-        F.col("__point"),
+        "__pid", "__point",
         *[F.when(live & (F.col("__tbl") == F.lit(owner[c])), after_delete(F.col(f"__w_{c}"), F.col("__del")))
           .cast(kinds[c]).alias(c) for c in all_cols])
-    per_point = found.groupBy(F.col(f"__point.{point_id}").alias("__pid")).agg(
+    per_point = found.groupBy("__pid").agg(
         F.max("__point").alias("__point"), *[F.max(c).alias(c) for c in all_cols])
     return per_point.select(*[F.col(f"__point.{c}").alias(c) for c in points.columns], *all_cols)
 
